@@ -51,12 +51,12 @@ def to_amount(c: Column | str, dtype: str = AMOUNT) -> Column:
     """Statement text to a number: trimmed, thousands commas dropped,
     null when it is then not a number."""
     text = F.regexp_replace(strip_ws(c), ",", "")
-    return F.when(text.rlike(DECIMAL_TEXT), F.try_cast(text, dtype))
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(dtype))
 
 
 def strict_date(c: Column | str, pattern: str) -> Column:
     """Parse a date, null for text that is not a real calendar date."""
-    return F.try_to_date(col_or(c), F.lit(pattern))
+    return F.try_to_date(col_or(c), pattern)
 
 
 def iso_date_from_name(name: Column | str, prefix: str) -> Column:
