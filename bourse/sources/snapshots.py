@@ -100,7 +100,7 @@ def write_landed_records(records: DataFrame, path: str, mode: str = "append") ->
     out = records.select(
         "response_id", "pos",
         *[F.col(SNAKE[f]).alias(f) for f in QUOTE_FIELDS if f != "Name"], "trade_date")
-    (out.repartition("trade_date").write.mode(mode).partitionBy("trade_date")
+    (out.repartitionByRange("trade_date", "response_id").write.mode(mode).partitionBy("trade_date")
      .option("ignoreNullFields", "false").json(path))
 
 
