@@ -59,7 +59,7 @@ def new_bars_in_order(candidates: DataFrame, store_keys: DataFrame) -> DataFrame
 
 
 def run_bar_stream(spark: SparkSession, landing: str, bar_history: DataFrame, root: str,
-                   checkpoint: str, max_files: int = 1,
+                   checkpoint: str, max_files: int | None = None,
                    after_batch=None) -> None:
     """Load every quote file landed under ``landing`` so far into the store.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bourse.operators.brokers import TRADE_COLUMNS, judge_reports, loaded_trades, quarantined
 from bourse.sources.broker_reports import report_headers, report_trades
+from bourse.sources.documents import spread_partitions
 from bourse.streaming.common import read_batches, run_file_stream, write_batch
 
 REPORT_SCHEMA = ("report_id bigint, symbol string, landed_at timestamp, date_page string, "
@@ -44,10 +45,10 @@ def load_report_batch(spark: SparkSession, reports: DataFrame, root: str, batch_
 
 
 def run_broker_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                      max_files: int = 1) -> None:
+                      max_files: int | None = None) -> None:
     """Load every report landed under ``landing`` so far."""
     def handle(reports: DataFrame, batch_id: int) -> None:
-        load_report_batch(spark, reports, root, batch_id)
+        load_report_batch(spark, spread_partitions(reports), root, batch_id)
 
     run_file_stream(spark, landing, REPORT_SCHEMA, checkpoint, handle, max_files)
 

@@ -43,14 +43,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
 
 def run_file_stream(spark: SparkSession, landing: str, schema: str, checkpoint: str,
-                    handle: Callable[[DataFrame, int], None], max_files: int = 1) -> None:
+                    handle: Callable[[DataFrame, int], None], max_files: int | None = None) -> None:
     """Process every file landed so far, batch by batch, then stop.
 
     ``trigger(availableNow=True)`` makes the run bounded and restartable:
-    calling it again later picks up only files that landed since.
+    calling it again later picks up only files that landed since.  Within
+    a batch, rows are ordered by their landing time, so ``max_files`` only
+    bounds the size of a batch, never the result.
     """
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-              .parquet(landing))
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    stream = reader.parquet(landing)
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

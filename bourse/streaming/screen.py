@@ -62,7 +62,7 @@ def refresh_screen(spark: SparkSession, bar_history: DataFrame, symbols: DataFra
 
 def run_screen_stream(spark: SparkSession, landing: str, bar_history: DataFrame,
                       watch_lists: DataFrame, list_id: int, root: str, checkpoint: str,
-                      max_files: int = 1) -> None:
+                      max_files: int | None = None) -> None:
     """Load landed quote files and keep the list's screen current."""
     symbols = list_symbols(watch_lists, list_id)
 
