@@ -19,7 +19,7 @@ from bourse.sources.watch_lists import list_symbols, restrict_to_symbols
 
 
 def _reports(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_partitions(read_table(spark, folder, "broker_reports"))
+    return spread_partitions(read_table(spark, folder, "broker_reports"), "report_id")
 
 
 def loaded_trades_of(reports: DataFrame) -> DataFrame:
@@ -95,5 +95,5 @@ def broker_quote_volume_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed payload decoded, with its count of bad byte sequences."""
-    return _decode_documents(spread_partitions(read_table(spark, folder, "filing_pages")),
+    return _decode_documents(spread_partitions(read_table(spark, folder, "filing_pages"), "page_id"),
                              read_table(spark, folder, "listing_pages"), _reports(spark, folder))

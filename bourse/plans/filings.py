@@ -20,11 +20,11 @@ AS_OF = RA.DEFAULT_AS_OF
 
 
 def _filings(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_partitions(read_table(spark, folder, "filing_pages"))
+    return spread_partitions(read_table(spark, folder, "filing_pages"), "page_id")
 
 
 def _listings(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_partitions(read_table(spark, folder, "listing_pages"))
+    return spread_partitions(read_table(spark, folder, "listing_pages"), "page_id")
 
 
 def html_table_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ def run_broker_stream(spark: SparkSession, landing: str, root: str, checkpoint:
                       max_files: int | None = None) -> None:
     """Load every report landed under ``landing`` so far."""
     def handle(reports: DataFrame, batch_id: int) -> None:
-        load_report_batch(spark, spread_partitions(reports), root, batch_id)
+        load_report_batch(spark, spread_partitions(reports, "report_id"), root, batch_id)
 
     run_file_stream(spark, landing, REPORT_SCHEMA, checkpoint, handle, max_files)
 

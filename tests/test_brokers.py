@@ -208,3 +208,11 @@ def test_decode_documents_counts_bad_sequences(spark, sf0001):
     from bourse.sources.documents import decode_bytes
     text, bad = decode_bytes("價".encode("big5") + b"\xff\xfe" + b"ok", "big5")
     assert text.endswith("ok") and bad >= 1 and text.count("�") == bad
+
+
+def test_verdicts_do_not_depend_on_partitioning(spark, reports):
+    def verdicts(df):
+        return BR.judge_reports(report_headers(df), report_trades(df)).select("report_id", "reason")
+    a = verdicts(reports)
+    b = verdicts(reports.repartition(11, "landed_at"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

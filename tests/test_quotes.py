@@ -92,3 +92,23 @@ def test_landed_responses_read_back_as_quote_records(spark, sf0001):
         "trade_date", F.col("file_id").alias("response_id"), "pos", "code", "opening_price",
         "highest_price", "lowest_price", "closing_price", "trade_volume")
     assert back.exceptAll(records).count() == 0 and records.exceptAll(back).count() == 0
+
+
+def test_in_order_incremental_loads_equal_one_load(spark, sf0001):
+    history = spark.read.parquet(f"{sf0001}/bar_history.parquet")
+    files = spark.read.parquet(f"{sf0001}/snapshot_files.parquet")
+    cut = "trading_2024-01-01"
+    root = work_folder(spark, "test-incremental")
+    run_bar_load(spark, history, files.where(F.col("file_name") < cut), root)
+    run_bar_load(spark, history, files.where(F.col("file_name") >= cut), root)
+    stepwise = read_loaded_bars(spark, root).drop("load_id", "year")
+    at_once = Q.load_daily_bars(history, files)
+    assert stepwise.exceptAll(at_once).count() == 0 and at_once.exceptAll(stepwise).count() == 0
+
+
+def test_load_does_not_depend_on_partitioning(spark, sf0001):
+    history = spark.read.parquet(f"{sf0001}/bar_history.parquet")
+    files = spark.read.parquet(f"{sf0001}/snapshot_files.parquet")
+    a = Q.load_daily_bars(history, files)
+    b = Q.load_daily_bars(history.repartition(7), files.repartition(5, "landed_at"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
