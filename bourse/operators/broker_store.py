@@ -5,6 +5,13 @@ rows of one report are written by one task, so a report lands in one
 file or not at all.  Reports that are not loaded go to a quarantine
 table with their reason.  A (symbol, date) already in the store is never
 loaded again, so a rerun adds nothing.
+
+Which keys are loaded is read from a small index of loaded reports (one
+row per report) written beside the trades, so a load never rescans the
+trade table itself, by far the largest table of the market.  The index
+is written last and is the load's commit: readers see only trades whose
+load_id is in the index, so the files of a load that failed midway are
+ignored and its reports are loaded again by the rerun.
 """
 
 from __future__ import annotations
@@ -20,17 +27,29 @@ from bourse.operators.brokers import TRADE_COLUMNS, judge_reports, loaded_trades
 from bourse.sources.broker_reports import report_headers, report_trades
 
 BROKER_TRADES = "broker_trades"
+LOADED_REPORTS = "loaded_reports"
 REJECTED_REPORTS = "rejected_reports"
+REPORTS_SCHEMA = "report_id bigint, symbol string, trade_date date, load_id string"
 TRADES_SCHEMA = ("symbol string, broker string, price decimal(18,6), buy bigint, sell bigint, "
                  "report_id bigint, load_id string, trade_date date")
 
 
 def read_broker_trades(spark: SparkSession, root: str) -> DataFrame:
-    """All trades in the store at ``root`` (empty before any load)."""
+    """All committed trades in the store at ``root`` (empty before any load)."""
     try:
-        return spark.read.schema(TRADES_SCHEMA).parquet(f"{root}/{BROKER_TRADES}")
+        trades = spark.read.schema(TRADES_SCHEMA).parquet(f"{root}/{BROKER_TRADES}")
     except AnalysisException:
         return spark.createDataFrame([], TRADES_SCHEMA)
+    committed = read_loaded_reports(spark, root).select("load_id").distinct()
+    return trades.join(committed, "load_id", "left_semi")
+
+
+def read_loaded_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The index of loaded reports: report_id, symbol, trade_date, load_id."""
+    try:
+        return spark.read.schema(REPORTS_SCHEMA).parquet(f"{root}/{LOADED_REPORTS}")
+    except AnalysisException:
+        return spark.createDataFrame([], REPORTS_SCHEMA)
 
 
 def read_rejected_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +73,7 @@ def run_broker_load(spark: SparkSession, broker_reports: DataFrame, root: str,
                     load_id: str | None = None) -> DataFrame:
     """Load reports into the store at ``root``; return the trades added."""
     load_id = load_id or uuid.uuid4().hex
-    stored = read_broker_trades(spark, root).select("symbol", "trade_date")
+    stored = read_loaded_reports(spark, root).select("symbol", "trade_date")
     trades = report_trades(broker_reports).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         judged = judge_reports(report_headers(broker_reports), trades, stored).persist(
@@ -62,6 +81,9 @@ def run_broker_load(spark: SparkSession, broker_reports: DataFrame, root: str,
         (quarantined(judged).withColumn("load_id", F.lit(load_id))
          .write.mode("append").parquet(f"{root}/{REJECTED_REPORTS}"))
         write_trades(loaded_trades(trades, judged), root, load_id)
+        (judged.where(F.col("reason").isNull()).select("report_id", "symbol", "trade_date")
+         .withColumn("load_id", F.lit(load_id))
+         .write.mode("append").parquet(f"{root}/{LOADED_REPORTS}"))
         judged.unpersist()
     finally:
         trades.unpersist()

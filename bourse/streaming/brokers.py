@@ -3,8 +3,9 @@
 Each micro-batch judges its reports with the rules of the batch loader,
 against the (symbol, trade_date) keys the store already holds, so a
 report is loaded only if no report of its key was loaded before.  Trades
-go to ``trades/batch_id=<n>/trade_date=<d>``, rejected reports to
-``rejected/batch_id=<n>``.
+go to ``trades/batch_id=<n>/trade_date=<d>``, the loaded reports' keys to
+``reports/batch_id=<n>`` (the small index each batch checks, instead of
+the trade table), rejected reports to ``rejected/batch_id=<n>``.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from bourse.streaming.common import read_batches, run_file_stream, write_batch
 
 REPORT_SCHEMA = ("report_id bigint, symbol string, landed_at timestamp, date_page string, "
                  "payload binary")
+LOADED_SCHEMA = "report_id bigint, symbol string, trade_date date, batch_id int"
 TRADES_SCHEMA = ("symbol string, broker string, price decimal(18,6), buy bigint, sell bigint, "
                  "report_id bigint, batch_id int, trade_date date")
 
@@ -31,7 +33,8 @@ def stream_trades(spark: SparkSession, root: str, exclude_batch: int | None = No
 
 def load_report_batch(spark: SparkSession, reports: DataFrame, root: str, batch_id: int) -> None:
     """Judge and store one batch of landed reports."""
-    stored = stream_trades(spark, root, exclude_batch=batch_id).select("symbol", "trade_date")
+    stored = (read_batches(spark, f"{root}/reports", LOADED_SCHEMA, exclude_batch=batch_id)
+              .select("symbol", "trade_date"))
     trades = report_trades(reports).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         judged = judge_reports(report_headers(reports), trades, stored).persist(
@@ -39,6 +42,8 @@ def load_report_batch(spark: SparkSession, reports: DataFrame, root: str, batch_
         write_batch(quarantined(judged), f"{root}/rejected", batch_id)
         write_batch(loaded_trades(trades, judged), f"{root}/trades", batch_id,
                     partition_by=["trade_date"], range_keys=["trade_date", "symbol"])
+        write_batch(judged.where(F.col("reason").isNull()).select("report_id", "symbol", "trade_date"),
+                    f"{root}/reports", batch_id)
         judged.unpersist()
     finally:
         trades.unpersist()

@@ -216,3 +216,17 @@ def test_verdicts_do_not_depend_on_partitioning(spark, reports):
     a = verdicts(reports)
     b = verdicts(reports.repartition(11, "landed_at"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_trades_of_an_uncommitted_load_are_ignored_and_reloaded(spark, sf0001):
+    from bourse.operators.broker_store import write_trades
+    reports = spark.read.parquet(f"{sf0001}/broker_reports.parquet")
+    root = work_folder(spark, "test-broker-crash")
+    trades = report_trades(reports)
+    judged = BR.judge_reports(report_headers(reports), trades)
+    # A load that wrote its trades and failed before committing its index.
+    write_trades(BR.loaded_trades(trades, judged), root, "failed-load")
+    assert read_broker_trades(spark, root).count() == 0
+    added = run_broker_load(spark, reports, root).count()
+    assert added == BR.loaded_trades(trades, judged).count()
+    assert read_broker_trades(spark, root).count() == added
