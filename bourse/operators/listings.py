@@ -44,11 +44,12 @@ def common_shares(listing_pages: DataFrame) -> DataFrame:
                        cell0.substr(F.lit(6), F.length(cell0)).alias("name"))
 
 
-def write_symbol_list(symbols: DataFrame, path: str) -> None:
+def write_symbol_list(symbols: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``symbol,name`` lines per market: UTF-8, CRLF, no header;
-    fields holding a comma or quote are quoted."""
+    fields holding a comma or quote are quoted.  An existing ``path`` is
+    an error unless ``mode`` says otherwise."""
     (symbols.select("market", "symbol", "name").repartition("market")
-     .write.mode("overwrite").partitionBy("market")
+     .write.mode(mode).partitionBy("market")
      .option("lineSep", "\r\n").option("header", "false").option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"').csv(path))
 

@@ -66,7 +66,7 @@ def company_ratios(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) ->
     """The seven ratios per company and year, written keyed by symbol and year."""
     ratios = RA.company_ratios(ratio_inputs(spark, folder, as_of))
     path = work_folder(spark, "company-ratios")
-    ratios.repartition("symbol", "year").write.mode("overwrite").parquet(path)
+    ratios.repartition("symbol", "year").write.parquet(path)
     return spark.read.parquet(path).select(*ratios.columns)
 
 

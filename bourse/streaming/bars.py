@@ -5,8 +5,9 @@ file, candidates go by date, prices and volume.  A bar is added unless
 its symbol already stored, or added from an earlier-landed file, the
 same four prices, so a late file loses to bars already stored.
 
-The store is the stored history plus ``bars/batch_id=<n>/year=<y>``
-folders; rejected records go to ``rejected/batch_id=<n>``.
+The store is the stored history plus the committed ``bars`` folders
+(``bars/batch_id=<n>/attempt=<id>/year=<y>``); rejected records go to
+``rejected``.  See ``bourse.streaming.common`` for the commit protocol.
 """
 
 from __future__ import annotations
@@ -17,50 +18,55 @@ from pyspark.sql import functions as F
 
 from bourse.operators.bars import PRICE_KEY, first_bar_per_prices, typed_bars
 from bourse.operators.quotes import BAR_COLUMNS, stored_price_keys, weekday_records
-from bourse.streaming.common import read_batches, run_file_stream, write_batch
+from bourse.streaming.common import (commit, is_committed, new_attempt, read_batches,
+                                     run_file_stream, write_batch)
 
 SNAPSHOT_SCHEMA = "file_id bigint, file_name string, landed_at timestamp, content string"
 ADDED_SCHEMA = ("symbol string, date date, open decimal(18,4), high decimal(18,4), "
                 "low decimal(18,4), close decimal(18,4), volume bigint, landed_at timestamp, "
-                "file_id bigint, batch_id int, year int")
+                "file_id bigint, batch_id int, attempt string, year int")
 STREAM_ORDER = ["landed_at", "file_id", "date", "open", "high", "low", "close", "volume"]
 
 
 def added_bars(spark: SparkSession, root: str, exclude_batch: int | None = None) -> DataFrame:
     """Bars the stream has added to the store at ``root``."""
-    return read_batches(spark, f"{root}/bars", ADDED_SCHEMA, exclude_batch)
+    return read_batches(spark, root, "bars", ADDED_SCHEMA, exclude_batch)
+
+
+def new_bars_in_order(candidates: DataFrame, store_keys: DataFrame) -> DataFrame:
+    """The first candidate of each never-stored (symbol, four prices), in
+    landing order."""
+    first = first_bar_per_prices(candidates, STREAM_ORDER,
+                                 ["date", "volume", "landed_at", "file_id"])
+    return (first.join(store_keys, on=PRICE_KEY, how="left_anti")
+            .select(*BAR_COLUMNS, "landed_at", "file_id"))
 
 
 def load_bar_batch(spark: SparkSession, files: DataFrame, bar_history: DataFrame, root: str,
-                   batch_id: int) -> DataFrame:
-    """Add one batch of landed files to the store; return the bars added."""
+                   batch_id: int) -> None:
+    """Add one batch of landed files to the store, once."""
+    if is_committed(spark, root, batch_id):
+        return
+    attempt = new_attempt()
     records = weekday_records(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(records.where(F.size("bad_fields") > 0)
                     .select("file_id", "pos", "trade_date", "symbol", "bad_fields"),
-                    f"{root}/rejected", batch_id)
+                    root, "rejected", batch_id, attempt)
         store = stored_price_keys(typed_bars(bar_history)).unionByName(
             stored_price_keys(added_bars(spark, root, exclude_batch=batch_id)))
         candidates = (records.where(F.size("bad_fields") == 0)
                       .withColumnRenamed("trade_date", "date"))
-        first = new_bars_in_order(candidates, store)
-        write_batch(first.withColumn("year", F.year("date")), f"{root}/bars", batch_id,
-                    partition_by=["year"], range_keys=["year", "symbol"])
+        added = new_bars_in_order(candidates, store).withColumn("year", F.year("date"))
+        write_batch(added, root, "bars", batch_id, attempt, partition_by=["year"],
+                    range_keys=["year", "symbol"])
+        commit(spark, root, batch_id, attempt)
     finally:
         records.unpersist()
-    return added_bars(spark, root).where(F.col("batch_id") == batch_id)
-
-
-def new_bars_in_order(candidates: DataFrame, store_keys: DataFrame) -> DataFrame:
-    """Like ``new_bars`` but ranks candidates by landing order first."""
-    first = first_bar_per_prices(candidates, STREAM_ORDER, ["date", "volume", "landed_at", "file_id"])
-    return (first.join(store_keys, on=PRICE_KEY, how="left_anti")
-            .select(*BAR_COLUMNS, "landed_at", "file_id"))
 
 
 def run_bar_stream(spark: SparkSession, landing: str, bar_history: DataFrame, root: str,
-                   checkpoint: str, max_files: int | None = None,
-                   after_batch=None) -> None:
+                   checkpoint: str, max_files: int | None = None, after_batch=None) -> None:
     """Load every quote file landed under ``landing`` so far into the store.
 
     ``after_batch(batch_id)`` runs after each batch has been stored.

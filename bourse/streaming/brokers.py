@@ -3,9 +3,10 @@
 Each micro-batch judges its reports with the rules of the batch loader,
 against the (symbol, trade_date) keys the store already holds, so a
 report is loaded only if no report of its key was loaded before.  Trades
-go to ``trades/batch_id=<n>/trade_date=<d>``, the loaded reports' keys to
-``reports/batch_id=<n>`` (the small index each batch checks, instead of
-the trade table), rejected reports to ``rejected/batch_id=<n>``.
+go to ``trades`` (partitioned by trade_date), the loaded reports' keys to
+``reports`` (the small index each batch checks, instead of the trade
+table), rejected reports to ``rejected``; see ``bourse.streaming.common``
+for the commit protocol.
 """
 
 from __future__ import annotations
@@ -17,33 +18,38 @@ from pyspark.sql import functions as F
 from bourse.operators.brokers import TRADE_COLUMNS, judge_reports, loaded_trades, quarantined
 from bourse.sources.broker_reports import report_headers, report_trades
 from bourse.sources.documents import spread_partitions
-from bourse.streaming.common import read_batches, run_file_stream, write_batch
+from bourse.streaming.common import (commit, is_committed, new_attempt, read_batches,
+                                     run_file_stream, write_batch)
 
 REPORT_SCHEMA = ("report_id bigint, symbol string, landed_at timestamp, date_page string, "
                  "payload binary")
-LOADED_SCHEMA = "report_id bigint, symbol string, trade_date date, batch_id int"
+LOADED_SCHEMA = "report_id bigint, symbol string, trade_date date, batch_id int, attempt string"
 TRADES_SCHEMA = ("symbol string, broker string, price decimal(18,6), buy bigint, sell bigint, "
-                 "report_id bigint, batch_id int, trade_date date")
+                 "report_id bigint, batch_id int, attempt string, trade_date date")
 
 
 def stream_trades(spark: SparkSession, root: str, exclude_batch: int | None = None) -> DataFrame:
     """Trades the stream has loaded into the store at ``root``."""
-    return read_batches(spark, f"{root}/trades", TRADES_SCHEMA, exclude_batch)
+    return read_batches(spark, root, "trades", TRADES_SCHEMA, exclude_batch)
 
 
 def load_report_batch(spark: SparkSession, reports: DataFrame, root: str, batch_id: int) -> None:
-    """Judge and store one batch of landed reports."""
-    stored = (read_batches(spark, f"{root}/reports", LOADED_SCHEMA, exclude_batch=batch_id)
+    """Judge and store one batch of landed reports, once."""
+    if is_committed(spark, root, batch_id):
+        return
+    attempt = new_attempt()
+    stored = (read_batches(spark, root, "reports", LOADED_SCHEMA, exclude_batch=batch_id)
               .select("symbol", "trade_date"))
     trades = report_trades(reports).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         judged = judge_reports(report_headers(reports), trades, stored).persist(
             StorageLevel.MEMORY_AND_DISK)
-        write_batch(quarantined(judged), f"{root}/rejected", batch_id)
-        write_batch(loaded_trades(trades, judged), f"{root}/trades", batch_id,
+        write_batch(quarantined(judged), root, "rejected", batch_id, attempt)
+        write_batch(loaded_trades(trades, judged), root, "trades", batch_id, attempt,
                     partition_by=["trade_date"], range_keys=["trade_date", "symbol"])
         write_batch(judged.where(F.col("reason").isNull()).select("report_id", "symbol", "trade_date"),
-                    f"{root}/reports", batch_id)
+                    root, "reports", batch_id, attempt)
+        commit(spark, root, batch_id, attempt)
         judged.unpersist()
     finally:
         trades.unpersist()

@@ -1,45 +1,83 @@
 """Shared pieces of the incremental (streaming) loaders.
 
 Each loader reads a landing folder as a file stream and handles every
-micro-batch in ``foreachBatch``.  Its state is the target table itself:
-a batch writes under ``batch_id=<n>`` with overwrite, and reads the
-table without its own folder, so a batch that is replayed after a
-failure rewrites exactly what it wrote before and nothing lands twice.
-The stream's checkpoint records which landed files each batch took, so
-a restart resumes where the last committed batch ended.
+micro-batch in ``foreachBatch``.  Its state is the target tables
+themselves.  A batch writes into new ``batch_id=<n>/attempt=<id>``
+folders and then records the attempt in a commit log; readers see only
+committed attempts.  A batch replayed after a failure finds its commit
+and does nothing, or, if it never committed, writes a fresh attempt
+while the unfinished one stays invisible.  Nothing is overwritten or
+removed, and nothing lands twice.  The stream's own checkpoint records
+which landed files each batch took, so a restart resumes after the last
+finished batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COMMITS = "_commits"
+COMMIT_SCHEMA = "attempt string, committed_at timestamp, batch_id int"
 
-def read_batches(spark: SparkSession, path: str, schema: str,
+
+def new_attempt() -> str:
+    return uuid.uuid4().hex
+
+
+def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """One committed attempt per batch: batch_id, attempt.
+
+    A batch that committed twice (replayed after its commit but before the
+    stream recorded it) wrote the same rows twice; the first commit wins.
+    """
+    try:
+        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}")
+    except AnalysisException:
+        return spark.createDataFrame([], "batch_id int, attempt string")
+    return (log.groupBy("batch_id")
+            .agg(F.min_by("attempt", F.struct("committed_at", "attempt")).alias("attempt")))
+
+
+def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return committed_attempts(spark, root).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+
+def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
+    """Record that ``attempt`` finished every write of ``batch_id``."""
+    row = spark.createDataFrame([(attempt,)], "attempt string").select(
+        "attempt", F.current_timestamp().alias("committed_at"))
+    row.coalesce(1).write.parquet(f"{root}/{COMMITS}/batch_id={batch_id}/attempt={attempt}")
+
+
+def read_batches(spark: SparkSession, root: str, table: str, schema: str,
                  exclude_batch: int | None = None) -> DataFrame:
-    """Rows written by earlier batches under ``path`` (batch_id folders)."""
+    """Committed rows of ``table`` under ``root`` (with batch_id and attempt)."""
     try:
-        rows = spark.read.schema(schema).parquet(path)
+        rows = spark.read.schema(schema).parquet(f"{root}/{table}")
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    rows = rows.join(committed_attempts(spark, root), ["batch_id", "attempt"], "left_semi")
     if exclude_batch is not None:
         rows = rows.where(F.col("batch_id") != exclude_batch)
     return rows
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None,
+def write_batch(df: DataFrame, root: str, table: str, batch_id: int, attempt: str,
+                partition_by: list[str] | None = None,
                 range_keys: list[str] | None = None) -> None:
-    """(Re)write one batch's rows under ``path/batch_id=<n>``."""
-    out = df.drop("batch_id")
+    """Write one attempt's rows of ``table`` into a new folder."""
+    out = df.drop("batch_id", "attempt")
     if range_keys:
         out = out.repartitionByRange(*range_keys)
-    writer = out.write.mode("overwrite")
+    writer = out.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/batch_id={batch_id}")
+    writer.parquet(f"{root}/{table}/batch_id={batch_id}/attempt={attempt}")
 
 
 def run_file_stream(spark: SparkSession, landing: str, schema: str, checkpoint: str,

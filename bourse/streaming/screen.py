@@ -2,14 +2,14 @@
 
 After each micro-batch of the bar stream, only the listed symbols that
 gained bars are re-tested, over the stored history plus every added bar;
-the other symbols keep their last result.  Each version of the screen is
-written to ``screen/version=<n>``; the newest version is the current
-screen, so a replayed batch simply rewrites its own version.
+the other symbols keep their last result.  Each batch writes a new
+version of the whole screen into the ``screen`` table under its batch
+id, committed with the bars (see ``bourse.streaming.common``); the
+newest committed version is the current screen.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,25 +17,21 @@ from bourse.operators.bars import typed_bars
 from bourse.operators.signals import trend_screen_bars
 from bourse.sources.watch_lists import list_symbols, restrict_to_symbols
 from bourse.streaming.bars import added_bars, run_bar_stream
+from bourse.streaming.common import commit, is_committed, new_attempt, read_batches, write_batch
 
 SCREEN_SCHEMA = ("symbol string, last_date date, n_bars int, ma_short double, ma_long double, "
-                 "slope double, dipped boolean, passes boolean, version int")
-
-
-def screen_versions(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(SCREEN_SCHEMA).parquet(f"{root}/screen")
-    except AnalysisException:
-        return spark.createDataFrame([], SCREEN_SCHEMA)
+                 "slope double, dipped boolean, passes boolean, batch_id int, attempt string")
+SCREEN_COLUMNS = ["symbol", "last_date", "n_bars", "ma_short", "ma_long", "slope", "dipped",
+                  "passes"]
 
 
 def current_screen(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The newest screen version (older than ``before`` if given)."""
-    versions = screen_versions(spark, root)
+    """The newest committed screen version (older than ``before`` if given)."""
+    versions = read_batches(spark, f"{root}/screen_state", "screen", SCREEN_SCHEMA)
     if before is not None:
-        versions = versions.where(F.col("version") < before)
-    newest = versions.agg(F.max("version").alias("version"))
-    return versions.join(newest, "version").drop("version")
+        versions = versions.where(F.col("batch_id") < before)
+    newest = versions.agg(F.max("batch_id").alias("batch_id"))
+    return versions.join(newest, "batch_id").select(*SCREEN_COLUMNS)
 
 
 def all_bars(spark: SparkSession, bar_history: DataFrame, root: str) -> DataFrame:
@@ -48,7 +44,10 @@ def all_bars(spark: SparkSession, bar_history: DataFrame, root: str) -> DataFram
 
 def refresh_screen(spark: SparkSession, bar_history: DataFrame, symbols: DataFrame, root: str,
                    batch_id: int) -> None:
-    """Re-test the listed symbols that gained bars in ``batch_id``."""
+    """Re-test the listed symbols that gained bars in ``batch_id``, once."""
+    state = f"{root}/screen_state"
+    if is_committed(spark, state, batch_id):
+        return
     previous = current_screen(spark, root, before=batch_id)
     grown = (added_bars(spark, root).where(F.col("batch_id") == batch_id)
              .select("symbol").distinct())
@@ -57,7 +56,9 @@ def refresh_screen(spark: SparkSession, bar_history: DataFrame, symbols: DataFra
     fresh = trend_screen_bars(all_bars(spark, bar_history, root), retest)
     kept = previous if first else previous.join(retest, "symbol", "left_anti")
     screen = fresh.unionByName(kept) if not first else fresh
-    screen.write.mode("overwrite").parquet(f"{root}/screen/version={batch_id}")
+    attempt = new_attempt()
+    write_batch(screen, state, "screen", batch_id, attempt)
+    commit(spark, state, batch_id, attempt)
 
 
 def run_screen_stream(spark: SparkSession, landing: str, bar_history: DataFrame,

@@ -43,6 +43,7 @@ HISTORY_SCHEMA = ("symbol string, rowid bigint, date string, open_price double,
 
 
 def test_hand_sized_bar_load(spark):
+    # Made-up quote files for the test, one symbol per case.
     files = spark.createDataFrame([
         _file(1, "2024-01-04", [_quote("A", "10", "11", "9", "10.5", "100")]),
         _file(2, "2024-01-05", [_quote("A", "10", "11", "9", "10.5", "200")]),   # same prices
@@ -87,7 +88,7 @@ def test_landed_responses_read_back_as_quote_records(spark, sf0001):
     responses = spark.read.parquet(f"{sf0001}/snapshot_responses.parquet")
     records = response_records(responses)
     path = work_folder(spark, "test-landed")
-    write_landed_records(records, path, mode="overwrite")
+    write_landed_records(records, path)
     back = read_landed_snapshots(spark, path).select(
         "trade_date", F.col("file_id").alias("response_id"), "pos", "code", "opening_price",
         "highest_price", "lowest_price", "closing_price", "trade_volume")
