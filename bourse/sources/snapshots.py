@@ -111,3 +111,19 @@ def read_landed_snapshots(spark: SparkSession, path: str) -> DataFrame:
         F.col("response_id").alias("file_id"), "pos", "trade_date",
         *[(F.col(f) if f != "Name" else F.lit(None).cast("string")).alias(SNAKE[f])
           for f in QUOTE_FIELDS])
+
+
+def read_snapshot_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Read quote files landed as files named ``trading_YYYY-MM-DD``.
+
+    Each file is one whole JSON array; its date comes from the file name
+    (``_metadata.file_name``), so the result has the columns of the
+    ``snapshot_files`` table, with the modification time as landed_at and
+    a stable id per file, and feeds every quote job unchanged.
+    """
+    files = spark.read.option("wholetext", "true").text(path)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("content"))

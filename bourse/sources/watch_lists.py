@@ -44,3 +44,13 @@ def restrict_to_symbols(df: DataFrame, symbols: DataFrame, column: str = "symbol
     """
     keys = symbols.select(F.col("symbol").alias(column))
     return df.join(keys, on=column, how="left_semi")
+
+
+def read_symbol_files(spark, path: str) -> DataFrame:
+    """Read headerless ``code,name`` CSV files (symbol lists on storage).
+
+    Symbols are read as text, so leading zeros stay; a name cut by an
+    unquoted comma keeps its first part, as with ``read_watch_lists``.
+    """
+    return (spark.read.schema("symbol string, name string")
+            .option("header", "false").option("mode", "PERMISSIVE").csv(path))

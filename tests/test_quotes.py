@@ -113,3 +113,36 @@ def test_load_does_not_depend_on_partitioning(spark, sf0001):
     a = Q.load_daily_bars(history, files)
     b = Q.load_daily_bars(history.repartition(7), files.repartition(5, "landed_at"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_date_keyed_rule_keeps_repeated_prices_on_new_days(spark):
+    # Made-up quote files for the test: one symbol repeating its prices.
+    files = spark.createDataFrame([
+        _file(1, "2024-01-04", [_quote("A", "10", "11", "9", "10.5", "100")]),
+        _file(2, "2024-01-05", [_quote("A", "10", "11", "9", "10.5", "200")]),
+        _file(3, "2024-01-05", [_quote("A", "10", "11", "9", "10.5", "50")]),
+    ], FILES_SCHEMA)
+    history = spark.createDataFrame([("A", 1, "2024-01-04", 1.0, 1.0, 1.0, 1.0, 9)], HISTORY_SCHEMA)
+    candidates = Q.normalize_quotes(files).withColumnRenamed("trade_date", "date")
+    from bourse.operators.bars import typed_bars
+    rows = Q.new_bars_by_date(candidates, typed_bars(history)).collect()
+    assert [(r.date.isoformat(), r.volume) for r in rows] == [("2024-01-05", 50)]
+
+
+def test_snapshot_folder_reads_like_the_table(spark, sf0001, tmp_path):
+    from bourse.sources.snapshots import read_snapshot_folder, read_snapshots
+    table = spark.read.parquet(f"{sf0001}/snapshot_files.parquet")
+    rows = table.where("file_id <= 5").collect()
+    for r in rows:
+        (tmp_path / r.file_name).write_text(r.content, encoding="utf-8")
+    got = read_snapshots(read_snapshot_folder(spark, str(tmp_path))).drop("file_id")
+    want = read_snapshots(table.where("file_id <= 5")).drop("file_id")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_symbol_files_keep_leading_zeros(spark, tmp_path):
+    from bourse.sources.watch_lists import read_symbol_files
+    # A made-up symbol list for the test.
+    (tmp_path / "list.csv").write_bytes("0050,元大台灣50\r\n6180,泰晶電子\r\n".encode("utf-8"))
+    got = [(r.symbol, r.name) for r in read_symbol_files(spark, str(tmp_path)).collect()]
+    assert sorted(got) == [("0050", "元大台灣50"), ("6180", "泰晶電子")]
