@@ -143,3 +143,26 @@ def broker_quote_volume_check(trades: DataFrame, quotes: DataFrame) -> DataFrame
                          & (F.col("sell_shares") == F.col("quoted_volume")), F.lit(False))
     return both.select("symbol", "trade_date", "buy_shares", "sell_shares", "quoted_volume",
                        matches.alias("matches"))
+
+
+def broker_concentration(trades: DataFrame, top: int = 5) -> DataFrame:
+    """How much of each symbol-day's traded shares its top brokers did.
+
+    Per symbol and date: shares (buy + sell over all trades), brokers
+    (distinct names) and top_share, the fraction of shares traded by the
+    ``top`` brokers with the most shares (ties by name).  A day dominated
+    by a few brokers has a top_share near 1.  Groups are bounded by the
+    number of brokers, and the rank limit is applied before the shuffle.
+    """
+    per_broker = (trades.groupBy("symbol", "trade_date", "broker")
+                  .agg(F.sum(F.col("buy") + F.col("sell")).alias("shares")))
+    w = Window.partitionBy("symbol", "trade_date").orderBy(F.col("shares").desc(), F.col("broker"))
+    leaders = (per_broker.withColumn("_rank", F.row_number().over(w))
+               .where(F.col("_rank") <= top)
+               .groupBy("symbol", "trade_date").agg(F.sum("shares").alias("top_shares")))
+    totals = (per_broker.groupBy("symbol", "trade_date")
+              .agg(F.sum("shares").alias("shares"), F.count(F.lit(1)).alias("brokers")))
+    return (totals.join(leaders, ["symbol", "trade_date"], "left")
+            .select("symbol", "trade_date", "shares", "brokers",
+                    F.try_divide(F.col("top_shares").cast("double"),
+                                 F.col("shares").cast("double")).alias("top_share")))

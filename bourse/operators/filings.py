@@ -233,7 +233,7 @@ REVENUE_KEY, REVENUE_NAME, REVENUE = "公司代號", "公司名稱", "當月營
 TOTAL_ROW = "合計"
 
 
-def monthly_revenue(filing_pages: DataFrame) -> DataFrame:
+def monthly_revenue(filing_pages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Market-wide monthly revenue per company.
 
     A table with two header rows names its columns by the second; other
@@ -265,4 +265,33 @@ def monthly_revenue(filing_pages: DataFrame) -> DataFrame:
         & (F.array_position(F.col("names"), e["k"]) == e["i"] + 1))
     other = F.map_from_entries(F.transform(entries, lambda e: F.struct(e["k"], e["v"])))
     return kept.select("symbol", _named(F.col("names"), F.col("cells"), REVENUE_NAME).alias("name"),
-                       "year", F.col("period").alias("month"), "revenue", other.alias("other"))
+                       "year", F.col("period").alias("month"), "revenue", other.alias("other"),
+                       *(extra or []))
+
+
+def revenue_growth(filing_pages: DataFrame) -> DataFrame:
+    """Month-over-month and year-over-year revenue change per company.
+
+    A company-month reported on several pages takes the latest fetched
+    page (then its first row), chosen with a map-side combined aggregate.
+    The previous month and the same month a year earlier are found with
+    equi-joins on a month number, so no window spans a company's history.
+    Changes are fractions (0.1 is +10%), null without a base or on a 0 base.
+    """
+    rows = monthly_revenue(filing_pages, extra=["fetched_at", "page_id", "table_idx", "row_idx"])
+    order = F.struct(-F.unix_micros("fetched_at"), "page_id", "table_idx", "row_idx")
+    monthly = (rows.groupBy("symbol", "year", "month")
+               .agg(F.min_by("revenue", order).alias("revenue"))
+               .withColumn("n", F.col("year") * 12 + F.col("month") - 1))
+    base = monthly.select("symbol", "n", F.col("revenue").alias("base"))
+    prev_month = base.select("symbol", (F.col("n") + 1).alias("n"), F.col("base").alias("prev"))
+    prev_year = base.select("symbol", (F.col("n") + 12).alias("n"), F.col("base").alias("last_year"))
+    joined = (monthly.join(prev_month, ["symbol", "n"], "left")
+              .join(prev_year, ["symbol", "n"], "left"))
+
+    def change(b):
+        return F.try_divide(F.col("revenue").cast("double"), F.col(b).cast("double")) - 1
+
+    return joined.select("symbol", "year", "month", "revenue",
+                         change("prev").alias("mom_change"),
+                         change("last_year").alias("yoy_change"))

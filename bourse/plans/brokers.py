@@ -87,6 +87,11 @@ def top_net_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return BR.top_net_buyers(loaded_trades_of(_reports(spark, folder)))
 
 
+def broker_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each symbol-day's traded shares done by its five largest brokers."""
+    return BR.broker_concentration(loaded_trades_of(_reports(spark, folder)))
+
+
 def broker_quote_volume_check(spark: SparkSession, folder: str) -> DataFrame:
     """Broker-reported shares against the quoted volume per symbol and date."""
     quotes = normalize_quotes(read_table(spark, folder, "snapshot_files"))

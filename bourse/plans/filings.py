@@ -75,6 +75,11 @@ def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return FI.monthly_revenue(_filings(spark, folder))
 
 
+def revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month and year-over-year revenue change per company."""
+    return FI.revenue_growth(_filings(spark, folder))
+
+
 def balance_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Market-wide balance-sheet summary per company and season."""
     return FI.balance_summary(_filings(spark, folder))

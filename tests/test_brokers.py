@@ -230,3 +230,16 @@ def test_trades_of_an_uncommitted_load_are_ignored_and_reloaded(spark, sf0001):
     added = run_broker_load(spark, reports, root).count()
     assert added == BR.loaded_trades(trades, judged).count()
     assert read_broker_trades(spark, root).count() == added
+
+
+def test_broker_concentration(spark, sf001, expected):
+    per = defaultdict(lambda: defaultdict(int))
+    for sym, day, broker, price, buy, sell, _ in expected[2]:
+        per[(sym, day)][broker] += buy + sell
+    got = {(r.symbol, r.trade_date): r for r in P.broker_concentration(spark, sf001).collect()}
+    assert set(got) == set(per)
+    for key, brokers in per.items():
+        total = sum(brokers.values())
+        top = sum(v for _, v in sorted(brokers.items(), key=lambda kv: (-kv[1], kv[0]))[:5])
+        assert got[key].shares == total and got[key].brokers == len(brokers)
+        assert (got[key].top_share is None) if total == 0 else got[key].top_share == pytest.approx(top / total)

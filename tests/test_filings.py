@@ -205,3 +205,26 @@ def test_listing_jobs(spark):
     assert master["1101"].listed_on == dt.date(1962, 2, 9)
     changes = sorted((r.symbol, r.change) for r in LI.listing_changes(pages).collect())
     assert changes == [("0050", "added"), ("0051", "removed")]
+
+
+def test_revenue_growth(spark):
+    names = ["公司代號", "公司名稱", "當月營收", "上月營收", "去年當月營收", "p1", "p2", "c1", "c2", "p3"]
+
+    def page(revenue):
+        two = ("<table><thead><tr>" + "".join("<th>g</th>" for _ in names) + "</tr><tr>"
+               + "".join(f"<th>{n}</th>" for n in names) + "</tr></thead><tbody><tr>"
+               + "".join(f"<td>{c}</td>" for c in ["1101", "A", revenue] + ["1"] * 7)
+               + "</tr></tbody></table>")
+        return _page(two)
+
+    at, later = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    rows = [(1, "revenue_market", None, 2022, 12, at, "utf-8", page("100")),
+            (2, "revenue_market", None, 2023, 1, at, "utf-8", page("999")),
+            (3, "revenue_market", None, 2023, 1, later, "utf-8", page("110")),
+            (4, "revenue_market", None, 2023, 12, at, "utf-8", page("150"))]
+    pages = spark.createDataFrame(rows, PAGE_SCHEMA)
+    got = {(r.year, r.month): (float(r.revenue), r.mom_change, r.yoy_change)
+           for r in FI.revenue_growth(pages).collect()}
+    assert got[(2022, 12)] == (100.0, None, None)
+    assert got[(2023, 1)][0] == 110.0 and got[(2023, 1)][1] == pytest.approx(0.1)
+    assert got[(2023, 12)][1] is None and got[(2023, 12)][2] == pytest.approx(0.5)
