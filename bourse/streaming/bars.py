@@ -58,8 +58,8 @@ def load_bar_batch(spark: SparkSession, files: DataFrame, bar_history: DataFrame
         candidates = (records.where(F.size("bad_fields") == 0)
                       .withColumnRenamed("trade_date", "date"))
         added = new_bars_in_order(candidates, store).withColumn("year", F.year("date"))
-        write_batch(added, root, "bars", batch_id, attempt, partition_by=["year"],
-                    range_keys=["year", "symbol"])
+        # A batch adds at most one market's bars per landed day: small.
+        write_batch(added, root, "bars", batch_id, attempt, partition_by=["year"])
         commit(spark, root, batch_id, attempt)
     finally:
         records.unpersist()

@@ -51,11 +51,12 @@ def refresh_screen(spark: SparkSession, bar_history: DataFrame, symbols: DataFra
     previous = current_screen(spark, root, before=batch_id)
     grown = (added_bars(spark, root).where(F.col("batch_id") == batch_id)
              .select("symbol").distinct())
-    first = batch_id == 0 or previous.limit(1).count() == 0
-    retest = symbols if first else restrict_to_symbols(symbols, grown)
+    # Re-test symbols that gained bars, and any listed symbol the previous
+    # version lacks (all of them before the first version).
+    retest = restrict_to_symbols(symbols, grown).unionByName(
+        symbols.join(previous.select("symbol"), "symbol", "left_anti")).distinct()
     fresh = trend_screen_bars(all_bars(spark, bar_history, root), retest)
-    kept = previous if first else previous.join(retest, "symbol", "left_anti")
-    screen = fresh.unionByName(kept) if not first else fresh
+    screen = fresh.unionByName(previous.join(retest, "symbol", "left_anti"))
     attempt = new_attempt()
     write_batch(screen, state, "screen", batch_id, attempt)
     commit(spark, state, batch_id, attempt)
