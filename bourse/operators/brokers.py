@@ -105,12 +105,21 @@ def broker_vwap(trades: DataFrame) -> DataFrame:
     return agg.select("symbol", "trade_date", "shares", vwap.alias("vwap"))
 
 
-def approx_active_brokers(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct brokers per date (HyperLogLog++, relative
-    standard deviation ``rsd``) and the exact count of active symbols."""
-    return (trades.groupBy("trade_date")
-            .agg(F.approx_count_distinct("broker", rsd).cast("double").alias("brokers_estimate"),
-                 F.count_distinct("symbol").alias("symbols")))
+def approx_active_brokers(trades: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct brokers per date and the exact count of active symbols.
+
+    Brokers are counted with mergeable HyperLogLog sketches (2^14 buckets,
+    relative standard error about 0.8%; small counts are kept exactly):
+    one sketch per symbol and date, combined map-side, then unioned per
+    date.  The per-(date, symbol) step also yields the exact symbol count,
+    so no row is expanded for a distinct count.
+    """
+    per_symbol = (trades.groupBy("trade_date", "symbol")
+                  .agg(F.hll_sketch_agg("broker", lg_config_k).alias("_sketch")))
+    return (per_symbol.groupBy("trade_date")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double")
+                 .alias("brokers_estimate"),
+                 F.count(F.lit(1)).alias("symbols")))
 
 
 def top_net_buyers(trades: DataFrame, top: int = 10) -> DataFrame:

@@ -25,19 +25,29 @@ SNAKE = {"Code": "code", "Name": "name", "OpeningPrice": "opening_price",
          "ClosingPrice": "closing_price", "TradeVolume": "trade_volume"}
 
 
+# Strict JSON: Spark's reader would otherwise accept single-quoted strings.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def json_elements(content: Column) -> Column:
     """The elements of a JSON array as JSON text, or null if the text is
-    not a JSON array.  Objects stay objects; nothing is coerced yet."""
-    return F.from_json(content, "array<string>")
+    not a JSON array.  Objects stay objects; nothing is coerced yet.
+
+    The parser stops after the array, so text trailing it is rejected by
+    requiring the trimmed content to end with the closing bracket.
+    """
+    trimmed = F.regexp_replace(content, r"^\s+|\s+$", "")
+    whole = trimmed.startswith("[") & trimmed.endswith("]")
+    return F.when(whole, F.from_json(content, "array<string>", STRICT_JSON))
 
 
 def is_json_object(element: Column) -> Column:
-    return F.from_json(element, "map<string,string>").isNotNull()
+    return F.from_json(element, "map<string,string>", STRICT_JSON).isNotNull()
 
 
 def record_fields(element: Column) -> Column:
     """The quote fields of one array element, as strings exactly as given."""
-    return F.from_json(element, RECORD_SCHEMA)
+    return F.from_json(element, RECORD_SCHEMA, STRICT_JSON)
 
 
 def snapshot_file_dates(snapshot_files: DataFrame) -> DataFrame:
