@@ -138,6 +138,7 @@ ROW_FIELDS = [
     T.StructField("body_idx", T.IntegerType()),
 ]
 ROW_NAMES = [f.name for f in ROW_FIELDS]
+OUTPUT_CHUNK = 20000  # table rows per output batch
 
 
 def html_rows(pages: DataFrame, body: str, charset: Column, keep: list[str],
@@ -153,7 +154,16 @@ def html_rows(pages: DataFrame, body: str, charset: Column, keep: list[str],
     kept_fields = [f for f in staged.schema.fields if f.name in keep]
     schema = T.StructType(kept_fields + ROW_FIELDS)
 
+    def frame(rows: list[dict]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=keep + ROW_NAMES)
+        for name in ("table_idx", "row_idx", "n_cols", "table_width", "table_rows",
+                     "lead_header", "body_idx"):
+            out[name] = out[name].astype("Int32")
+        return out
+
     def parse(batches):
+        # Input batches are bounded by Spark's Arrow batch limits; output is
+        # yielded in chunks so a batch of large pages never piles up rows.
         for pdf in batches:
             rows = []
             for data in pdf.to_dict("records"):
@@ -163,10 +173,10 @@ def html_rows(pages: DataFrame, body: str, charset: Column, keep: list[str],
                 base = {k: data[k] for k in keep}
                 for r in table_rows(text, strip):
                     rows.append({**base, **r})
-            frame = pd.DataFrame(rows, columns=keep + ROW_NAMES)
-            for name in ("table_idx", "row_idx", "n_cols", "table_width", "table_rows",
-                         "lead_header", "body_idx"):
-                frame[name] = frame[name].astype("Int32")
-            yield frame
+                if len(rows) >= OUTPUT_CHUNK:
+                    yield frame(rows)
+                    rows = []
+            if rows:
+                yield frame(rows)
 
     return staged.mapInPandas(parse, schema)
