@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators.brokers import TRADE_COLUMNS, judge_reports, loaded_trades, quarantined
+from bourse.operators.brokers import TRADE_COLUMNS, report_verdicts, loaded_trades, quarantined
 from bourse.sources.broker_reports import report_headers, report_trades
 
 BROKER_TRADES = "broker_trades"
@@ -76,15 +76,15 @@ def run_broker_load(spark: SparkSession, broker_reports: DataFrame, root: str,
     stored = read_loaded_reports(spark, root).select("symbol", "trade_date")
     trades = report_trades(broker_reports).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        judged = judge_reports(report_headers(broker_reports), trades, stored).persist(
+        verdicts = report_verdicts(report_headers(broker_reports), trades, stored).persist(
             StorageLevel.MEMORY_AND_DISK)
-        (quarantined(judged).withColumn("load_id", F.lit(load_id))
+        (quarantined(verdicts).withColumn("load_id", F.lit(load_id))
          .write.mode("append").parquet(f"{root}/{REJECTED_REPORTS}"))
-        write_trades(loaded_trades(trades, judged), root, load_id)
-        (judged.where(F.col("reason").isNull()).select("report_id", "symbol", "trade_date")
+        write_trades(loaded_trades(trades, verdicts), root, load_id)
+        (verdicts.where(F.col("reason").isNull()).select("report_id", "symbol", "trade_date")
          .withColumn("load_id", F.lit(load_id))
          .write.mode("append").parquet(f"{root}/{LOADED_REPORTS}"))
-        judged.unpersist()
+        verdicts.unpersist()
     finally:
         trades.unpersist()
     return (read_broker_trades(spark, root).where(F.col("load_id") == load_id)

@@ -35,7 +35,7 @@ def report_stats(trades: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_trades"), (F.max(bad) > 0).alias("has_bad_number")))
 
 
-def judge_reports(headers: DataFrame, trades: DataFrame,
+def report_verdicts(headers: DataFrame, trades: DataFrame,
                   stored_keys: DataFrame | None = None) -> DataFrame:
     """One row per report: report_id, symbol, trade_date, landed_at, reason.
 
@@ -55,28 +55,28 @@ def judge_reports(headers: DataFrame, trades: DataFrame,
                                      ["symbol", "trade_date"], "left_anti")
     winners = (candidates.groupBy("symbol", "trade_date")
                .agg(F.min(F.struct("landed_at", "report_id"))["report_id"].alias("_winner")))
-    judged = narrow.join(winners, ["symbol", "trade_date"], "left")
+    verdicts = narrow.join(winners, ["symbol", "trade_date"], "left")
     reason = (F.when(F.col("trade_date").isNull(), "no_date")
               .when(F.col("has_bad_number"), "bad_number")
               .when(F.col("n_trades") == 0, "no_data")
               .when(F.col("_winner").isNull() | (F.col("_winner") != F.col("report_id")),
                     "already_loaded"))
-    return judged.select("report_id", "symbol", "trade_date", "landed_at", reason.alias("reason"))
+    return verdicts.select("report_id", "symbol", "trade_date", "landed_at", reason.alias("reason"))
 
 
-def loaded_trades(trades: DataFrame, judged: DataFrame) -> DataFrame:
+def loaded_trades(trades: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The trades of the loaded reports, one row per trade.
 
     Only report ids travel to this join; adaptive execution broadcasts
     them when their measured size allows and shuffles otherwise.
     """
-    winners = judged.where(F.col("reason").isNull()).select("report_id")
+    winners = verdicts.where(F.col("reason").isNull()).select("report_id")
     return trades.join(winners, "report_id", "left_semi").select(*TRADE_COLUMNS)
 
 
-def quarantined(judged: DataFrame) -> DataFrame:
+def quarantined(verdicts: DataFrame) -> DataFrame:
     """Reports that were not loaded, with the reason."""
-    return (judged.where(F.col("reason").isNotNull())
+    return (verdicts.where(F.col("reason").isNotNull())
             .select("report_id", "symbol", "trade_date", "reason"))
 
 

@@ -25,7 +25,7 @@ def _reports(spark: SparkSession, folder: str) -> DataFrame:
 def loaded_trades_of(reports: DataFrame) -> DataFrame:
     """The trades a load of ``reports`` into an empty store keeps."""
     trades = SRC.report_trades(reports)
-    return BR.loaded_trades(trades, BR.judge_reports(SRC.report_headers(reports), trades))
+    return BR.loaded_trades(trades, BR.report_verdicts(SRC.report_headers(reports), trades))
 
 
 def broker_report_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def load_watch_list_broker_trades(spark: SparkSession, folder: str,
 def quarantine_broker_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every report that a load would not load, with the reason."""
     reports = _reports(spark, folder)
-    return BR.quarantined(BR.judge_reports(SRC.report_headers(reports), SRC.report_trades(reports)))
+    return BR.quarantined(BR.report_verdicts(SRC.report_headers(reports), SRC.report_trades(reports)))
 
 
 def broker_daily_totals(spark: SparkSession, folder: str) -> DataFrame:

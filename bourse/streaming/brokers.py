@@ -1,6 +1,6 @@
 """Loading broker reports as they land, once per symbol and trading date.
 
-Each micro-batch judges its reports with the rules of the batch loader,
+Each micro-batch decides on its reports with the rules of the batch loader,
 against the (symbol, trade_date) keys the store already holds, so a
 report is loaded only if no report of its key was loaded before.  Trades
 go to ``trades`` (partitioned by trade_date), the loaded reports' keys to
@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators.brokers import TRADE_COLUMNS, judge_reports, loaded_trades, quarantined
+from bourse.operators.brokers import TRADE_COLUMNS, report_verdicts, loaded_trades, quarantined
 from bourse.sources.broker_reports import report_headers, report_trades
 from bourse.sources.documents import spread_partitions
 from bourse.streaming.common import (commit, is_committed, new_attempt, read_batches,
@@ -34,7 +34,7 @@ def stream_trades(spark: SparkSession, root: str, exclude_batch: int | None = No
 
 
 def load_report_batch(spark: SparkSession, reports: DataFrame, root: str, batch_id: int) -> None:
-    """Judge and store one batch of landed reports, once."""
+    """Decide on and store one batch of landed reports, once."""
     if is_committed(spark, root, batch_id):
         return
     attempt = new_attempt()
@@ -42,15 +42,15 @@ def load_report_batch(spark: SparkSession, reports: DataFrame, root: str, batch_
               .select("symbol", "trade_date"))
     trades = report_trades(reports).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        judged = judge_reports(report_headers(reports), trades, stored).persist(
+        verdicts = report_verdicts(report_headers(reports), trades, stored).persist(
             StorageLevel.MEMORY_AND_DISK)
-        write_batch(quarantined(judged), root, "rejected", batch_id, attempt)
-        write_batch(loaded_trades(trades, judged), root, "trades", batch_id, attempt,
+        write_batch(quarantined(verdicts), root, "rejected", batch_id, attempt)
+        write_batch(loaded_trades(trades, verdicts), root, "trades", batch_id, attempt,
                     partition_by=["trade_date"], range_keys=["trade_date", "symbol"])
-        write_batch(judged.where(F.col("reason").isNull()).select("report_id", "symbol", "trade_date"),
+        write_batch(verdicts.where(F.col("reason").isNull()).select("report_id", "symbol", "trade_date"),
                     root, "reports", batch_id, attempt)
         commit(spark, root, batch_id, attempt)
-        judged.unpersist()
+        verdicts.unpersist()
     finally:
         trades.unpersist()
 

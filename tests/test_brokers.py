@@ -58,7 +58,7 @@ def brute_force(rows):
     return out
 
 
-def brute_judge(parsed):
+def brute_verdicts(parsed):
     reasons, winners = {}, {}
     for rid, (sym, landed, day, _, trades) in sorted(parsed.items(), key=lambda kv: (kv[1][1], kv[0])):
         if day is None:
@@ -82,7 +82,7 @@ def reports(spark, sf001):
 @pytest.fixture(scope="module")
 def expected(reports):
     parsed = brute_force(reports.collect())
-    reasons, loaded = brute_judge(parsed)
+    reasons, loaded = brute_verdicts(parsed)
     trades = [(parsed[rid][0], parsed[rid][2], t[2], t[3], t[4], t[5], rid)
               for rid in loaded for t in parsed[rid][4]]
     return parsed, reasons, trades
@@ -191,11 +191,11 @@ def test_hand_sized_report_rules(spark):
     reports = spark.createDataFrame(
         rows, "report_id bigint, symbol string, landed_at timestamp, date_page string, payload binary")
     trades_df = report_trades(reports)
-    judged = BR.judge_reports(report_headers(reports), trades_df)
-    reasons = {r.report_id: r.reason for r in judged.collect()}
+    verdicts = BR.report_verdicts(report_headers(reports), trades_df)
+    reasons = {r.report_id: r.reason for r in verdicts.collect()}
     assert reasons == {1: None, 2: "already_loaded", 3: "bad_number", 4: "no_date", 5: "no_data"}
     trades = sorted((r.broker, float(r.price), r.buy, r.sell)
-                    for r in BR.loaded_trades(trades_df, judged).collect())
+                    for r in BR.loaded_trades(trades_df, verdicts).collect())
     assert trades == sorted([("甲券商", 10.5, 1000, 0), ("甲券商", 10.5, 1000, 0), ("乙券商", 10.55, 0, 2000)])
 
 
@@ -212,7 +212,7 @@ def test_decode_documents_counts_bad_sequences(spark, sf0001):
 
 def test_verdicts_do_not_depend_on_partitioning(spark, reports):
     def verdicts(df):
-        return BR.judge_reports(report_headers(df), report_trades(df)).select("report_id", "reason")
+        return BR.report_verdicts(report_headers(df), report_trades(df)).select("report_id", "reason")
     a = verdicts(reports)
     b = verdicts(reports.repartition(11, "landed_at"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -223,12 +223,12 @@ def test_trades_of_an_uncommitted_load_are_ignored_and_reloaded(spark, sf0001):
     reports = spark.read.parquet(f"{sf0001}/broker_reports.parquet")
     root = work_folder(spark, "test-broker-crash")
     trades = report_trades(reports)
-    judged = BR.judge_reports(report_headers(reports), trades)
+    verdicts = BR.report_verdicts(report_headers(reports), trades)
     # A load that wrote its trades and failed before committing its index.
-    write_trades(BR.loaded_trades(trades, judged), root, "failed-load")
+    write_trades(BR.loaded_trades(trades, verdicts), root, "failed-load")
     assert read_broker_trades(spark, root).count() == 0
     added = run_broker_load(spark, reports, root).count()
-    assert added == BR.loaded_trades(trades, judged).count()
+    assert added == BR.loaded_trades(trades, verdicts).count()
     assert read_broker_trades(spark, root).count() == added
 
 
