@@ -2,8 +2,12 @@
 hand-sized screen cases."""
 
 import datetime as dt
+import math
+from fractions import Fraction
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bourse import reference_sql
@@ -86,7 +90,6 @@ def test_volume_quantiles_within_one_percent_of_rank(spark, sf001):
     for r in hist:
         by_symbol.setdefault(r.symbol, []).append(r.volume)
     assert set(got) == set(by_symbol)
-    import math
     for symbol, vols in by_symbol.items():
         vols.sort()
         n = len(vols)
@@ -96,3 +99,38 @@ def test_volume_quantiles_within_one_percent_of_rank(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(vols) if v == value]
             assert ranks, f"{value} is not a volume of {symbol}"
             assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def _python_screen(closes):
+    """The screen rule written directly over a list of closes."""
+    c = [Fraction(x) for x in closes]
+    ma5 = [sum(c[i - 4:i + 1]) / 5 if i >= 4 else None for i in range(len(c))]
+    ma63 = [sum(c[i - 62:i + 1]) / 63 if i >= 62 else None for i in range(len(c))]
+    ys = [v for v in ma5 if v is not None]
+    m = len(ys)
+    slope = None
+    if m >= 2:
+        xbar = Fraction(m - 1, 2)
+        ybar = sum(ys) / m
+        slope = sum((i - xbar) * (y - ybar) for i, y in enumerate(ys)) / sum((i - xbar) ** 2 for i in range(m))
+    last5 = [v for v in ma5[-5:] if v is not None]
+    long_t = ma63[-1]
+    dipped = long_t is not None and any(v < long_t for v in last5)
+    passes = (ma5[-1] is not None and long_t is not None and ma5[-1] > long_t
+              and slope is not None and slope > 0 and dipped)
+    return passes, slope, dipped
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.sampled_from([99.5, 100, 100.25, 101, 103, 120]), min_size=1, max_size=90))
+def test_screen_matches_a_direct_reading(spark, closes):
+    bars = typed_bars(_series(spark, closes))
+    symbols = spark.createDataFrame([("T",)], "symbol string")
+    row = S.trend_screen_bars(bars, symbols).collect()[0]
+    passes, slope, dipped = _python_screen(closes)
+    assert row.passes is passes
+    assert row.dipped is dipped
+    if slope is None:
+        assert row.slope is None
+    else:
+        assert row.slope == pytest.approx(float(slope), abs=1e-9)
