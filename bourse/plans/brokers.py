@@ -52,7 +52,8 @@ def load_watch_list_broker_trades(spark: SparkSession, folder: str,
                                   list_id: int = DEFAULT_LIST_ID) -> DataFrame:
     """Load the reports of one watch list's symbols into a new store."""
     symbols = list_symbols(read_table(spark, folder, "watch_lists"), list_id)
-    reports = restrict_to_symbols(_reports(spark, folder), symbols)
+    raw = read_table(spark, folder, "broker_reports")
+    reports = spread_partitions(restrict_to_symbols(raw, symbols), "report_id", source=raw)
     return run_broker_load(spark, reports, work_folder(spark, "broker-store"))
 
 
