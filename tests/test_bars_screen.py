@@ -8,7 +8,6 @@ from fractions import Fraction
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from bourse import reference_sql
 from bourse.operators import signals as S

@@ -5,7 +5,6 @@ import datetime as dt
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from bourse.operators import filings as FI
 from bourse.operators import listings as LI
