@@ -46,12 +46,14 @@ def common_shares(listing_pages: DataFrame) -> DataFrame:
 
 def write_symbol_list(symbols: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``symbol,name`` lines per market: UTF-8, CRLF, no header;
-    fields holding a comma or quote are quoted.  An existing ``path`` is
-    an error unless ``mode`` says otherwise."""
+    fields holding a comma or quote are quoted, and names keep their
+    spaces.  An existing ``path`` is an error unless ``mode`` says otherwise."""
     (symbols.select("market", "symbol", "name").repartition("market")
      .write.mode(mode).partitionBy("market")
      .option("lineSep", "\r\n").option("header", "false").option("encoding", "UTF-8")
-     .option("quote", '"').option("escape", '"').csv(path))
+     .option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
 
 
 def _split_code(cell: F.Column) -> tuple[F.Column, F.Column]:

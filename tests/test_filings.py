@@ -227,3 +227,16 @@ def test_revenue_growth(spark):
     assert got[(2022, 12)] == (100.0, None, None)
     assert got[(2023, 1)][0] == 110.0 and got[(2023, 1)][1] == pytest.approx(0.1)
     assert got[(2023, 12)][1] is None and got[(2023, 12)][2] == pytest.approx(0.5)
+
+
+def test_symbol_list_csv_bytes(spark, tmp_path):
+    import glob
+    # Made-up symbols for the test, one name holding a comma.
+    symbols = spark.createDataFrame([("tse", "1101", "台泥"), ("tse", "2002", "中鋼,股份 ")],
+                                    "market string, symbol string, name string")
+    out = str(tmp_path / "list")
+    LI.write_symbol_list(symbols.coalesce(1), out)
+    data = b"".join(open(p, "rb").read() for p in sorted(glob.glob(f"{out}/market=tse/*.csv")))
+    text = data.decode("utf-8")
+    assert set(text.split("\r\n")) - {""} == {"1101,台泥", '2002,"中鋼,股份 "'}
+    assert "\r\n" in text and text.replace("\r\n", "").count("\n") == 0
