@@ -240,3 +240,42 @@ def test_symbol_list_csv_bytes(spark, tmp_path):
     text = data.decode("utf-8")
     assert set(text.split("\r\n")) - {""} == {"1101,台泥", '2002,"中鋼,股份 "'}
     assert "\r\n" in text and text.replace("\r\n", "").count("\n") == 0
+
+
+def _listing_rows_by_regex(pages):
+    import html as htmllib
+    out = []
+    for p in pages:
+        text = bytes(p.body).decode("cp950", errors="replace")
+        for i, row in enumerate(re.findall(r"<tr[^>]*>(.*?)</tr>", text, re.S)):
+            cells = [htmllib.unescape(re.sub(r"<[^>]*>", "", c))
+                     for c in re.findall(r"<td[^>]*>(.*?)</td>", row, re.S)]
+            out.append((p, i, cells))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_listing_jobs_match_a_regex_reading(spark, sf001, scale):
+    import os
+    folder = os.path.join(os.path.dirname(sf001), scale)
+    pages = spark.read.parquet(f"{folder}/listing_pages.parquet").collect()
+    newest = {}
+    for p in pages:
+        newest[p.market] = max(newest.get(p.market, p.fetched_at), p.fetched_at)
+    latest = [p for p in pages if p.fetched_at == newest[p.market]]
+    want_shares, want_master, section = set(), set(), {}
+    for p, i, cells in _listing_rows_by_regex(latest):
+        if i == 0:
+            continue
+        if len(cells) == 1:
+            section[p.page_id] = cells[0].strip()
+        if len(cells) >= 2 and len(cells) > 5 and cells[5] == "ESVUFR":
+            want_shares.add((p.market, cells[0][:4], cells[0][5:]))
+        if len(cells) == 7:
+            code, _, name = cells[0].partition("　")
+            want_master.add((p.market, section.get(p.page_id), code, name.rstrip(), cells[1].strip()))
+    got_shares = {tuple(r) for r in P.build_symbol_list(spark, folder).collect()}
+    assert got_shares == want_shares
+    got_master = {(r.market, r.section, r.symbol, r.name, r.isin)
+                  for r in P.security_master(spark, folder).collect()}
+    assert got_master == want_master
