@@ -133,3 +133,9 @@ def test_screen_matches_a_direct_reading(spark, closes):
         assert row.slope is None
     else:
         assert row.slope == pytest.approx(float(slope), abs=1e-9)
+
+
+@pytest.mark.parametrize("name", ["average_price", "reporting_periods"])
+def test_ratio_periods_match_reference_sql(spark, sf001, name):
+    from bourse.plans import filings
+    assert_same_rows(getattr(filings, name)(spark, sf001), sf001, reference_sql.text(name))

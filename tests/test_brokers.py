@@ -243,3 +243,10 @@ def test_broker_concentration(spark, sf001, expected):
         top = sum(v for _, v in sorted(brokers.items(), key=lambda kv: (-kv[1], kv[0]))[:5])
         assert got[key].shares == total and got[key].brokers == len(brokers)
         assert (got[key].top_share is None) if total == 0 else got[key].top_share == pytest.approx(top / total)
+
+
+def test_report_dates_match_reference_sql(spark, sf001):
+    from bourse import reference_sql
+    from compare import assert_same_rows
+    assert_same_rows(P.broker_report_dates(spark, sf001), sf001,
+                     reference_sql.text("broker_report_dates"))
