@@ -160,8 +160,21 @@ def candle_series(bar_history: DataFrame) -> DataFrame:
 
 
 def screen_chart_series(bar_history: DataFrame, watch_lists: DataFrame, list_id: int) -> DataFrame:
-    """Chart data for the full history of the listed symbols that pass."""
-    bars = typed_bars(bar_history)
-    passing = (trend_screen_bars(bars, list_symbols(watch_lists, list_id))
-               .where("passes").select("symbol"))
-    return chart_series(restrict_to_symbols(bars, passing))
+    """Chart data for the full history of the listed symbols that pass.
+
+    The screen, the chart averages and each symbol's final verdict are all
+    windows over the same per-symbol order, so one shuffle and one sort of
+    the listed symbols' bars serve the whole job.
+    """
+    bars = restrict_to_symbols(typed_bars(bar_history), list_symbols(watch_lists, list_id))
+    w = series_window()
+    state = screen_state(bars)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    charted = state.select(
+        "symbol", "bar_index", "date",
+        *[F.col(c).cast("double").alias(c) for c in ("open", "high", "low", "close")],
+        "volume",
+        *[trailing_mean("close", n, w).alias(f"ma{n}") for n in CHART_LENGTHS],
+        (F.col("close") > F.col("open")).alias("up"),
+        F.last("passes").over(whole).alias("_passes_at_last"))
+    return charted.where("_passes_at_last").drop("_passes_at_last")

@@ -139,3 +139,28 @@ def test_screen_matches_a_direct_reading(spark, closes):
 def test_ratio_periods_match_reference_sql(spark, sf001, name):
     from bourse.plans import filings
     assert_same_rows(getattr(filings, name)(spark, sf001), sf001, reference_sql.text(name))
+
+
+def test_chart_series_of_passing_symbols(spark):
+    passing = [100] * 40 + [110] * 20 + [95] * 5 + [130] * 2
+    failing = [100] * 70
+    rows = []
+    for symbol, closes in (("P", passing), ("F", failing)):
+        for i, c in enumerate(closes):
+            day = (dt.date(2020, 1, 1) + dt.timedelta(days=i)).isoformat()
+            rows.append((symbol, i + 1, day, float(c), float(c), float(c), float(c), 100))
+    hist = spark.createDataFrame(rows, "symbol string, rowid bigint, date string, open_price double, "
+                                       "high_price double, low_price double, close_price double, "
+                                       "volume bigint")
+    # A made-up watch list for the test.
+    lists = spark.createDataFrame([(1, "l", dt.datetime(2024, 1, 1), "P,x\r\nF,y")],
+                                  "list_id bigint, list_name string, written_at timestamp, content string")
+    got = S.screen_chart_series(hist, lists, 1)
+    assert {r.symbol for r in got.select("symbol").distinct().collect()} == {"P"}
+    want = S.candle_series(hist).where("symbol = 'P'")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    # One sort serves every window; of the two exchanges on symbol, one
+    # moves the bars and the other de-duplicates the watch list.
+    assert plan.count("Sort [symbol") == 1
+    assert plan.count("Exchange hashpartitioning(symbol") == 2
