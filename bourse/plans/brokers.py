@@ -12,7 +12,6 @@ from bourse.operators.quotes import normalize_quotes
 from bourse.plans.bars import DEFAULT_LIST_ID
 from bourse.session import work_folder
 from bourse.sources import broker_reports as SRC
-from bourse.sources.documents import decode_documents as _decode_documents
 from bourse.sources.documents import spread_partitions
 from bourse.sources.tables import read_table
 from bourse.sources.watch_lists import list_symbols, restrict_to_symbols
@@ -97,9 +96,3 @@ def broker_quote_volume_check(spark: SparkSession, folder: str) -> DataFrame:
     """Broker-reported shares against the quoted volume per symbol and date."""
     quotes = normalize_quotes(read_table(spark, folder, "snapshot_files"))
     return BR.broker_quote_volume_check(loaded_trades_of(_reports(spark, folder)), quotes)
-
-
-def decode_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed payload decoded, with its count of bad byte sequences."""
-    return _decode_documents(spread_partitions(read_table(spark, folder, "filing_pages"), "page_id"),
-                             read_table(spark, folder, "listing_pages"), _reports(spark, folder))

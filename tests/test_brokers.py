@@ -200,7 +200,8 @@ def test_hand_sized_report_rules(spark):
 
 
 def test_decode_documents_counts_bad_sequences(spark, sf0001):
-    got = P.decode_documents(spark, sf0001)
+    from bourse.plans.documents import decode_documents
+    got = decode_documents(spark, sf0001)
     assert got.where("bad_sequences > 0").count() >= 0
     one = got.where("source = 'listing'").orderBy("doc_id").first()
     raw = spark.read.parquet(f"{sf0001}/listing_pages.parquet").orderBy("page_id").first()
