@@ -30,10 +30,14 @@ EXACT = "decimal(38,0)"
 
 
 def trailing_mean(value: str, n: int, w: Window | None = None) -> F.Column:
-    """Mean of the last ``n`` bars including this one; null until ``n`` exist."""
+    """Mean of the last ``n`` bars including this one; null until ``n`` exist.
+
+    The sum of the 4-decimal prices is exact; only the final division is
+    done in floating point, so no digits are cut before it.
+    """
     frame = (w or series_window()).rowsBetween(1 - n, 0)
     return F.when(F.count(F.col(value)).over(frame) == n,
-                  F.avg(F.col(value)).over(frame).cast("double"))
+                  F.sum(F.col(value)).over(frame).cast("double") / n)
 
 
 def moving_averages(bar_history: DataFrame, lengths: tuple[int, ...] = (SHORT, LONG)) -> DataFrame:
