@@ -62,10 +62,13 @@ def write_trades(trades: DataFrame, root: str, load_id: str) -> None:
     Range partitioning on (trade_date, symbol) gives each task a
     contiguous, size-balanced run of keys: few files per date folder, a
     busy date split over several tasks, and every report (one symbol and
-    date) written whole by a single task.
+    date) written whole by a single task.  Sorting by symbol within each
+    task keeps Parquet row-group statistics tight, so later reads that
+    filter on symbols skip most row groups.
     """
     (trades.withColumn("load_id", F.lit(load_id))
      .repartitionByRange("trade_date", "symbol")
+     .sortWithinPartitions("trade_date", "symbol")
      .write.mode("append").partitionBy("trade_date").parquet(f"{root}/{BROKER_TRADES}"))
 
 

@@ -73,7 +73,7 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int, attempt: st
     """Write one attempt's rows of ``table`` into a new folder."""
     out = df.drop("batch_id", "attempt")
     if range_keys:
-        out = out.repartitionByRange(*range_keys)
+        out = out.repartitionByRange(*range_keys).sortWithinPartitions(*range_keys)
     writer = out.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
