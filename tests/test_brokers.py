@@ -74,9 +74,18 @@ def brute_verdicts(parsed):
     return reasons, set(winners.values())
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, sf001):
+    import os
+    path = os.path.join(os.path.dirname(sf001), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} folder")
+    return path
+
+
 @pytest.fixture(scope="module")
-def reports(spark, sf001):
-    return spark.read.parquet(f"{sf001}/broker_reports.parquet")
+def reports(spark, folder):
+    return spark.read.parquet(f"{folder}/broker_reports.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -88,26 +97,26 @@ def expected(reports):
     return parsed, reasons, trades
 
 
-def test_report_dates(spark, sf001, expected):
-    got = {r.report_id: r.trade_date for r in P.broker_report_dates(spark, sf001).collect()}
+def test_report_dates(spark, folder, expected):
+    got = {r.report_id: r.trade_date for r in P.broker_report_dates(spark, folder).collect()}
     assert got == {rid: v[2] for rid, v in expected[0].items()}
 
 
-def test_read_broker_lines(spark, sf001, expected):
+def test_read_broker_lines(spark, folder, expected):
     got = sorted((r.report_id, r.line_no, tuple(r.fields))
-                 for r in P.read_broker_lines(spark, sf001).collect())
+                 for r in P.read_broker_lines(spark, folder).collect())
     want = sorted((rid, i, tuple(f)) for rid, v in expected[0].items() for i, f in v[3])
     assert got == want
 
 
-def test_unfold_broker_rows(spark, sf001, expected):
-    got = sorted(tuple(r) for r in P.unfold_broker_rows(spark, sf001).collect())
+def test_unfold_broker_rows(spark, folder, expected):
+    got = sorted(tuple(r) for r in P.unfold_broker_rows(spark, folder).collect())
     want = sorted((rid,) + t for rid, v in expected[0].items() for t in v[4])
     assert got == want
 
 
-def test_quarantine(spark, sf001, expected):
-    got = {r.report_id: r.reason for r in P.quarantine_broker_reports(spark, sf001).collect()}
+def test_quarantine(spark, folder, expected):
+    got = {r.report_id: r.reason for r in P.quarantine_broker_reports(spark, folder).collect()}
     assert got == expected[1]
     assert set(got.values()) == set(BR.REASONS)
 
@@ -122,7 +131,7 @@ def test_load_writes_the_expected_trades_and_reruns_add_nothing(spark, reports,
     assert rejected.where("reason = 'already_loaded'").count() >= len(expected[1])
 
 
-def test_daily_totals_ladder_vwap_top(spark, sf001, expected):
+def test_daily_totals_ladder_vwap_top(spark, folder, expected):
     trades = expected[2]
     totals = defaultdict(lambda: [0, 0, 0])
     ladder = defaultdict(lambda: [0, 0, set()])
@@ -135,12 +144,12 @@ def test_daily_totals_ladder_vwap_top(spark, sf001, expected):
         v = vw[(sym, day)]
         v[0] += buy + sell; v[1] += price * (buy + sell)
     got = {(r.symbol, r.trade_date, r.broker): [r.buy_shares, r.sell_shares, r.trades, r.net_shares]
-           for r in P.broker_daily_totals(spark, sf001).collect()}
+           for r in P.broker_daily_totals(spark, folder).collect()}
     assert got == {k: [a, b, c, a - b] for k, (a, b, c) in totals.items()}
     got = {(r.symbol, r.trade_date, r.price): (r.buy_shares, r.sell_shares, r.brokers)
-           for r in P.broker_price_ladder(spark, sf001).collect()}
+           for r in P.broker_price_ladder(spark, folder).collect()}
     assert got == {k: (a, b, len(c)) for k, (a, b, c) in ladder.items()}
-    for r in P.broker_vwap(spark, sf001).collect():
+    for r in P.broker_vwap(spark, folder).collect():
         shares, value = vw[(r.symbol, r.trade_date)]
         assert r.shares == shares
         assert (r.vwap is None) if shares == 0 else r.vwap == pytest.approx(float(value / shares))
@@ -151,16 +160,16 @@ def test_daily_totals_ladder_vwap_top(spark, sf001, expected):
     want = {(sym, day, i + 1): (broker, -neg) for (sym, day), v in by_day.items()
             for i, (neg, broker) in enumerate(sorted(v)[:10])}
     got = {(r.symbol, r.trade_date, r.rank): (r.broker, r.net_shares)
-           for r in P.top_net_buyers(spark, sf001).collect()}
+           for r in P.top_net_buyers(spark, folder).collect()}
     assert got == want
 
 
-def test_active_brokers_within_five_percent(spark, sf001, expected):
+def test_active_brokers_within_five_percent(spark, folder, expected):
     brokers, symbols = defaultdict(set), defaultdict(set)
     for sym, day, broker, *_ in expected[2]:
         brokers[day].add(broker)
         symbols[day].add(sym)
-    got = {r.trade_date: r for r in P.approx_active_brokers(spark, sf001).collect()}
+    got = {r.trade_date: r for r in P.approx_active_brokers(spark, folder).collect()}
     assert set(got) == set(brokers)
     for day, names in brokers.items():
         assert abs(got[day].brokers_estimate - len(names)) <= 0.05 * len(names)
@@ -233,11 +242,11 @@ def test_trades_of_an_uncommitted_load_are_ignored_and_reloaded(spark, sf0001):
     assert read_broker_trades(spark, root).count() == added
 
 
-def test_broker_concentration(spark, sf001, expected):
+def test_broker_concentration(spark, folder, expected):
     per = defaultdict(lambda: defaultdict(int))
     for sym, day, broker, price, buy, sell, _ in expected[2]:
         per[(sym, day)][broker] += buy + sell
-    got = {(r.symbol, r.trade_date): r for r in P.broker_concentration(spark, sf001).collect()}
+    got = {(r.symbol, r.trade_date): r for r in P.broker_concentration(spark, folder).collect()}
     assert set(got) == set(per)
     for key, brokers in per.items():
         total = sum(brokers.values())
