@@ -4,6 +4,8 @@ All windows count bars, not calendar days, and run per symbol in series
 order, so one shuffle and one sort by symbol serve every window here.
 The number of bars per symbol is bounded by the trading calendar (one a
 day plus rare corrections), so a symbol's series always fits one task.
+Bars whose close is missing (null, as loaded with ``missing="null"``) are
+left out of the series; stored zeros count like any other close.
 
 The screen decides ``passes`` exactly.  Closes are held as whole numbers
 of 1/10000 (prices have 4 decimals), so the trailing sums are exact
@@ -64,7 +66,7 @@ def screen_state(bars: DataFrame, short: int = SHORT, long: int = LONG) -> DataF
     history = w.rowsBetween(Window.unboundedPreceding, 0)
 
     units = (F.col("close") * UNITS).cast("bigint")
-    staged = (with_bar_index(bars)
+    staged = (with_bar_index(bars.where(F.col("close").isNotNull()))
               .withColumn("_u", units)
               .withColumn("_s", F.when(F.count("_u").over(recent) == short, F.sum("_u").over(recent)))
               .withColumn("_l", F.when(F.count("_u").over(window_long) == long,
@@ -148,7 +150,7 @@ CHART_LENGTHS = (5, 20, 60)
 
 def chart_series(bars: DataFrame) -> DataFrame:
     """Candle data: bars, 5/20/60-bar averages and an up flag (close > open)."""
-    indexed = with_bar_index(bars)
+    indexed = with_bar_index(bars.where(F.col("close").isNotNull()))
     w = series_window()
     return indexed.select(
         "symbol", "bar_index", "date",

@@ -16,8 +16,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators.bars import PRICE_KEY, first_bar_per_prices, typed_bars
-from bourse.operators.quotes import BAR_COLUMNS, stored_price_keys, weekday_records
+from bourse.operators.bars import first_bar_per_prices, typed_bars
+from bourse.operators.quotes import (BAR_COLUMNS, stored_price_keys, weekday_records,
+                                     without_stored_keys)
 from bourse.streaming.common import (commit, is_committed, new_attempt, read_batches,
                                      run_file_stream, write_batch)
 
@@ -38,7 +39,7 @@ def new_bars_in_order(candidates: DataFrame, store_keys: DataFrame) -> DataFrame
     landing order."""
     first = first_bar_per_prices(candidates, STREAM_ORDER,
                                  ["date", "volume", "landed_at", "file_id"])
-    return (first.join(store_keys, on=PRICE_KEY, how="left_anti")
+    return (without_stored_keys(first, store_keys)
             .select(*BAR_COLUMNS, "landed_at", "file_id"))
 
 

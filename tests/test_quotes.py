@@ -1,5 +1,6 @@
 """Quote files: reading, typing, quarantine, file checks and bar loads."""
 
+import datetime as dt
 import json
 
 import pytest
@@ -146,3 +147,33 @@ def test_symbol_files_keep_leading_zeros(spark, tmp_path):
     (tmp_path / "list.csv").write_bytes("0050,元大台灣50\r\n6180,泰晶電子\r\n".encode("utf-8"))
     got = [(r.symbol, r.name) for r in read_symbol_files(spark, str(tmp_path)).collect()]
     assert sorted(got) == [("0050", "元大台灣50"), ("6180", "泰晶電子")]
+
+
+def test_missing_values_as_nulls(spark):
+    # Made-up quote files for the test: two suspended days, then trading.
+    files = spark.createDataFrame([
+        _file(1, "2024-01-08", [_quote("A", "", "", "", "", "")]),
+        _file(2, "2024-01-09", [_quote("A", None, " ", "", None, None)]),
+        _file(3, "2024-01-10", [_quote("A", "10", "11", "9", "10.5", "100")]),
+    ], FILES_SCHEMA)
+    history = spark.createDataFrame([], HISTORY_SCHEMA)
+    added = Q.load_daily_bars(history, files, missing="null").collect()
+    assert sorted((r.date.isoformat(), r.close) for r in added) == \
+        [("2024-01-08", None), ("2024-01-10", 10.5)]
+    again = Q.load_daily_bars(history, files, loaded=Q.load_daily_bars(history, files, missing="null"),
+                              missing="null")
+    assert again.count() == 0
+    with pytest.raises(ValueError):
+        Q.normalize_quotes(files, missing="drop")
+
+
+def test_bars_without_a_close_are_left_out_of_the_series(spark):
+    from bourse.operators import signals as S
+    from bourse.operators.bars import typed_bars
+    rows = [("A", i, f"2024-01-{i:02d}", 10.0, 10.0, 10.0, 10.0, 1) for i in range(1, 6)]
+    hist = typed_bars(spark.createDataFrame(rows, HISTORY_SCHEMA))
+    gap = spark.createDataFrame([("A", None, dt.date(2024, 1, 6), None, None, None, None, None)],
+                                "symbol string, rowid bigint, date date, open decimal(18,4), "
+                                "high decimal(18,4), low decimal(18,4), close decimal(18,4), volume bigint")
+    series = S.chart_series(hist.unionByName(gap)).collect()
+    assert len(series) == 5 and series[-1].ma5 == 10.0
