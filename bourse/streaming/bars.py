@@ -44,12 +44,15 @@ def new_bars_in_order(candidates: DataFrame, store_keys: DataFrame) -> DataFrame
 
 
 def load_bar_batch(spark: SparkSession, files: DataFrame, bar_history: DataFrame, root: str,
-                   batch_id: int) -> None:
-    """Add one batch of landed files to the store, once."""
+                   batch_id: int, missing: str = "zero") -> None:
+    """Add one batch of landed files to the store, once.
+
+    Blank quote values load as 0, or as null with ``missing="null"``.
+    """
     if is_committed(spark, root, batch_id):
         return
     attempt = new_attempt()
-    records = weekday_records(files).persist(StorageLevel.MEMORY_AND_DISK)
+    records = weekday_records(files, missing).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(records.where(F.size("bad_fields") > 0)
                     .select("file_id", "pos", "trade_date", "symbol", "bad_fields"),
@@ -67,13 +70,14 @@ def load_bar_batch(spark: SparkSession, files: DataFrame, bar_history: DataFrame
 
 
 def run_bar_stream(spark: SparkSession, landing: str, bar_history: DataFrame, root: str,
-                   checkpoint: str, max_files: int | None = None, after_batch=None) -> None:
+                   checkpoint: str, max_files: int | None = None, after_batch=None,
+                   missing: str = "zero") -> None:
     """Load every quote file landed under ``landing`` so far into the store.
 
     ``after_batch(batch_id)`` runs after each batch has been stored.
     """
     def handle(files: DataFrame, batch_id: int) -> None:
-        load_bar_batch(spark, files, bar_history, root, batch_id)
+        load_bar_batch(spark, files, bar_history, root, batch_id, missing)
         if after_batch is not None:
             after_batch(batch_id)
 

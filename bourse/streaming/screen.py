@@ -64,14 +64,15 @@ def refresh_screen(spark: SparkSession, bar_history: DataFrame, symbols: DataFra
 
 def run_screen_stream(spark: SparkSession, landing: str, bar_history: DataFrame,
                       watch_lists: DataFrame, list_id: int, root: str, checkpoint: str,
-                      max_files: int | None = None) -> None:
+                      max_files: int | None = None, missing: str = "zero") -> None:
     """Load landed quote files and keep the list's screen current."""
     symbols = list_symbols(watch_lists, list_id)
 
     def after(batch_id: int) -> None:
         refresh_screen(spark, bar_history, symbols, root, batch_id)
 
-    run_bar_stream(spark, landing, bar_history, root, checkpoint, max_files, after_batch=after)
+    run_bar_stream(spark, landing, bar_history, root, checkpoint, max_files, after_batch=after,
+                   missing=missing)
 
 
 def stream_result(spark: SparkSession, root: str) -> DataFrame:

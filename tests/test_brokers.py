@@ -260,3 +260,18 @@ def test_report_dates_match_reference_sql(spark, sf001):
     from compare import assert_same_rows
     assert_same_rows(P.broker_report_dates(spark, sf001), sf001,
                      reference_sql.text("broker_report_dates"))
+
+
+def test_decoding_matches_python_for_every_payload(spark, sf001):
+    from bourse.plans.documents import decode_documents
+    got = {(r.source, r.doc_id): (r.text, r.bad_sequences)
+           for r in decode_documents(spark, sf001).collect()}
+    codecs = {"filing": None, "listing": "cp950", "broker": "big5hkscs"}
+    tables = {"filing": ("filing_pages", "page_id", "body"),
+              "listing": ("listing_pages", "page_id", "body"),
+              "broker": ("broker_reports", "report_id", "payload")}
+    for source, (table, key, body) in tables.items():
+        for r in spark.read.parquet(f"{sf001}/{table}.parquet").collect():
+            codec = codecs[source] or (r.charset if r.charset != "utf-8" else "utf-8")
+            text = bytes(r[body]).decode(codec, errors="replace")
+            assert got[(source, r[key])] == (text, text.count("�"))
