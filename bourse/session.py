@@ -75,9 +75,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one job run under the checkpoint folder."""
-    root = checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write need a shared folder")
+    """A new, unique folder for one job run under the checkpoint folder.
+
+    A cluster names its shared checkpoint folder; a local session without
+    one gets its own (see ``ensure_checkpoint_dir``).
+    """
+    root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/bourse/{name}-{uuid.uuid4().hex[:12]}"
