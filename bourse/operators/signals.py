@@ -133,6 +133,21 @@ def screen_backfill(bar_history: DataFrame) -> DataFrame:
             .select("symbol", "bar_index", "date", "slope", "passes"))
 
 
+def screen_signals(bar_history: DataFrame) -> DataFrame:
+    """Back-test entry signals: the bars at which a symbol starts passing.
+
+    A signal is a bar that passes the screen while the bar before it did
+    not (or is the first bar).  The previous verdict is a ``lag`` over the
+    same per-symbol order as the screen, so no extra shuffle is needed.
+    Columns: symbol, bar_index, date, close, ma_short, ma_long, slope.
+    """
+    state = (screen_state(typed_bars(bar_history))
+             .withColumn("_before", F.lag("passes").over(series_window())))
+    return (state.where(F.col("passes") & ~F.coalesce(F.col("_before"), F.lit(False)))
+            .select("symbol", "bar_index", "date", F.col("close").cast("double").alias("close"),
+                    "ma_short", "ma_long", "slope"))
+
+
 def screen_pass_counts(bar_history: DataFrame) -> DataFrame:
     """Per date: symbols with a bar, and symbols with a passing bar.
 

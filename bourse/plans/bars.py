@@ -62,6 +62,11 @@ def screen_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return S.screen_backfill(read_table(spark, folder, "bar_history"))
 
 
+def screen_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars at which each symbol starts passing the screen."""
+    return S.screen_signals(read_table(spark, folder, "bar_history"))
+
+
 def screen_pass_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per date, how many symbols trade and how many pass the screen."""
     return S.screen_pass_counts(read_table(spark, folder, "bar_history"))

@@ -163,3 +163,12 @@ def test_chart_series_of_passing_symbols(spark):
     # The bars are shuffled once for the semi-join and every window; the
     # other exchange on symbol de-duplicates the watch list.
     assert plan.count("Exchange hashpartitioning(symbol") == 2
+
+
+def test_screen_signals_mark_where_passing_starts(spark, sf001):
+    signals = P.screen_signals(spark, sf001).select("symbol", "bar_index")
+    flags = {(r.symbol, r.bar_index): r.passes for r in P.screen_backfill(spark, sf001).collect()}
+    want = {(s, i) for (s, i), ok in flags.items() if ok and not flags.get((s, i - 1), False)}
+    assert {(r.symbol, r.bar_index) for r in signals.collect()} == want
+    plan = P.screen_signals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
