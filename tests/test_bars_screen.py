@@ -18,7 +18,7 @@ from compare import assert_same_rows
 
 SQL_CHECKED = ["read_bars", "dedupe_stored_bars", "read_watch_lists", "watch_list_bars",
                "moving_averages", "candle_series", "screen_backfill", "screen_pass_counts",
-               "trend_screen", "screen_chart_series"]
+               "trend_screen", "screen_chart_series", "screen_signals"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
