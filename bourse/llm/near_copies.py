@@ -12,9 +12,10 @@ if it does so under several different orderings:
    ties broken by a different hash in each ordering.  Passages and lines that
    very many documents share come last and bring nobody together.
 3. Documents of equal sets are represented by one.  The representatives are
-   first tied to the smallest id that has the same front element, which joins
-   large groups of near copies along a few links.  All pairs still apart that
-   share front elements are then compared exactly.
+   first compared with the smallest id of the same least hash, then with single
+   members of the largest group around, which joins large groups of near copies
+   along a few links.  All pairs still apart that share front elements are then
+   compared exactly.
 
 Only groups matter for deduplication, so pairs inside a group that is already
 joined are not listed; no link between groups is lost.
@@ -63,6 +64,11 @@ def shingle_sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
                 yield mixed(short.sum(keepdims=True) + np.uint64(z - a)) if z > a else short
 
 
+def _mark(found: np.ndarray) -> int:
+    """A number that equal sets have in common; never 0."""
+    return int(found.view(np.int64).sum()) | 1
+
+
 def _needed(n, percent: int):
     """How many elements of a set of n any partner must share."""
     return -(-n * percent // 100)
@@ -73,7 +79,7 @@ def _questions(size: int, percent: int, ranges: int):
 
     def packed(batch: int, ids: list, sets: list[np.ndarray]) -> pd.DataFrame:
         n = np.array([len(s) for s in sets])
-        marks = np.array([int(s.sum(dtype=np.uint64)) for s in sets], dtype=np.uint64) | np.uint64(1)
+        marks = np.array([_mark(s) for s in sets], dtype=np.int64).astype(np.uint64)
         _, first, own = np.unique(np.stack([marks, n.astype(np.uint64)]), axis=1, return_index=True, return_inverse=True)
         own = own.ravel()
         fronts = []
@@ -151,11 +157,7 @@ def _totals(rows: pd.DataFrame) -> pd.DataFrame:
 def _ordering(k: int) -> Column:
     """An element's place in the k-th ordering: rare ones first, ties by that ordering's hash."""
     return F.transform("elements", lambda x: F.struct(
-        F.floor(F.log2(x["times"]) / 2).alias("rarity"), F.xxhash64(x["element"], F.lit(k)).alias("tie"), x["element"].alias("element")))
-
-
-def _same_front(a: str, b: str, k: int) -> Column:
-    return F.arrays_overlap(f"{a}.front{k}", f"{b}.front{k}")
+        F.floor(F.log2(x["times"])).alias("rarity"), F.xxhash64(x["element"], F.lit(k)).alias("tie"), x["element"].alias("element")))
 
 
 def shingle_groups(docs: DataFrame, size: int = 5, percent: int = 75, ranges: int | None = None) -> DataFrame:
@@ -195,7 +197,7 @@ def _near_links(docs: DataFrame, near: DataFrame, size: int, percent: int) -> Da
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [s.view(np.int64) for s in shingle_sets(frame["text"], size)]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "mark": [int(s.sum()) for s in found], "elements": found})
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "mark": [_mark(s) for s in found], "elements": found})
 
     whole = saved(docs.join(near.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(sets, "doc_id long, mark long, elements array<long>")
                   .join(near, ["doc_id", "mark"], "left_semi")
@@ -216,15 +218,18 @@ def _near_links(docs: DataFrame, near: DataFrame, size: int, percent: int) -> Da
     links = saved(_similar(stars, whole, percent), "links")
     roots = connected(links)
 
-    placed = (fronts.select("doc_id", "n", "alone", F.posexplode("front0").alias("at", "element"))
-              .join(roots, F.col("doc_id") == F.col("id"), "left")
-              .select("element", "doc_id", "n", F.coalesce("root", "doc_id").alias("root"), (F.col("n") - F.col("alone") - F.col("at")).alias("rest")))
-    placed = saved(placed, "fronts")
-    split = placed.groupBy("element", "root").agg(F.count("*").alias("times")).groupBy("element").agg(F.max_by("root", F.struct("times", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    open_ = placed.join(split, "element")
-    a, b = open_.where("root <> main").alias("a"), open_.alias("b")
+    # Elements that the same documents share, such as those of one passage, are one list of documents.
+    placed = fronts.select("doc_id", "n", "alone", F.posexplode("front0").alias("at", "element"))
+    alike = placed.groupBy("element").agg(F.count("*").alias("times"), F.bit_xor(F.xxhash64("doc_id")).alias("list")).where("times > 1").select("element", "times", "list")
+    lists = saved(placed.join(alike, "element").groupBy("list", "times", "doc_id", "n").agg(F.max(F.col("n") - F.col("alone") - F.col("at")).alias("rest")), "lists")
+
+    # Documents outside a list's largest group are first compared with one of that group, which differs by list.
+    open_ = _open_lists(lists, roots)
+    links = saved(links.union(_similar(open_.where("root <> main.root").select(F.col("main.one").alias("a"), F.col("doc_id").alias("b")).distinct(), whole, percent)), "links")
+    open_ = saved(_open_lists(lists, connected(links)), "lists")
+    a, b = open_.where("root <> main.root").alias("a"), open_.alias("b")
     total = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent) - 1e-6)
-    pairs = (a.join(b, (F.col("a.element") == F.col("b.element")) & (F.col("a.root") != F.col("b.root"))
+    pairs = (a.join(b, (F.col("a.list") == F.col("b.list")) & (F.col("a.times") == F.col("b.times")) & (F.col("a.root") != F.col("b.root"))
                     & (F.col("a.rest") >= total) & (F.col("b.rest") >= total))
              .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct())
     others = [fronts.select(F.col("doc_id").alias(side), *(F.col(f"front{k}").alias(f"{side}{k}") for k in range(1, ORDERINGS))) for side in "ab"]
@@ -233,6 +238,14 @@ def _near_links(docs: DataFrame, near: DataFrame, size: int, percent: int) -> Da
     return links.union(_similar(pairs, whole, percent))
 
 
+def _open_lists(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lists whose documents are in several groups yet, with the largest of these and one of its documents."""
+    placed = lists.join(roots, F.col("doc_id") == F.col("id"), "left").withColumn("root", F.coalesce("root", "doc_id")).drop("id")
+    groups = (placed.groupBy("list", "times", "root").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("doc_id", "list").alias("tie"), "doc_id")).alias("one"))
+              .groupBy("list", "times").agg(F.max(F.struct("size", "root", F.col("one.doc_id").alias("one"))).alias("main"), F.count("*").alias("groups")))
+    return placed.join(groups.where("groups > 1"), ["list", "times"])
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, compared whole."""
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("elements").alias(f"{name}_set"))
