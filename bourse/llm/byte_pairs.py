@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 
 #: How texts are split for the .tiktoken rank files this reads.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: More than any rank and place in the tree.
-NONE = 1 << 62
+#: More than any pair's rank and place, and the children of a node of the tree.
+NONE, FAN = 1 << 62, 16
 #: Pieces whose ids a worker remembers, and the longest of them in characters.
-REMEMBERED, REMEMBERED_LENGTH = 600_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 500_000, 40
 #: Documents a task hands over at a time.
 ROWS = 500
 
@@ -34,53 +34,48 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+def merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     """The token ids of one piece."""
     whole = ranks.get(piece)
     if whole is not None:
-        return [whole]
+        return (whole,)
     n = len(piece)
-    size = 1 << (n - 1).bit_length()
     rank_of = ranks.get
     end = list(range(1, n + 1))  # where the token that begins here ends
     before = list(range(-1, n))  # where the token before it begins
-    tree = [NONE] * (2 * size)
-    for i in range(n - 1):
-        rank = rank_of(piece[i:i + 2])
-        if rank is not None:
-            tree[size + i] = rank * size + i
-    for i in range(size - 1, 0, -1):
-        left, right = tree[2 * i], tree[2 * i + 1]
-        tree[i] = left if left < right else right
-    while tree[1] < NONE:
-        i = tree[1] % size
+    pairs = [NONE if (rank := rank_of(piece[i:i + 2])) is None else rank << 32 | i for i in range(n - 1)] + [NONE]
+    levels = [pairs]
+    while len(levels[-1]) > FAN:
+        levels.append([min(levels[-1][i:i + FAN]) for i in range(0, len(levels[-1]), FAN)])
+    root, inner = levels[-1], len(levels) > 1
+    while (best := min(root)) < NONE:
+        i = best & 0xFFFFFFFF
         gone = end[i]
         stop = end[i] = end[gone]
+        # The pairs that end, begin and precede the new token.
+        pairs[gone] = pairs[i] = NONE
         if stop < n:
             before[stop] = i
-        # The pairs that end, begin and precede the new token.
-        for at in (gone, i, before[i]):
-            if at < 0:
-                continue
-            value = NONE
-            if at != gone and end[at] < n:
-                rank = rank_of(piece[at:end[end[at]]])
-                if rank is not None:
-                    value = rank * size + at
-            at += size
-            tree[at] = value
-            while at > 1:
-                other = tree[at ^ 1]
-                least = value if value < other else other
-                at >>= 1
-                if tree[at] == least:
-                    break
-                tree[at] = value = least
+            rank = rank_of(piece[i:end[stop]])
+            if rank is not None:
+                pairs[i] = rank << 32 | i
+        left = before[i]
+        if left >= 0:
+            rank = rank_of(piece[left:stop])
+            pairs[left] = NONE if rank is None else rank << 32 | left
+        if inner:
+            for at in (gone, i, left) if left >= 0 else (gone, i):
+                for below, above in zip(levels, levels[1:]):
+                    at //= FAN
+                    least = min(below[at * FAN:at * FAN + FAN])
+                    if above[at] == least:
+                        break
+                    above[at] = least
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i:end[i]]])
         i = end[i]
-    return ids
+    return tuple(ids)
 
 
 class Vocabulary:
@@ -89,7 +84,7 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks, self.pattern = ranks, pattern
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str | None) -> list[int]:
         ids: list[int] = []
