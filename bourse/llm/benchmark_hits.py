@@ -59,7 +59,7 @@ class PositionalIndex:
             base = lists[phrase, at] * self.stride
             target = np.maximum(start + at - slop, 0)
             found = self.keys[np.minimum(np.searchsorted(self.keys, base + target), len(self.keys) - 1)] - base
-            near = (found >= target) & (found <= start + at + slop)
+            near = (found >= target) & (found <= np.minimum(start + at + slop, self.stride - 2))
             near[near] = self.document[found[near]] == self.document[anchor[near]]
             phrase, start, anchor = phrase[near], start[near], anchor[near]
         return alive[phrase], start
