@@ -19,41 +19,37 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.operators.brokers import TRADE_COLUMNS, report_verdicts, loaded_trades, quarantined
 from bourse.sources.broker_reports import report_headers, report_trades
+from bourse.sources.tables import stored_table
 
 BROKER_TRADES = "broker_trades"
 LOADED_REPORTS = "loaded_reports"
 REJECTED_REPORTS = "rejected_reports"
 REPORTS_SCHEMA = "report_id bigint, symbol string, trade_date date, load_id string"
+REJECTED_SCHEMA = "report_id bigint, symbol string, trade_date date, reason string, load_id string"
 TRADES_SCHEMA = ("symbol string, broker string, price decimal(18,6), buy bigint, sell bigint, "
                  "report_id bigint, load_id string, trade_date date")
 
 
 def read_broker_trades(spark: SparkSession, root: str) -> DataFrame:
     """All committed trades in the store at ``root`` (empty before any load)."""
-    try:
-        trades = spark.read.schema(TRADES_SCHEMA).parquet(f"{root}/{BROKER_TRADES}")
-    except AnalysisException:
-        return spark.createDataFrame([], TRADES_SCHEMA)
+    trades = stored_table(spark, f"{root}/{BROKER_TRADES}", TRADES_SCHEMA)
     committed = read_loaded_reports(spark, root).select("load_id").distinct()
     return trades.join(committed, "load_id", "left_semi")
 
 
 def read_loaded_reports(spark: SparkSession, root: str) -> DataFrame:
     """The index of loaded reports: report_id, symbol, trade_date, load_id."""
-    try:
-        return spark.read.schema(REPORTS_SCHEMA).parquet(f"{root}/{LOADED_REPORTS}")
-    except AnalysisException:
-        return spark.createDataFrame([], REPORTS_SCHEMA)
+    return stored_table(spark, f"{root}/{LOADED_REPORTS}", REPORTS_SCHEMA)
 
 
 def read_rejected_reports(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/{REJECTED_REPORTS}")
+    """The quarantined reports of all loads, each listed once for a reason."""
+    return stored_table(spark, f"{root}/{REJECTED_REPORTS}", REJECTED_SCHEMA)
 
 
 def write_trades(trades: DataFrame, root: str, load_id: str) -> None:
@@ -76,12 +72,16 @@ def run_broker_load(spark: SparkSession, broker_reports: DataFrame, root: str,
                     load_id: str | None = None) -> DataFrame:
     """Load reports into the store at ``root``; return the trades added."""
     load_id = load_id or uuid.uuid4().hex
-    stored = read_loaded_reports(spark, root).select("symbol", "trade_date")
+    loaded = read_loaded_reports(spark, root)
+    stored = loaded.select("symbol", "trade_date")
+    # Reports loaded before need no second verdict.
+    broker_reports = broker_reports.join(loaded, "report_id", "left_anti")
     trades = report_trades(broker_reports).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         verdicts = report_verdicts(report_headers(broker_reports), trades, stored).persist(
             StorageLevel.MEMORY_AND_DISK)
-        (quarantined(verdicts).withColumn("load_id", F.lit(load_id))
+        (quarantined(verdicts).join(read_rejected_reports(spark, root), ["report_id", "reason"], "left_anti")
+         .select("report_id", "symbol", "trade_date", "reason").withColumn("load_id", F.lit(load_id))
          .write.mode("append").parquet(f"{root}/{REJECTED_REPORTS}"))
         write_trades(loaded_trades(trades, verdicts), root, load_id)
         (verdicts.where(F.col("reason").isNull()).select("report_id", "symbol", "trade_date")

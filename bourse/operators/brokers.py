@@ -101,7 +101,7 @@ def broker_vwap(trades: DataFrame) -> DataFrame:
     shares = F.col("buy") + F.col("sell")
     agg = (trades.groupBy("symbol", "trade_date")
            .agg(F.sum(shares).alias("shares"), F.sum(F.col("price") * shares).alias("_value")))
-    vwap = F.when(F.col("shares") != 0, (F.col("_value") / F.col("shares")).cast("double"))
+    vwap = F.when(F.col("shares") != 0, F.col("_value").cast("double") / F.col("shares").cast("double"))
     return agg.select("symbol", "trade_date", "shares", vwap.alias("vwap"))
 
 

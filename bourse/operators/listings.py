@@ -20,9 +20,12 @@ IDEOGRAPHIC_SPACE = "　"
 
 
 def latest_fetch(listing_pages: DataFrame) -> DataFrame:
-    """Only the pages of each market's newest fetch."""
+    """Only the pages of each market's newest fetch.
+
+    One row per exchange says which that is, so pages are filtered where they are read.
+    """
     newest = listing_pages.groupBy("market").agg(F.max("fetched_at").alias("fetched_at"))
-    return listing_pages.join(newest, ["market", "fetched_at"], "left_semi")
+    return listing_pages.join(F.broadcast(newest), ["market", "fetched_at"], "left_semi")
 
 
 def listing_rows(listing_pages: DataFrame, strip: bool) -> DataFrame:

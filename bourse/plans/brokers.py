@@ -12,13 +12,12 @@ from bourse.operators.quotes import normalize_quotes
 from bourse.plans.bars import DEFAULT_LIST_ID
 from bourse.session import work_folder
 from bourse.sources import broker_reports as SRC
-from bourse.sources.documents import spread_partitions
 from bourse.sources.tables import read_table
 from bourse.sources.watch_lists import list_symbols, restrict_to_symbols
 
 
 def _reports(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_partitions(read_table(spark, folder, "broker_reports"), "report_id")
+    return read_table(spark, folder, "broker_reports")
 
 
 def loaded_trades_of(reports: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def load_watch_list_broker_trades(spark: SparkSession, folder: str,
     """Load the reports of one watch list's symbols into a new store."""
     symbols = list_symbols(read_table(spark, folder, "watch_lists"), list_id)
     raw = read_table(spark, folder, "broker_reports")
-    reports = spread_partitions(restrict_to_symbols(raw, symbols), "report_id", source=raw)
+    reports = restrict_to_symbols(raw, symbols)
     return run_broker_load(spark, reports, work_folder(spark, "broker-store"))
 
 

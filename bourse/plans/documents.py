@@ -6,13 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bourse.sources.documents import decode_documents as _decode_documents
-from bourse.sources.documents import spread_partitions
 from bourse.sources.tables import read_table
 
 
 def decode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed payload decoded, with its count of bad byte sequences."""
     return _decode_documents(
-        spread_partitions(read_table(spark, folder, "filing_pages"), "page_id"),
+        read_table(spark, folder, "filing_pages"),
         read_table(spark, folder, "listing_pages"),
-        spread_partitions(read_table(spark, folder, "broker_reports"), "report_id"))
+        read_table(spark, folder, "broker_reports"))

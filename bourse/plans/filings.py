@@ -13,18 +13,17 @@ from bourse.operators import filings as FI
 from bourse.operators import listings as LI
 from bourse.operators import ratios as RA
 from bourse.session import work_folder
-from bourse.sources.documents import spread_partitions
 from bourse.sources.tables import read_table
 
 AS_OF = RA.DEFAULT_AS_OF
 
 
 def _filings(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_partitions(read_table(spark, folder, "filing_pages"), "page_id")
+    return read_table(spark, folder, "filing_pages")
 
 
 def _listings(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_partitions(read_table(spark, folder, "listing_pages"), "page_id")
+    return read_table(spark, folder, "listing_pages")
 
 
 def html_table_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,14 +22,14 @@ from bourse.sources.documents import decode_payload
 HEADER_LINES = 3
 # Comma outside double quotes: an even number of quotes follows it.
 CSV_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-LABEL_DATE = r"""<span[^>]*\bid\s*=\s*["']?Label_Date["']?[^>]*>([^<]*)</span>"""
+LABEL_DATE = r"""(?is)<([a-z][a-z0-9]*)(?=[^>]*\sid\s*=\s*["']?(?-i:Label_Date)["'\s>])[^>]*>(.*?)</\1\s*>"""
 REPORT_KEYS = ["report_id", "symbol", "trade_date"]
 
 
 def report_date(date_page: Column) -> Column:
-    """Trading date from the Label_Date span (YYYY/MM/DD), null if absent."""
-    text = strip_ws(F.regexp_extract(date_page, LABEL_DATE, 1))
-    return F.when(text != "", strict_date(text, "yyyy/MM/dd"))
+    """Trading date from the element with id Label_Date (year/month/day), null if absent."""
+    text = strip_ws(F.regexp_replace(F.regexp_extract(date_page, LABEL_DATE, 2), "<[^>]*>", ""))
+    return F.when(text != "", strict_date(text, "yyyy/M/d"))
 
 
 def _unquote(field: Column) -> Column:

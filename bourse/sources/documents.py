@@ -52,23 +52,6 @@ def _decode(payload: pd.Series, charset: pd.Series) -> pd.DataFrame:
                          "bad_sequences": pd.array([d[1] for d in decoded], dtype="Int32")})
 
 
-def spread_partitions(df: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
-    """Spread a small input over all cores before a Python stage.
-
-    A landed table of a few files reads as a few partitions, which would
-    leave the decoding to one or two cores.  Large inputs already have at
-    least as many partitions as cores and pass through untouched, so no
-    shuffle is added at scale.  Spreading hashes the unique ``key``, which
-    keeps the step deterministic, so plans that read the input twice can
-    share one exchange.  When ``df`` is a filtered ``source``, the decision
-    is taken on the source scan, which plans without running anything.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if (source if source is not None else df).rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
 def decode_payload(payload: Column | str, charset: Column | str) -> Column:
     """A struct of (text, bad_sequences) for a binary payload."""
     p = F.col(payload) if isinstance(payload, str) else payload

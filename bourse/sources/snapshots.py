@@ -33,12 +33,12 @@ def json_elements(content: Column) -> Column:
     """The elements of a JSON array as JSON text, or null if the text is
     not a JSON array.  Objects stay objects; nothing is coerced yet.
 
-    The parser stops after the array, so text trailing it is rejected by
-    requiring the trimmed content to end with the closing bracket.
+    The parser stops after the first value, so the content is read as the
+    only element of an array around it: anything after it then breaks that
+    array or adds to its elements.
     """
-    trimmed = F.regexp_replace(content, r"^\s+|\s+$", "")
-    whole = trimmed.startswith("[") & trimmed.endswith("]")
-    return F.when(whole, F.from_json(content, "array<string>", STRICT_JSON))
+    around = F.from_json(F.concat(F.lit("["), content, F.lit("]")), "array<array<string>>", STRICT_JSON)
+    return F.when(F.size(around) == 1, F.get(around, 0))
 
 
 def is_json_object(element: Column) -> Column:

@@ -7,6 +7,7 @@ filter pushdown reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,3 +18,13 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landed table from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table a store has written so far; no rows before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -17,10 +17,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bourse.sources.tables import stored_table
+
 COMMITS = "_commits"
 COMMIT_SCHEMA = "attempt string, committed_at timestamp, batch_id int"
 
@@ -35,10 +36,7 @@ def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
     A batch that committed twice (replayed after its commit but before the
     stream recorded it) wrote the same rows twice; the first commit wins.
     """
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}")
-    except AnalysisException:
-        return spark.createDataFrame([], "batch_id int, attempt string")
+    log = stored_table(spark, f"{root}/{COMMITS}", COMMIT_SCHEMA)
     return (log.groupBy("batch_id")
             .agg(F.min_by("attempt", F.struct("committed_at", "attempt")).alias("attempt")))
 
@@ -57,11 +55,7 @@ def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
 def read_batches(spark: SparkSession, root: str, table: str, schema: str,
                  exclude_batch: int | None = None) -> DataFrame:
     """Committed rows of ``table`` under ``root`` (with batch_id and attempt)."""
-    try:
-        rows = spark.read.schema(schema).parquet(f"{root}/{table}")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    rows = rows.join(committed_attempts(spark, root), ["batch_id", "attempt"], "left_semi")
+    rows = stored_table(spark, f"{root}/{table}", schema).join(committed_attempts(spark, root), ["batch_id", "attempt"], "left_semi")
     if exclude_batch is not None:
         rows = rows.where(F.col("batch_id") != exclude_batch)
     return rows

@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from bourse.operators import brokers as BR
 from bourse.operators.broker_store import read_broker_trades, read_rejected_reports, run_broker_load
@@ -128,7 +129,8 @@ def test_load_writes_the_expected_trades_and_reruns_add_nothing(spark, reports,
     assert run_broker_load(spark, reports, root).count() == 0
     assert read_broker_trades(spark, root).count() == len(expected[2])
     rejected = read_rejected_reports(spark, root)
-    assert rejected.where("reason = 'already_loaded'").count() >= len(expected[1])
+    assert {(r.report_id, r.reason) for r in rejected.collect()} == set(expected[1].items())
+    assert rejected.count() == len(expected[1])
 
 
 def test_daily_totals_ladder_vwap_top(spark, folder, expected):
@@ -152,7 +154,7 @@ def test_daily_totals_ladder_vwap_top(spark, folder, expected):
     for r in P.broker_vwap(spark, folder).collect():
         shares, value = vw[(r.symbol, r.trade_date)]
         assert r.shares == shares
-        assert (r.vwap is None) if shares == 0 else r.vwap == pytest.approx(float(value / shares))
+        assert (r.vwap is None) if shares == 0 else r.vwap == pytest.approx(float(value / shares), rel=1e-12)
     by_day = defaultdict(list)
     for (sym, day, broker), (a, b, _) in totals.items():
         if a - b > 0:
@@ -211,7 +213,6 @@ def test_hand_sized_report_rules(spark):
 def test_decode_documents_counts_bad_sequences(spark, sf0001):
     from bourse.plans.documents import decode_documents
     got = decode_documents(spark, sf0001)
-    assert got.where("bad_sequences > 0").count() >= 0
     one = got.where("source = 'listing'").orderBy("doc_id").first()
     raw = spark.read.parquet(f"{sf0001}/listing_pages.parquet").orderBy("page_id").first()
     assert one.text == bytes(raw.body).decode("cp950", errors="replace")
@@ -275,3 +276,13 @@ def test_decoding_matches_python_for_every_payload(spark, sf001):
             codec = codecs[source] or (r.charset if r.charset != "utf-8" else "utf-8")
             text = bytes(r[body]).decode(codec, errors="replace")
             assert got[(source, r[key])] == (text, text.count("�"))
+
+
+def test_report_date_forms(spark):
+    from bourse.sources.broker_reports import report_date
+    # Made-up date pages for the test.
+    pages = {'<span id="Label_Date">2024/4/1</span>': "2024-04-01", "<div class=x id='Label_Date'> 2024/04/01\n</div>": "2024-04-01",
+             '<td id=Label_Date><b>2024</b>/04/<i>01</i></td>': "2024-04-01", '<span id="Label_Date">2024/02/30</span>': None,
+             '<span data-id="Label_Date">2024/04/01</span>': None, '<span id="Label_Dates">2024/04/01</span>': None, "<p>2024/04/01</p>": None}
+    rows = spark.createDataFrame([(p,) for p in pages], "page string").select("page", report_date(F.col("page")).cast("string")).collect()
+    assert {r[0]: r[1] for r in rows} == pages

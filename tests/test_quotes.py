@@ -81,7 +81,7 @@ def test_rerun_adds_nothing(spark, sf0001):
     assert first > 0
     assert run_bar_load(spark, history, files, root).count() == 0
     assert read_loaded_bars(spark, root).count() == first
-    assert read_rejected_quotes(spark, root).select("file_id", "pos").distinct().count() == \
+    assert read_rejected_quotes(spark, root).count() == \
         Q.quarantine_bad_quotes(files).count()
 
 
@@ -177,3 +177,20 @@ def test_bars_without_a_close_are_left_out_of_the_series(spark):
                                 "high decimal(18,4), low decimal(18,4), close decimal(18,4), volume bigint")
     series = S.chart_series(hist.unionByName(gap)).collect()
     assert len(series) == 5 and series[-1].ma5 == 10.0
+
+
+def test_only_one_whole_json_array_counts(spark):
+    from bourse.sources.snapshots import json_elements
+    # Made-up file contents for the test, most of them corrupted.
+    texts = {'[{"Code":"1"}][{"Code":"2"}]': None, '[{"Code":"1"}] x ]': None, '[1],[2]': None, ' [{"Code":"1"}]\n': 1, "[]": 0,
+             '{"Code":"1"}': None, '[{"Code":"1"}': None, "": None, "null": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "content string")
+    got = {r[0]: None if r[1] is None else len(r[1]) for r in rows.select("content", json_elements(F.col("content"))).collect()}
+    assert got == texts
+
+
+def test_numbers_too_large_for_their_column_are_rejected(spark):
+    # A made-up quote file for the test.
+    files = spark.createDataFrame([_file(1, "2024-01-04", [
+        _quote("A", "123456789012345678", "11", "9", "10.5", "100"), _quote("B", "10", "11", "9", "10.5", "12345678901234567890")])], FILES_SCHEMA)
+    assert {(r.symbol, tuple(r.bad_fields)) for r in Q.quarantine_bad_quotes(files).collect()} == {("A", ("OpeningPrice",)), ("B", ("TradeVolume",))}
