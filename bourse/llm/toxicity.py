@@ -31,7 +31,7 @@ IDENTITY_TERMS = (
     ("mujeres", "hombres"), ("musulmanes", "cristianos", "judíos"), ("extranjeros", "españoles"),
 )
 #: Labelled documents of each class the model is fitted on, at most.
-TRAINING_ROWS = 2500
+TRAINING_ROWS = 1500
 #: Standard errors taken off the odds ratio of a byte run.
 CERTAINTY = 2.5
 #: Numbers of the hashed byte runs.
