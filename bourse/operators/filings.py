@@ -12,7 +12,7 @@ Catalyst cannot push filters through the Python parsing step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.columns import AMOUNT, to_amount
@@ -295,3 +295,26 @@ def revenue_growth(filing_pages: DataFrame) -> DataFrame:
     return joined.select("symbol", "year", "month", "revenue",
                          change("prev").alias("mom_change"),
                          change("last_year").alias("yoy_change"))
+
+
+def director_holding_changes(filing_pages: DataFrame) -> DataFrame:
+    """Directors' total holdings per company and month, against the month before.
+
+    Only each month's latest page counts.  A month whose page lacks the total,
+    or has no number there, gives no row, and the month after it no change.
+    """
+    pages = latest_pages(filing_pages.where((F.col("kind") == "HoldingShare") & F.col("symbol").isNotNull()),
+                         ["symbol", "year", "period"])
+    total = (F.col("table_idx") == statement_table(F.col("kind"))) & (F.get(F.col("cells"), 0) == "全體董監持股合計")
+    held = (filing_rows(pages).where(total).groupBy("symbol", "year", "period")
+            .agg(F.min_by(F.get(F.col("cells"), 1), F.col("row_idx")).alias("cell"))
+            .select("symbol", "year", F.col("period").alias("month"), to_amount("cell").cast(AMOUNT).alias("shares_held"))
+            .where(F.col("shares_held").isNotNull()))
+    number = F.col("year") * 12 + F.col("month")
+    before = Window.partitionBy("symbol").orderBy(number)
+    previous = F.when(F.lag(number).over(before) == number - 1, F.lag("shares_held").over(before))
+    change = (F.col("shares_held") - F.col("previous_held")).cast(AMOUNT)
+    return held.withColumn("previous_held", previous).select(
+        "symbol", "year", "month", "shares_held", "previous_held", change.alias("change"),
+        F.when(F.col("previous_held") != 0, change.cast("double") / F.col("previous_held").cast("double")).alias("change_rate"),
+        (change < 0).alias("reduced"))

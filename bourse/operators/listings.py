@@ -119,3 +119,22 @@ def listing_changes(listing_pages: DataFrame) -> DataFrame:
                                  F.col("fetched_at").alias("from_fetched"))
     return (changes.join(to_fetch, ["market", "fetch_no"]).join(from_fetch, ["market", "fetch_no"])
             .select("market", "symbol", "change", "from_fetched", "to_fetched"))
+
+
+def quote_gaps(listing_pages: DataFrame, sessions: DataFrame, records: DataFrame) -> DataFrame:
+    """Per market and common share, the session days without any quote record.
+
+    ``sessions`` has a row per market and session_date, ``records`` the quote
+    records (code, trade_date) of all files that arrived.  Days before a
+    share's listing date are left out; if that is no date, every day counts.
+    """
+    rows = listing_rows(latest_fetch(listing_pages), strip=True)
+    cell = lambda i: F.get(F.col("cells"), i)
+    shares = (rows.where((F.col("n_cols") >= 2) & (cell(5) == COMMON_SHARE))
+              .select("market", F.substring(cell(0), 1, 4).alias("symbol"), strict_date(cell(2), "yyyy/MM/dd").alias("listed_on")))
+    # A market holds one session a day, so its calendar stays small however many shares it lists.
+    days = F.broadcast(sessions.select("market", F.col("session_date").alias("trade_date")).distinct())
+    due = (shares.join(days, "market").where(F.col("listed_on").isNull() | (F.col("trade_date") >= F.col("listed_on")))
+           .select("market", "symbol", "trade_date").distinct())
+    arrived = records.select(F.col("code").alias("symbol"), "trade_date").distinct()
+    return due.join(arrived, ["symbol", "trade_date"], "left_anti").select("market", "symbol", "trade_date")

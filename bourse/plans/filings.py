@@ -13,6 +13,7 @@ from bourse.operators import filings as FI
 from bourse.operators import listings as LI
 from bourse.operators import ratios as RA
 from bourse.session import work_folder
+from bourse.sources import snapshots as SN
 from bourse.sources.tables import read_table
 
 AS_OF = RA.DEFAULT_AS_OF
@@ -119,3 +120,14 @@ def security_master(spark: SparkSession, folder: str) -> DataFrame:
 def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Securities added or removed between consecutive listing fetches."""
     return LI.listing_changes(_listings(spark, folder))
+
+
+def quote_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per common share, the session days on which no quote record arrived."""
+    arrived = [SN.read_snapshots(read_table(spark, folder, name)).select("code", "trade_date") for name in ("snapshot_files", "refetched_files")]
+    return LI.quote_gaps(_listings(spark, folder), read_table(spark, folder, "market_sessions"), arrived[0].union(arrived[1]))
+
+
+def director_holding_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month change in directors' total holdings per company."""
+    return FI.director_holding_changes(_filings(spark, folder))

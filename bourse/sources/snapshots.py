@@ -137,3 +137,14 @@ def read_snapshot_folder(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("content"))
+
+
+def response_files(snapshot_responses: DataFrame) -> DataFrame:
+    """Good responses as dated quote files, in the columns of snapshot_files.
+
+    Bodies stay as they came, so every job over quote files takes them.
+    """
+    good = good_responses(snapshot_responses).select("response_id", "trade_date")
+    return good.join(snapshot_responses.select("response_id", "requested_at", "body"), "response_id").select(
+        F.col("response_id").alias("file_id"), F.concat(F.lit("trading_"), F.col("trade_date").cast("string")).alias("file_name"),
+        F.col("requested_at").alias("landed_at"), F.col("body").alias("content"))
