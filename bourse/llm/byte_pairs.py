@@ -23,7 +23,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: More than any pair's rank and place, and the children of a node of the tree.
 NONE, FAN = 1 << 62, 16
 #: Pieces whose ids a worker remembers, and the longest of them in characters.
-REMEMBERED, REMEMBERED_LENGTH = 500_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 250_000, 40
 #: Documents a task hands over at a time.
 ROWS = 500
 
@@ -104,22 +104,24 @@ class Vocabulary:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, decoded: bool = False) -> DataFrame:
     """(doc_id, token_ids) for every row of docs (doc_id, text), without special tokens.
 
     Null and empty texts have no tokens.  Rows stay as they are, repeated ones
-    too; other columns are ignored.
+    too; other columns are ignored.  With `decoded`, the same task also turns
+    the ids back into bytes, as `data`.
     """
     sent = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks, pattern))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = sent.value.encode
+        vocabulary = sent.value
         for frame in frames:
             for at in range(0, len(frame), ROWS):
                 part = frame.iloc[at:at + ROWS]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "token_ids": [np.array(encode(x), dtype=np.int32) for x in part["text"]]})
+                found = pd.DataFrame({"doc_id": part["doc_id"], "token_ids": [np.array(vocabulary.encode(x), dtype=np.int32) for x in part["text"]]})
+                yield found.assign(data=[vocabulary.decode(x.tolist()) for x in found["token_ids"]]) if decoded else found
 
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, token_ids array<int>")
+    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, token_ids array<int>" + ", data binary" * decoded)
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.llm.benchmark_hits import benchmark_hits
-from bourse.llm.byte_pairs import PATTERN, decode, encode, read_ranks
+from bourse.llm.byte_pairs import PATTERN, encode, read_ranks
 from bourse.llm.exact_copies import copy_groups
 from bourse.llm.main_text import page_texts
 from bourse.llm.near_copies import shingle_groups
@@ -32,8 +32,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again, with digests of its ids and bytes."""
-    ranks = vocabulary()
-    return decode(encode(documents(spark, folder), ranks), ranks).select(
+    return encode(documents(spark, folder), vocabulary(), decoded=True).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
 

@@ -53,6 +53,7 @@ def test_encoding_matches_tiktoken_and_decodes(docs_of, ranks):
     docs = docs_of(list(enumerate(texts)))
     got = {r.doc_id: (r.token_ids, bytes(r.data)) for r in byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).collect()}
     assert got == {i: (own.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)}
+    assert {r.doc_id: (r.token_ids, bytes(r.data)) for r in byte_pairs.encode(docs, ranks, decoded=True).collect()} == got
 
 
 def test_main_text_leaves_out_everything_around_the_article(spark):
