@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: More than any pair's rank and place, and the children of a node of the tree.
 NONE, FAN = 1 << 62, 16
-#: Pieces whose ids a worker remembers, and the longest of them in characters.
-REMEMBERED, REMEMBERED_LENGTH = 250_000, 40
+#: Half of the pieces whose ids a worker remembers, and the longest of them in characters.
+REMEMBERED, REMEMBERED_LENGTH = 400_000, 40
 #: Documents a task hands over at a time.
 ROWS = 500
 
@@ -85,6 +85,7 @@ class Vocabulary:
         self.ranks, self.pattern = ranks, pattern
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str | None) -> list[int]:
         ids: list[int] = []
@@ -92,10 +93,11 @@ class Vocabulary:
         for piece in regex.findall(self.pattern, text) if text else ():
             found = known.get(piece)
             if found is None:
-                found = merge(piece.encode(), self.ranks)
+                found = self.older.get(piece) or merge(piece.encode(), self.ranks)
                 if len(piece) <= REMEMBERED_LENGTH:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
+                    if len(known) >= REMEMBERED:  # pieces not seen again since the last time are forgotten
+                        self.older, self.known = known, {}
+                        known = self.known
                     known[piece] = found
             ids += found
         return ids
