@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourse.llm.tables import saved
@@ -24,6 +24,11 @@ from bourse.llm.tables import saved
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
+def _bare() -> Column:
+    """The text as it is compared."""
+    return F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE, "")
+
+
 def copy_groups(docs: DataFrame, first: int = 64, factor: int = 16) -> DataFrame:
     """One row per row of docs (doc_id, text), with the group of equal texts it is in.
 
@@ -36,7 +41,7 @@ def copy_groups(docs: DataFrame, first: int = 64, factor: int = 16) -> DataFrame
     text_sha256 of the text compared.  `first` is the number of bytes the first
     pass takes, `factor` how many times more each later one takes.
     """
-    bare = F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE, "")
+    bare = _bare()
     rest = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
                        F.unhex(F.sha2(bare, 256)).alias("sha256"), F.lit(0).cast("long").alias("group"), bare.cast("binary").alias("rest"))
     width, passes = first, []
@@ -60,3 +65,17 @@ def copy_groups(docs: DataFrame, first: int = 64, factor: int = 16) -> DataFrame
         "doc_id", F.when(F.col("keep").isNull(), F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
         F.coalesce(F.col("keep.row") == F.col("row"), F.lit(True)).alias("kept"), F.lower(F.hex("sha256")).alias("text_sha256"))
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The rows of docs that stay, with all their columns: one of each text.
+
+    Where rows repeat a doc_id and its text, one of them stays.  Rows without a
+    doc_id cannot be told apart by it and all stay.
+    """
+    keys = ["doc_id", "text_sha256"]
+    each = docs.select("doc_id", F.sha2(_bare(), 256).alias("text_sha256"), F.struct("*").alias("row"))
+    copies = (copy_groups(docs).where("group_size > 1").groupBy(keys).agg(F.count("*").alias("times"), F.bool_or("kept").alias("kept"))
+              .where("times > 1 or not kept"))
+    repeated = each.join(copies.where("kept"), keys, "left_semi").groupBy(keys).agg(F.max_by("row", F.length("row.text")).alias("row"))
+    return each.join(copies, keys, "left_anti").select("row.*").union(repeated.select("row.*"))

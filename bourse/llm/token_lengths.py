@@ -14,6 +14,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bourse.llm.tables import saved
+
 #: Lengths whose sums are taken together before the totals.
 SPAN = 1024
 
@@ -38,7 +40,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     every longer document is cut to n_tokens; the last row's is the whole
     total.  An empty table has no lengths.
     """
-    counts = lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("n_docs")).withColumn("span", F.floor(F.col("n_tokens") / SPAN))
+    counts = saved(lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("n_docs")).withColumn("span", F.floor(F.col("n_tokens") / SPAN)), "lengths")
     spans = counts.groupBy("span").agg(F.sum("n_docs").alias("docs"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("tokens"))
     # One row per span: as many as the longest document has thousands of tokens.
     after = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
