@@ -3,7 +3,8 @@
 Every stage takes (spark, docs, folder) and returns a DataFrame that is written
 and read again before the next one.  All but the last keep the columns of
 documents.  `folder` holds the tables beside the documents: labels, benchmark.
-Rows without a doc_id cannot be traced and end at the near copies.
+Rows that share a doc_id are one document: what is found in one of their texts
+decides on all.  Rows without a doc_id cannot be traced and end at the near copies.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bourse.llm.benchmark_hits import benchmark_hits
 from bourse.llm.byte_pairs import encode
-from bourse.llm.exact_copies import copy_groups
+from bourse.llm.exact_copies import without_copies
 from bourse.llm.near_copies import shingle_groups
 from bourse.llm.queries import vocabulary
 from bourse.llm.tables import documents, saved
@@ -32,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text."""
-    return _without(docs, copy_groups(docs).where("not kept"))
+    return without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
