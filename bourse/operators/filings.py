@@ -80,17 +80,19 @@ def statement_lines(filing_pages: DataFrame) -> DataFrame:
         F.get(F.col("cells"), 0).alias("label"), "cells")
 
 
-def latest_pages(filing_pages: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys``, only the page fetched last (then the highest page_id).
+def of_latest_pages(rows: DataFrame, filing_pages: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of, per ``keys``, the page fetched last (then the highest page_id).
 
-    Decided on narrow rows with a map-side combined aggregate, then applied
-    as a semi-join, so page bodies never travel through the aggregate.
+    The pages are chosen without their bodies, and ``rows`` are what is left
+    of them after parsing, so no body is shuffled.
     """
     latest = (filing_pages.groupBy(*keys)
               .agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id")))
-    return filing_pages.join(latest.select("page_id"), "page_id", "left_semi")
+    return rows.join(latest.select("page_id"), "page_id", "left_semi")
 
 
+# Stands for the label of the first body row of a statement without labels.
+FIRST_ROW = "first row"
 # Line items of the ratio job: (item, statement kind, labels in order of
 # preference, which matching row counts, cell positions and divisor).
 LINE_ITEMS = [
@@ -101,6 +103,7 @@ LINE_ITEMS = [
     ("net_income", "ProfitAndLose", ["本期淨利（淨損）", "本期稅後淨利（淨損）"], 1, "cell_1"),
     ("eps", "ProfitAndLose", ["基本每股盈餘"], 2, "cell_1"),
     ("holdings", "HoldingShare", ["全體董監持股合計"], 1, "cell_1_tenth"),
+    ("dividend", "Dividend", [FIRST_ROW], 1, "cell_7"),
 ]
 
 
@@ -109,6 +112,7 @@ def _item_value(rule: Column, cells: Column) -> Column:
     c3 = to_amount(F.get(cells, 3))
     return (F.when(rule == "average_1_3", (c1 + c3) / 2)
             .when(rule == "cell_1_tenth", c1 / 10)
+            .when(rule == "cell_7", to_amount(F.get(cells, 7)))
             .otherwise(c1)).cast(AMOUNT)
 
 
@@ -118,20 +122,21 @@ def statement_items(filing_pages: DataFrame) -> DataFrame:
     Per item the first preferred label that occurs wins; of its rows the
     first counts (the second for EPS, whose first row is a blank heading).
     The dividend is cell 7 of the first body row.  Only the latest fetch
-    of each (symbol, kind, year, period) is read.
+    of each (symbol, kind, year, period) counts.  Pages are parsed once.
     """
     spark = filing_pages.sparkSession
-    company = latest_pages(filing_pages.where(F.col("kind").isin(COMPANY_KINDS)),
-                           ["symbol", "kind", "year", "period"])
-    rows = statement_rows(company)
+    pages = filing_pages.where(F.col("kind").isin([kind for _, kind, *_ in LINE_ITEMS]))
     spec = spark.createDataFrame(
         [(item, kind, label, priority, nth, rule)
          for item, kind, labels, nth, rule in LINE_ITEMS
          for priority, label in enumerate(labels)],
         "item string, kind string, label string, priority int, nth int, rule string")
-    labelled = rows.withColumn("label", F.get(F.col("cells"), 0))
+    label = (F.when(F.col("kind") != "Dividend", F.get(F.col("cells"), 0))
+             .when(F.col("body_idx") == 0, FIRST_ROW))
+    labelled = statement_rows(pages).withColumn("label", label)
     # The item table is a fixed handful of rows, so broadcasting it is safe.
-    matched = labelled.join(F.broadcast(spec), ["kind", "label"])
+    matched = of_latest_pages(labelled.join(F.broadcast(spec), ["kind", "label"]), pages,
+                              ["symbol", "kind", "year", "period"])
     per_label = (matched.groupBy("page_id", "symbol", "kind", "year", "period", "item",
                                  "priority", "nth", "rule")
                  .agg(F.array_sort(F.collect_list(F.struct("body_idx", "cells"))).alias("hits")))
@@ -139,12 +144,8 @@ def statement_items(filing_pages: DataFrame) -> DataFrame:
         "row", F.element_at("hits", F.col("nth")))
     best = (chosen.groupBy("page_id", "symbol", "kind", "year", "period", "item")
             .agg(F.min_by(F.struct("rule", "row"), F.col("priority")).alias("b")))
-    items = best.select("symbol", "kind", "year", "period", "item",
-                        _item_value(F.col("b.rule"), F.col("b.row.cells")).alias("value"))
-    dividend = (rows.where((F.col("kind") == "Dividend") & (F.col("body_idx") == 0))
-                .select("symbol", "kind", "year", "period", F.lit("dividend").alias("item"),
-                        to_amount(F.get(F.col("cells"), 7)).alias("value")))
-    return items.unionByName(dividend)
+    return best.select("symbol", "kind", "year", "period", "item",
+                       _item_value(F.col("b.rule"), F.col("b.row.cells")).alias("value"))
 
 
 def _named(names: Column, cells: Column, name: str) -> Column:
@@ -237,20 +238,19 @@ def monthly_revenue(filing_pages: DataFrame, extra: list[str] | None = None) ->
     """Market-wide monthly revenue per company.
 
     A table with two header rows names its columns by the second; other
-    tables take the names of the first ``公司代號`` row of their page, and
-    only rows after it count.  Rows whose revenue is not a number, and
+    tables take the names of the first ``公司代號`` row of their page, found
+    with a window over the page's rows, and only rows after it count.  Rows whose revenue is not a number, and
     total rows, are dropped.
     """
     rows = report_table_rows(filing_pages, ["revenue_market"])
     two_level = F.col("lead_header") >= 2
-    header_row = (rows.where(~two_level & (F.get(F.col("cells"), 0) == REVENUE_KEY))
-                  .groupBy("page_id")
-                  .agg(F.min(F.struct("table_idx", "row_idx", "cells")).alias("first")))
-    joined = rows.join(header_row, "page_id", "left")
+    header_row = F.when(~two_level & (F.get(F.col("cells"), 0) == REVENUE_KEY),
+                        F.struct("table_idx", "row_idx", "cells"))
+    named = rows.withColumn("first", F.min(header_row).over(Window.partitionBy("page_id")))
     after = F.struct("table_idx", "row_idx") > F.struct(F.col("first.table_idx"),
                                                         F.col("first.row_idx"))
     names = F.when(two_level, F.get(F.col("header_rows"), 1)).otherwise(F.col("first.cells"))
-    data = (joined.where((two_level & ~F.col("is_header")) | (~two_level & after))
+    data = (named.where((two_level & ~F.col("is_header")) | (~two_level & after))
             .withColumn("names", names))
     revenue = to_amount(_named(F.col("names"), F.col("cells"), REVENUE))
     symbol = _named(F.col("names"), F.col("cells"), REVENUE_KEY)
@@ -274,8 +274,8 @@ def revenue_growth(filing_pages: DataFrame) -> DataFrame:
 
     A company-month reported on several pages takes the latest fetched
     page (then its first row), chosen with a map-side combined aggregate.
-    The previous month and the same month a year earlier are found with
-    equi-joins on a month number, so no window spans a company's history.
+    Each month also counts as the base of the next month and of the same month
+    a year later, so one aggregate by month number brings all three together.
     Changes are fractions (0.1 is +10%), null without a base or on a 0 base.
     """
     rows = monthly_revenue(filing_pages, extra=["fetched_at", "page_id", "table_idx", "row_idx"])
@@ -283,11 +283,17 @@ def revenue_growth(filing_pages: DataFrame) -> DataFrame:
     monthly = (rows.groupBy("symbol", "year", "month")
                .agg(F.min_by("revenue", order).alias("revenue"))
                .withColumn("n", F.col("year") * 12 + F.col("month") - 1))
-    base = monthly.select("symbol", "n", F.col("revenue").alias("base"))
-    prev_month = base.select("symbol", (F.col("n") + 1).alias("n"), F.col("base").alias("prev"))
-    prev_year = base.select("symbol", (F.col("n") + 12).alias("n"), F.col("base").alias("last_year"))
-    joined = (monthly.join(prev_month, ["symbol", "n"], "left")
-              .join(prev_year, ["symbol", "n"], "left"))
+    moved = monthly.select("symbol", F.inline(F.array(*(
+        F.struct((F.col("n") + later).alias("n"), F.lit(later).alias("later"), "year", "month", "revenue")
+        for later in (0, 1, 12)))))
+
+    def value(column, later):
+        return F.max(F.when(F.col("later") == later, F.col(column)))
+
+    joined = (moved.groupBy("symbol", "n")
+              .agg(*[value(c, 0).alias(c) for c in ("year", "month", "revenue")],
+                   value("revenue", 1).alias("prev"), value("revenue", 12).alias("last_year"))
+              .where(F.col("revenue").isNotNull()))
 
     def change(b):
         return F.try_divide(F.col("revenue").cast("double"), F.col(b).cast("double")) - 1
@@ -303,10 +309,10 @@ def director_holding_changes(filing_pages: DataFrame) -> DataFrame:
     Only each month's latest page counts.  A month whose page lacks the total,
     or has no number there, gives no row, and the month after it no change.
     """
-    pages = latest_pages(filing_pages.where((F.col("kind") == "HoldingShare") & F.col("symbol").isNotNull()),
-                         ["symbol", "year", "period"])
+    pages = filing_pages.where((F.col("kind") == "HoldingShare") & F.col("symbol").isNotNull())
     total = (F.col("table_idx") == statement_table(F.col("kind"))) & (F.get(F.col("cells"), 0) == "全體董監持股合計")
-    held = (filing_rows(pages).where(total).groupBy("symbol", "year", "period")
+    held = (of_latest_pages(filing_rows(pages).where(total), pages, ["symbol", "year", "period"])
+            .groupBy("symbol", "year", "period")
             .agg(F.min_by(F.get(F.col("cells"), 1), F.col("row_idx")).alias("cell"))
             .select("symbol", "year", F.col("period").alias("month"), to_amount("cell").cast(AMOUNT).alias("shares_held"))
             .where(F.col("shares_held").isNotNull()))
