@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.sources.broker_reports import malformed
+from bourse.sources.broker_reports import malformed, report_date, report_trades
 
 REASONS = ("no_date", "bad_number", "no_data", "already_loaded")
 TRADE_COLUMNS = ["symbol", "trade_date", "broker", "price", "buy", "sell", "report_id"]
@@ -74,6 +74,19 @@ def loaded_trades(trades: DataFrame, verdicts: DataFrame) -> DataFrame:
     return trades.join(winners, "report_id", "left_semi").select(*TRADE_COLUMNS)
 
 
+def trades_to_store(broker_reports: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The trades of the reports that the verdicts load, in runs of trade
+    date and symbol.
+
+    The landed payloads are arranged before they are decoded: they are
+    smaller than their trades, and every report stays whole in one task.
+    """
+    winners = verdicts.where(F.col("reason").isNull()).select("report_id")
+    chosen = (broker_reports.join(winners, "report_id", "left_semi")
+              .repartitionByRange(report_date(F.col("date_page")), "symbol"))
+    return report_trades(chosen).select(*TRADE_COLUMNS)
+
+
 def quarantined(verdicts: DataFrame) -> DataFrame:
     """Reports that were not loaded, with the reason."""
     return (verdicts.where(F.col("reason").isNotNull())
@@ -161,17 +174,16 @@ def broker_concentration(trades: DataFrame, top: int = 5) -> DataFrame:
     (distinct names) and top_share, the fraction of shares traded by the
     ``top`` brokers with the most shares (ties by name).  A day dominated
     by a few brokers has a top_share near 1.  Groups are bounded by the
-    number of brokers, and the rank limit is applied before the shuffle.
+    number of brokers.
     """
     per_broker = (trades.groupBy("symbol", "trade_date", "broker")
                   .agg(F.sum(F.col("buy") + F.col("sell")).alias("shares")))
     w = Window.partitionBy("symbol", "trade_date").orderBy(F.col("shares").desc(), F.col("broker"))
-    leaders = (per_broker.withColumn("_rank", F.row_number().over(w))
-               .where(F.col("_rank") <= top)
-               .groupBy("symbol", "trade_date").agg(F.sum("shares").alias("top_shares")))
-    totals = (per_broker.groupBy("symbol", "trade_date")
-              .agg(F.sum("shares").alias("shares"), F.count(F.lit(1)).alias("brokers")))
-    return (totals.join(leaders, ["symbol", "trade_date"], "left")
+    leading = F.when(F.col("_rank") <= top, F.col("shares"))
+    return (per_broker.withColumn("_rank", F.row_number().over(w))
+            .groupBy("symbol", "trade_date")
+            .agg(F.sum("shares").alias("shares"), F.count(F.lit(1)).alias("brokers"),
+                 F.sum(leading).alias("_top"))
             .select("symbol", "trade_date", "shares", "brokers",
-                    F.try_divide(F.col("top_shares").cast("double"),
+                    F.try_divide(F.col("_top").cast("double"),
                                  F.col("shares").cast("double")).alias("top_share")))

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators.brokers import TRADE_COLUMNS, report_verdicts, loaded_trades, quarantined
+from bourse.operators.brokers import TRADE_COLUMNS, quarantined, report_verdicts, trades_to_store
 from bourse.sources.broker_reports import report_headers, report_trades
 from bourse.streaming.common import (commit, is_committed, new_attempt, read_batches,
                                      run_file_stream, write_batch)
@@ -39,19 +39,17 @@ def load_report_batch(spark: SparkSession, reports: DataFrame, root: str, batch_
     attempt = new_attempt()
     stored = (read_batches(spark, root, "reports", LOADED_SCHEMA, exclude_batch=batch_id)
               .select("symbol", "trade_date"))
-    trades = report_trades(reports).persist(StorageLevel.MEMORY_AND_DISK)
+    verdicts = report_verdicts(report_headers(reports), report_trades(reports), stored).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
-        verdicts = report_verdicts(report_headers(reports), trades, stored).persist(
-            StorageLevel.MEMORY_AND_DISK)
         write_batch(quarantined(verdicts), root, "rejected", batch_id, attempt)
-        write_batch(loaded_trades(trades, verdicts), root, "trades", batch_id, attempt,
-                    partition_by=["trade_date"], range_keys=["trade_date", "symbol"])
+        write_batch(trades_to_store(reports, verdicts).sortWithinPartitions("trade_date", "symbol"),
+                    root, "trades", batch_id, attempt, partition_by=["trade_date"])
         write_batch(verdicts.where(F.col("reason").isNull()).select("report_id", "symbol", "trade_date"),
                     root, "reports", batch_id, attempt)
         commit(spark, root, batch_id, attempt)
-        verdicts.unpersist()
     finally:
-        trades.unpersist()
+        verdicts.unpersist()
 
 
 def run_broker_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,

@@ -62,13 +62,9 @@ def read_batches(spark: SparkSession, root: str, table: str, schema: str,
 
 
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int, attempt: str,
-                partition_by: list[str] | None = None,
-                range_keys: list[str] | None = None) -> None:
+                partition_by: list[str] | None = None) -> None:
     """Write one attempt's rows of ``table`` into a new folder."""
-    out = df.drop("batch_id", "attempt")
-    if range_keys:
-        out = out.repartitionByRange(*range_keys).sortWithinPartitions(*range_keys)
-    writer = out.write
+    writer = df.drop("batch_id", "attempt").write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root}/{table}/batch_id={batch_id}/attempt={attempt}")
