@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.operators.bars import first_bar_per_prices, typed_bars
-from bourse.operators.quotes import (BAR_COLUMNS, stored_price_keys, weekday_records,
+from bourse.operators.quotes import (BAR_COLUMNS, keys_among, stored_price_keys, weekday_records,
                                      without_stored_keys)
 from bourse.streaming.common import (commit, is_committed, new_attempt, read_batches,
                                      run_file_stream, write_batch)
@@ -61,7 +61,7 @@ def load_bar_batch(spark: SparkSession, files: DataFrame, bar_history: DataFrame
             stored_price_keys(added_bars(spark, root, exclude_batch=batch_id)))
         candidates = (records.where(F.size("bad_fields") == 0)
                       .withColumnRenamed("trade_date", "date"))
-        added = new_bars_in_order(candidates, store).withColumn("year", F.year("date"))
+        added = new_bars_in_order(candidates, keys_among(store, candidates)).withColumn("year", F.year("date"))
         # A batch adds at most one market's bars per landed day: small.
         write_batch(added, root, "bars", batch_id, attempt, partition_by=["year"])
         commit(spark, root, batch_id, attempt)
