@@ -113,21 +113,23 @@ def _characters(kind: str) -> Callable[[str, bytes, bool], str]:
     return lambda text, key, undo: _permute_characters(text, key, kind, undo)
 
 
-#: Kinds of values, in the order they are tried: how they look, and how they are checked and changed.
+#: Kinds of values, in the order they are tried where several start: how they look, and how they are checked and changed.
 KINDS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
-    "email": (r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9.+_-]*(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", _characters("email")),
-    "secret": (r"(?i)(?<=\b(?:token|secret|password|api[_-]?key)\s*[=:]\s*[\"']?)[A-Za-z0-9]{16,}", _characters("secret")),
-    "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
-    "date": (r"(?<![\d.-])(?:19|20)\d{2}-\d{2}-\d{2}(?![\d-])", _date("ymd")),
-    "day": (r"(?<![\d./])\d{2}([./])\d{2}\1(?:19|20)\d{2}(?![\d/])", _date("dmy")),
-    "ip": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _ip),
-    "card": (r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d])", _card),
-    "phone": (r"(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)", _characters("phone")),
+    "email": (r"(?<=(?<![\w.+-])(?P<value>[A-Za-z0-9][A-Za-z0-9.+_-]*))@(?=[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", _characters("email")),
+    "secret": (r"(?i)\b(?:token|secret|password|api[_-]?key)\s*[=:]\s*[\"']?(?P<value>[A-Za-z0-9]{16,})", _characters("secret")),
+    "iban": (r"\b(?P<value>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _iban),
+    "date": (r"(?<![\d.-])(?P<value>(?:19|20)\d{2}-\d{2}-\d{2})(?![\d-])", _date("ymd")),
+    "day": (r"(?<![\d./])(?P<value>\d{2}(?P<sign>[./])\d{2}(?P=sign)(?:19|20)\d{2})(?![\d/])", _date("dmy")),
+    "ip": (r"(?<![\d.])(?P<value>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)", _ip),
+    "card": (r"(?<![\d.])(?P<value>\d(?:[ -]?\d){12,18})(?!\d)", _card),
+    "phone": (r"(?<![\w+])(?P<value>\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3})(?!\d)", _characters("phone")),
 }
-_ANY = regex.compile("|".join(f"(?P<{kind}>{form.replace(chr(92) + '1', '(?P=sign)').replace('([./])', '(?P<sign>[./])')})" for kind, (form, _) in KINDS.items()))
+_FORMS = [(kind, regex.compile(form)) for kind, (form, _) in KINDS.items()]
 
-#: Every kind holds a digit or an @, so only what is near them is looked at.
-_NEAR = regex.compile(r"[0-9@](?:[^0-9@]{0,40}[0-9@])*+")
+
+def _values(text: str) -> list[tuple[int, int, int, str]]:
+    """What looks like a value anywhere in the text, in order: start, place of the kind, end, kind."""
+    return sorted((found.start("value"), k, found.end("value"), kind) for k, (kind, form) in enumerate(_FORMS) for found in form.finditer(text))
 
 
 @lru_cache(maxsize=50_000)
@@ -140,13 +142,12 @@ def pseudonymise(text: str | None, key: bytes, undo: bool = False) -> tuple[str
     if not text:
         return text, 0
     out, done, count = [], 0, 0
-    for near in _NEAR.finditer(text):
-        for found in _ANY.finditer(text, max(done, near.start() - 80), near.end() + 41):
-            new = _changed(found.lastgroup if found.lastgroup != "sign" else "day", found[0], key, undo)
-            if new is not None:
-                out += text[done:found.start()], new
-                done = found.end()
-                count += 1
+    for start, _, end, kind in _values(text):
+        new = _changed(kind, text[start:end], key, undo) if start >= done else None
+        if new is not None:
+            out += text[done:start], new
+            done = end
+            count += 1
     return "".join(out) + text[done:], count
 
 

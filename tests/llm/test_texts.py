@@ -99,6 +99,14 @@ def test_pseudonyms_keep_formats_and_can_be_undone():
     assert sorted(pseudonyms.permuted(i, 1000, key, "t") for i in range(1000)) == list(range(1000))
 
 
+def test_pseudonyms_reach_values_far_from_digits():
+    # All values are made up for the test.
+    key, domain, tail = b"key of the test", "a" * 45 + ".example", "x" * 60
+    for text, gone in ((f"{tail} password = CorrectHorseBatteryStaple", "CorrectHorse"), (f"write to jo.smith@{domain}", "jo.smith"), (f"token: abc1{tail}", "xxxxxxxx")):
+        new, count = pseudonyms.pseudonymise(text, key)
+        assert count == 1 and gone not in new.removeprefix(tail) and pseudonyms.pseudonymise(new, key, undo=True) == (text, 1)
+
+
 def test_pseudonyms_of_odd_rows(docs_of):
     rows = pseudonyms.pseudonymised(docs_of([(1, None), (2, ""), (None, "97.51.17.173"), (3, "97.51.17.173")]), "k").collect()
     assert [r.n_replaced for r in rows] == [0, 0, 1, 1] and rows[0].text is None and rows[2].text == rows[3].text != "97.51.17.173"
