@@ -4,7 +4,9 @@ What looks like a card number, an account number, a phone number, an address or
 a date of the right form is checked first, so that other numbers stay.  Its
 characters are then read as one number and permuted, under a secret key, among
 all numbers of the same format.  Equal values get equal pseudonyms in all
-documents, so records stay linked, and whoever holds the key can undo it.
+documents, so records stay linked, and whoever holds the key can undo it.  Only
+where other numbers beside a card number would make its pseudonym be read with
+other limits does it get a further one, so that undoing finds it.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import string
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from functools import lru_cache
@@ -24,6 +27,13 @@ ROUNDS = 10
 _SETS = {c: s for s in (string.digits, string.ascii_lowercase, string.ascii_uppercase) for c in s}
 _DAYS = date(1900, 1, 1), (date(2100, 1, 1) - date(1900, 1, 1)).days
 
+#: Characters of an account number, by country.
+IBAN_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL FK SD", 19: "MK SI", 20: "AT BA EE KZ LT LU XK MN", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL OM SO", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+
 
 def permuted(value: int, size: int, key: bytes, kind: str, undo: bool = False) -> int:
     """Another number below `size`, one to one: a Feistel network, walked until it stays below."""
@@ -85,6 +95,17 @@ def _iban(text: str, key: bytes, undo: bool) -> str | None:
     return regex.sub(r"\w", lambda _: next(left), text)
 
 
+def _iban_end(text: str, start: int, end: int) -> int:
+    """Where an account number ends that may have taken in the words after it."""
+    size = IBAN_SIZES.get(text[start:start + 2])
+    for at in range(start, end):
+        if size is not None and text[at] != " ":
+            size -= 1
+            if size == 0:
+                return at + 1 if at + 1 == end or text[at + 1] == " " else end
+    return end
+
+
 def _ip(text: str, key: bytes, undo: bool) -> str | None:
     parts = text.split(".")
     if any(int(p) > 255 or p != str(int(p)) for p in parts):
@@ -121,20 +142,79 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
     "date": (r"(?<![\d.-])(?P<value>(?:19|20)\d{2}-\d{2}-\d{2})(?![\d-])", _date("ymd")),
     "day": (r"(?<![\d./])(?P<value>\d{2}(?P<sign>[./])\d{2}(?P=sign)(?:19|20)\d{2})(?![\d/])", _date("dmy")),
     "ip": (r"(?<![\d.])(?P<value>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)", _ip),
-    "card": (r"(?<![\d.])(?P<value>\d(?:[ -]?\d){12,18})(?!\d)", _card),
     "phone": (r"(?<![\w+])(?P<value>\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3})(?!\d)", _characters("phone")),
 }
 _FORMS = [(kind, regex.compile(form)) for kind, (form, _) in KINDS.items()]
+#: Numbers in a row, and what is read as one card number of them however its digits are grouped.
+_ROW = regex.compile(r"(?<![\d.])\d(?:[ -]?\d){12,}+")
+_CARD = regex.compile(r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)")
+_DIGITS = regex.compile(r"\d+")
 
 
 def _values(text: str) -> list[tuple[int, int, int, str]]:
     """What looks like a value anywhere in the text, in order: start, place of the kind, end, kind."""
-    return sorted((found.start("value"), k, found.end("value"), kind) for k, (kind, form) in enumerate(_FORMS) for found in form.finditer(text))
+    found = []
+    for k, (kind, form) in enumerate(_FORMS):
+        for value in form.finditer(text, overlapped=kind == "iban"):
+            start, end = value.span("value")
+            found.append((start, k, _iban_end(text, start, end) if kind == "iban" else end, kind))
+    return sorted(found)
 
 
 @lru_cache(maxsize=50_000)
 def _changed(kind: str, value: str, key: bytes, undo: bool) -> str | None:
-    return KINDS[kind][1](value, key, undo)
+    return KINDS[kind][1](value, key, undo) if kind in KINDS else _card(value, key, undo)
+
+
+def _is_card(text: str) -> bool:
+    digits = regex.sub(r"\D", "", text)
+    return luhn(digits[:-1]) == int(digits[-1])
+
+
+def _readings(text: str, start: int, end: int) -> list[tuple[int, int, bool]]:
+    """What may be a card number in a row of numbers: start, end, and whether its groups are shorter than usual.
+
+    Up to four groups of four digits or more, and a short one after four, may be
+    a card number anywhere in the row.  Others are read from the row's start on,
+    as many as fit: in a table of small numbers, some run of them would nearly
+    always pass.
+    """
+    groups = [group.span() for group in _DIGITS.finditer(text, start, end)]
+    found = {found.span(): True for found in _CARD.finditer(text, start, end)}
+    for i, (a, _) in enumerate(groups):
+        size = 0
+        for k, (b, z) in enumerate(groups[i:i + 5]):
+            size += z - b
+            if z - b < 4 and k < 4 or size > 19:
+                break
+            if size >= 13:
+                found[a, z] = False
+    return sorted((a, z, odd) for (a, z), odd in found.items())
+
+
+def _change_cards(text: str, start: int, end: int, key: bytes, undo: bool) -> tuple[str, int]:
+    """A part of the text with its card numbers replaced, and their number."""
+    out, count = list(text[start:end]), 0
+    passes = lambda places: [_is_card("".join(out[a:z])) for a, z in places]
+    for row in _ROW.finditer(text, start, end):
+        readings = _readings(text, *row.span())
+        chosen: list[tuple[int, int]] = []
+        for a, z, _ in sorted((r for r in readings if _is_card(text[r[0]:r[1]])), key=lambda r: (r[2], r[0], r[1])):
+            at = bisect_left(chosen, (a, z))
+            if (at == 0 or chosen[at - 1][1] <= a) and (at == len(chosen) or z <= chosen[at][0]):
+                chosen.insert(at, (a, z))
+        # Each new number leaves all readings around it as true or false as they were, so the same ones are chosen again.
+        for a, z in reversed(chosen) if undo else chosen:
+            near = readings[bisect_left(readings, (a - 37,)):bisect_left(readings, (z,))]
+            near = [(b - start, y - start) for b, y, _ in near if y > a and (b, y) != (a, z)]
+            before, new = passes(near), text[a:z]
+            while True:
+                new = _changed("card", new, key, undo)
+                out[a - start:z - start] = new
+                if passes(near) == before:
+                    break
+        count += len(chosen)
+    return "".join(out), count
 
 
 def pseudonymise(text: str | None, key: bytes, undo: bool = False) -> tuple[str | None, int]:
@@ -145,10 +225,12 @@ def pseudonymise(text: str | None, key: bytes, undo: bool = False) -> tuple[str
     for start, _, end, kind in _values(text):
         new = _changed(kind, text[start:end], key, undo) if start >= done else None
         if new is not None:
-            out += text[done:start], new
+            between, cards = _change_cards(text, done, start, key, undo)
+            out += between, new
             done = end
-            count += 1
-    return "".join(out) + text[done:], count
+            count += 1 + cards
+    between, cards = _change_cards(text, done, len(text), key, undo)
+    return "".join(out) + between, count + cards
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:

@@ -107,6 +107,23 @@ def test_pseudonyms_reach_values_far_from_digits():
         assert count == 1 and gone not in new.removeprefix(tail) and pseudonyms.pseudonymise(new, key, undo=True) == (text, 1)
 
 
+def test_pseudonyms_of_numbers_beside_others():
+    # All values are made up for the test.
+    key, card, iban = b"key of the test", "4539 5787 6362 1486", "AT61 1904 3002 3457 3201"
+    alone = pseudonyms.pseudonymise(card, key)[0]
+    for month in range(1, 13):
+        text = f"{card} {month:02d}/27"
+        assert pseudonyms.pseudonymise(text, key) == (f"{alone} {month:02d}/27", 1)
+    for text, count in ((f"{card} 97.51.17.173", 2), (f"{iban} BIC", 1), (f"AB12 3456 7890 {iban}", 1), (f"{card} {card}", 2)):
+        new, n = pseudonyms.pseudonymise(text, key)
+        assert n == count and not any(part in new for part in (card, iban, "97.51"))
+        assert pseudonyms.pseudonymise(new, key, undo=True) == (text, n)
+    for number in range(1000, 1300):
+        text = f"{number} {card} {number % 1000:03d} {number}"
+        new, n = pseudonyms.pseudonymise(text, key)
+        assert card not in new and pseudonyms.pseudonymise(new, key, undo=True) == (text, n)
+
+
 def test_pseudonyms_of_odd_rows(docs_of):
     rows = pseudonyms.pseudonymised(docs_of([(1, None), (2, ""), (None, "97.51.17.173"), (3, "97.51.17.173")]), "k").collect()
     assert [r.n_replaced for r in rows] == [0, 0, 1, 1] and rows[0].text is None and rows[2].text == rows[3].text != "97.51.17.173"
