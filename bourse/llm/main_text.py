@@ -18,11 +18,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements that hold no article text.
-LEFT_OUT = frozenset("script style noscript template head nav header footer aside form button select textarea iframe svg canvas audio video object menu dialog".split())
-#: Words in an element's class or id that mark menus, notices, adverts and comments.
-NOISE = regex.compile(r"(?<![a-z])(?:ads?|adverts?|advertisements?|banners?|promos?|sponsor(?:ed|s)?|sidebars?|menus?|nav(?:bar|igation)?|breadcrumbs?|"
-                      r"cookies?|consent|notices?|newsletter|popups?|modals?|comments?|replies|disqus|share|sharing|social|related|footer|header|masthead|login|subscribe)(?![a-z])")
+#: Elements whose content is no text of the page.
+LEFT_OUT = frozenset("script style noscript template head button select textarea iframe svg canvas audio video object".split())
+#: Elements around an article.
+AROUND = frozenset("nav header footer aside menu dialog".split())
+_WORDS = (r"(?:ads?|adverts?|advertisements?|banners?|promos?|sponsor(?:ed|s)?|sidebars?|menus?|nav(?:bar|igation)?|breadcrumbs?|"
+          r"cookies?|consent|notices?|newsletter|popups?|modals?|comments?|replies|disqus|share|sharing|social|related|footer|header|masthead|login|subscribe)\d*")
+_PARTS = r"(?:site|list|box|bar|block|section|area|body|links?|buttons?|widget|form|posts|articles|\d+)"
+#: Classes, ids and roles of menus, notices, adverts and comments.  Names such as has-sidebar, which tell of a layout, are none.
+NOISE = regex.compile(rf"(?:{_PARTS}[-_]+)*{_WORDS}(?:[-_]+(?:{_WORDS}|{_PARTS}))*")
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: An element that opens ends an open one of these, unless the latter's container comes first.
@@ -31,11 +35,12 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
 
 
 class _Page(HTMLParser):
-    """The tree of a page, without the parts that are never main text."""
+    """The tree of a page, with marks on the parts that are no main text unless the article lies in them."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.parent, self.tags, self.chars, self.links, self.link_tags = [-1], [0], [0], [0], [0]
+        self.names, self.marked = [""], [False]
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # name, node, left out
         self.pieces: list[tuple[int, int, str]] = []  # node, block, text
         self.block, self.body = 0, 0
@@ -51,23 +56,32 @@ class _Page(HTMLParser):
         if name == "body" and self.body:
             return
         _, above, skipped = self.open[-1]
-        skipped = skipped and name != "body" or name in LEFT_OUT or name not in ("body", "html", "article", "main") and any(
-            k in ("class", "id", "role") and v and NOISE.search(v.lower()) for k, v in attrs)
+        skipped = skipped and name != "body" or name in LEFT_OUT or name == "label" and self._within("form")
         node = above
         if not skipped:
             node = len(self.parent)
             self.parent.append(above)
-            for held in (self.chars, self.links, self.link_tags):
+            for held in (self.tags, self.chars, self.links, self.link_tags):
                 held.append(0)
-            self.tags.append(0)
-            self.tags[above] += 1
-            if name == "a":
-                self.link_tags[above] += 1
+            self.names.append(name)
+            self.marked.append(self._is_around(name, attrs))
             if name == "body":
                 self.body = node
         if name not in EMPTY:
             self.open.append((name, node, skipped))
 
+    def _within(self, *names: str) -> bool:
+        return any(name in names for name, _, _ in self.open)
+
+    def _is_around(self, name: str, attrs: list) -> bool:
+        """Whether an element's name, class, id or role says that it is no part of an article."""
+        if name in ("body", "html", "main"):
+            return False
+        found = [name] if name in AROUND else []
+        found += [x for k, v in attrs if k in ("class", "id", "role") and v for x in v.lower().split() if NOISE.fullmatch(x)]
+        # The header of an article holds its title.
+        return any("header" not in x for x in found) or bool(found) and not self._within("article", "main")
+
     def handle_startendtag(self, name: str, attrs: list) -> None:
         self.handle_starttag(name, attrs)
 
@@ -94,6 +108,33 @@ class _Page(HTMLParser):
             if any(name == "a" for name, _, _ in self.open):
                 self.links[node] += size
 
+    def leave_out(self) -> list[bool]:
+        """Which nodes are no main text: marked ones with all inside, but never what encloses the page's longest article.
+
+        An article's own marks only tell that it may be a comment, so that another one goes first.
+        """
+        size = list(self.chars)
+        for i in range(len(size) - 1, 0, -1):
+            size[self.parent[i]] += size[i]
+        articles = [i for i, name in enumerate(self.names) if name in ("main", "article")]
+        kept = {self.body}
+        if articles:
+            kept.add(max(articles, key=lambda i: (not self.marked[i], size[i], -i)))
+        for node in list(kept):
+            while node > 0:
+                kept.add(node)
+                node = self.parent[node]
+        out = [False] * len(size)
+        for i in range(1, len(size)):
+            above = self.parent[i]
+            out[i] = i not in kept and (out[above] or self.marked[i] and self.names[i] != "article")
+            if out[i]:
+                self.chars[i] = self.links[i] = 0
+            else:
+                self.tags[above] += 1
+                self.link_tags[above] += self.names[i] == "a"
+        return out
+
     def sums(self) -> list[float]:
         """The density of every node; counts become those of whole subtrees."""
         for held in (self.tags, self.chars, self.links, self.link_tags):
@@ -114,6 +155,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
+    out = page.leave_out()
     density = page.sums()
     total = [0.0] * len(density)
     for i in range(1, len(density)):
@@ -126,7 +168,7 @@ def main_text(html: str | None) -> str:
         node = page.parent[node]
     inside = [False] * len(density)
     for i in range(len(density)):
-        inside[i] = i == chosen or i > 0 and inside[page.parent[i]]
+        inside[i] = not out[i] and (i == chosen or i > 0 and inside[page.parent[i]])
     found: list[str] = []
     last = None
     for node, block, text in page.pieces:

@@ -68,6 +68,20 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert sorted((r.text, r.n_chars) for r in page_texts(pages).collect()) == [("", 0), ("", 0), (text, len(text)), ("cut off", 7)]
 
 
+def test_main_text_keeps_articles_in_marked_parts():
+    text = "A long paragraph of the article, with enough words to count. Another one follows it, just as long as the first was."
+    body = "".join(f"<p>{x}.</p>" for x in text[:-1].split(". "))
+    for page in (f"<form id=page><label>Find</label><select><option>All</select><button>Go</button><div>{body}</div></form>",
+                 f"<div class='has-sidebar'>{body}</div>", f"<div class='wide no-sidebar'>{body}</div><div class=sidebar><p>More to read elsewhere</div>",
+                 f"<div class=sidebar><main>{body}</main></div>", f"<div id=banner><div><article>{body}</article></div></div><nav>Home</nav>",
+                 f"<article class=social>{body}</article><footer>Us</footer>", f"<div class=related><article class=social>{body}</article></div>",
+                 f"<article>{body}</article><div id=comments class=comments-area><article class=comment-body><p>{'A reader says more than that. ' * 9}</article></div>"):
+        assert main_text(f"<html><body>{page}</body></html>") == text
+    titled = f"<body><header class=header><h1>Site</h1></header><article><header class=header><h1>Title</h1></header>{body}</article></body>"
+    assert main_text(titled) == f"Title {text}"
+    assert main_text(f"<body><div class=sidebar><h1>Title</h1><article>{body}</article></div></body>") == f"Title {text}"
+
+
 def test_url_rules(spark):
     cases = {
         "http://a.net/x": ("net/", "block"), "https://WWW.Example.net/en/1?q#f": ("example.net/en/", "allow"), "http://example.net/en": ("net/", "block"),
