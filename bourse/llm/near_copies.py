@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bourse.llm.tables import connected, saved
+from bourse.llm.tables import connected, saved, unnamed
 from bourse.llm.words import NOT_SPACE, blocks, hashed_words, mixed
 
 #: Elements a task gathers before it sends them on.
@@ -167,12 +167,25 @@ def shingle_groups(docs: DataFrame, size: int = 5, percent: int = 75, ranges: in
     Jaccard similarity of `percent` hundredths or more; component_id is the
     smallest doc_id reachable by links.  Documents without words (null or
     blank text) have no shingles and are linked with nothing.  Rows that repeat
-    a doc_id are one document with several texts and get one component; rows
-    without a doc_id are left out.  Other columns are ignored.  `ranges` is the
+    a doc_id are one document with several texts and get one component.  Rows
+    without a doc_id are documents of their own; component_id is null if no
+    document of the group has one.  Other columns are ignored.  `ranges` is the
     number of hash ranges, by default the session's shuffle partitions.
     """
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    named, others = docs.where("doc_id is not null"), unnamed(docs)
+    if others is None:
+        return _groups(named, size, percent, ranges)
+    found = _groups(named.union(others), size, percent, ranges)
+    each = (found.join(others.select("doc_id", F.lit(True).alias("unnamed")), "doc_id", "left")
+            .select(F.when(F.col("unnamed").isNull(), F.col("doc_id")).alias("doc_id"), "n_shingles", "component_id"))
+    least = each.groupBy("component_id").agg(F.min("doc_id").alias("least"))
+    return each.join(least, "component_id").select("doc_id", "n_shingles", F.col("least").alias("component_id"))
+
+
+def _groups(docs: DataFrame, size: int, percent: int, ranges: int | None) -> DataFrame:
+    """The same for documents that all have a doc_id."""
     spark = docs.sparkSession
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     asked = saved(docs.mapInPandas(_questions(size, percent, ranges), "part long, batch long, elements binary, sizes binary, marks binary, about binary"),
                   "shingles")

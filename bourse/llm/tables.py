@@ -23,6 +23,15 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def unnamed(docs: DataFrame) -> DataFrame | None:
+    """The rows without a doc_id, each with a number of its own for it, from the highest down; None if there are none."""
+    rows = docs.where("doc_id is null")
+    if rows.isEmpty():
+        return None
+    # Written once, because numbers given anew could differ.
+    return saved(rows.withColumn("doc_id", F.lit(2**63 - 1) - F.monotonically_increasing_id()), "unnamed")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(id, root) for every id of the links (a, b): root is the smallest id reachable.
 

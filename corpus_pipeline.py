@@ -4,11 +4,13 @@ Every stage takes (spark, docs, folder) and returns a DataFrame that is written
 and read again before the next one.  All but the last keep the columns of
 documents.  `folder` holds the tables beside the documents: labels, benchmark.
 Rows that share a doc_id are one document: what is found in one of their texts
-decides on all.  Rows without a doc_id cannot be traced and end at the near copies.
+decides on all.  Rows without a doc_id are documents of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,19 @@ from bourse.llm.byte_pairs import encode
 from bourse.llm.exact_copies import without_copies
 from bourse.llm.near_copies import shingle_groups
 from bourse.llm.queries import vocabulary
-from bourse.llm.tables import documents, saved
+from bourse.llm.tables import documents, saved, unnamed
 from bourse.llm.toxicity import toxicity
 
 
+def _named(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What a stage keeps of the documents; while it runs, rows without a doc_id have a number for it."""
+    others = unnamed(docs)
+    if others is None:
+        return stage(docs)
+    marked = docs.where("doc_id is not null").withColumn("is unnamed", F.lit(False)).unionByName(others.withColumn("is unnamed", F.lit(True)))
+    return stage(marked).withColumn("doc_id", F.when(~F.col("is unnamed"), F.col("doc_id")).cast(docs.schema["doc_id"].dataType)).select(docs.columns)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ids are not among the rejected ones."""
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
@@ -28,22 +39,24 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are not toxic."""
-    return _without(docs, toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet")).where("predicted = 1"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return _named(docs, lambda docs: _without(docs, toxicity(docs, labels).where("predicted = 1")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text."""
-    return without_copies(docs)
+    return _named(docs, without_copies)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that of the smallest id, of each group of near copies."""
-    return _without(docs.where("doc_id is not null"), shingle_groups(docs).where("doc_id <> component_id"))
+    return _named(docs, lambda docs: _without(docs, shingle_groups(docs).where("doc_id <> component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    return _without(docs, benchmark_hits(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("n_hit > 0"))
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _named(docs, lambda docs: _without(docs, benchmark_hits(docs, benchmark).where("n_hit > 0")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -59,8 +59,8 @@ def test_near_copies_match_all_pairs(docs_of):
 
 def test_near_copies_of_no_repeated_and_unnamed_documents(docs_of):
     assert shingle_groups(docs_of([])).collect() == []
-    got = shingle_groups(docs_of([(3, "a b c d e f"), (3, "a b c d e f"), (9, "a b c d e f"), (None, "a b c d e f")])).collect()
-    assert sorted(map(tuple, got)) == [(3, 2, 3), (3, 2, 3), (9, 2, 3)]
+    got = shingle_groups(docs_of([(3, "a b c d e f"), (3, "a b c d e f"), (9, "a b c d e f"), (None, "a b c d e f"), (None, "g h"), (None, None)])).collect()
+    assert sorted(map(tuple, got), key=str) == [(3, 2, 3), (3, 2, 3), (9, 2, 3), (None, 0, None), (None, 1, None), (None, 2, 3)]
 
 
 def test_exact_copies_match_grouping_whole_texts(docs_of):
