@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bourse.llm.benchmark_hits import benchmark_hits
@@ -12,8 +12,11 @@ from bourse.llm.byte_pairs import PATTERN, encode, read_ranks
 from bourse.llm.exact_copies import copy_groups
 from bourse.llm.main_text import page_texts
 from bourse.llm.near_copies import shingle_groups
+from bourse.llm.plane_clusters import plane_clusters
 from bourse.llm.pseudonyms import pseudonymised
 from bourse.llm.quality import quality
+from bourse.llm.sharding import sharded
+from bourse.llm.spelling import document_words, spelling_forms, word_counts
 from bourse.llm.tables import documents
 from bourse.llm.token_lengths import encoded_lengths, length_histogram
 from bourse.llm.toxicity import toxicity
@@ -77,3 +80,25 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens the corpus has at every context limit."""
     return length_histogram(encoded_lengths(documents(spark, folder), vocabulary(), PATTERN))
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """Every document's place in a uniform shuffle into shards of equal row counts, with its size and checksum."""
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    return sharded(documents(spark, folder).select("doc_id", "text"), shards).select(
+        "doc_id", (F.octet_length(data) + 8).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster and distance, with the cluster's and the whole inertia and a digest of the centroid."""
+    found = plane_clusters(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    # One row per cluster, so few.
+    about = found.centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(Window.partitionBy(F.lit(0))).alias("inertia"),
+                                   F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return found.members.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every word of the documents."""
+    return spelling_forms(word_counts(document_words(documents(spark, folder))))
