@@ -123,5 +123,6 @@ def sharded(rows: DataFrame, shards: int, seed: int = 0, block_rows: int = BLOCK
     places = least + (shard < rest).cast("long")
     before = nth * F.floor(places / each) + F.least(nth, places % each)
     shuffled = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(seed), "place"), "place")
-    return (placed.withColumn("block", block("place")).withColumn("nth", F.row_number().over(shuffled))
+    # As many tasks as blocks, so that none grows with the table.
+    return (placed.withColumn("block", block("place")).repartition(sizes.size, "block").withColumn("nth", F.row_number().over(shuffled))
             .select("row.*", shard.alias("shard"), (before + F.col("nth") - 1).cast("long").alias("slot")))

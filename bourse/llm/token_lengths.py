@@ -10,24 +10,38 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bourse.llm.byte_pairs import Vocabulary
 from bourse.llm.tables import saved
 
+#: The library that encodes cannot split texts with around a million white-space characters in a row.
+LONG_SPACE = regex.compile(r"\s{100000}")
 #: Lengths whose sums are taken together before the totals.
 SPAN = 1024
 
 
 def encoded_lengths(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
-    """n_tokens of every row of docs (text); null and empty texts have none."""
+    """n_tokens of every row of docs (text); null and empty texts have none.
+
+    Repeated rows count each; other columns are ignored.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=sent.value, special_tokens={})
+        spaced = Vocabulary(sent.value, pattern)
+
+        def length(text: str | None) -> int:
+            if text and len(text) >= 100_000 and LONG_SPACE.search(text):
+                return len(spaced.encode(text))
+            return len(encoding.encode_ordinary(text)) if text else 0
+
         for frame in frames:
-            yield pd.DataFrame({"n_tokens": [len(encoding.encode_ordinary(x)) if x else 0 for x in frame["text"]]})
+            yield pd.DataFrame({"n_tokens": [length(x) for x in frame["text"]]})
 
     return docs.select("text").mapInPandas(run, "n_tokens long")
 

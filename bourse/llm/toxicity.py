@@ -45,16 +45,16 @@ _CHARS[65:91] += np.uint64(32)
 def byte_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of six bytes, and where each text's runs begin (and the last end).
 
-    A-Z count as a-z and ASCII signs as spaces.  Each text is taken between spaces.
+    A-Z count as a-z and ASCII signs as spaces.  Each text is taken between
+    spaces, and no run reaches into the next text.
     """
     data = _CHARS[np.frombuffer(b"".join(b"   " + t + b"   " for t in texts), dtype=np.uint8)]
     two = data[:-1] | data[1:] << np.uint64(8)
     four = two[:-2] | two[2:] << np.uint64(16)
     six = four[:-2] | two[4:] << np.uint64(32)
     hashes = (six * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BITS)).astype(np.int64)
-    limits = np.cumsum([0] + [len(t) + 6 for t in texts])
-    limits[-1] = len(hashes)
-    return hashes, limits
+    ends = np.cumsum([len(t) + 6 for t in texts])[:-1]
+    return np.delete(hashes, (ends[:, None] - np.arange(1, 6)).ravel()), np.cumsum([0] + [len(t) + 1 for t in texts])
 
 
 def swapped(text: str, groups: Sequence[Sequence[str]] = IDENTITY_TERMS) -> str:
@@ -75,8 +75,7 @@ class ToxicityModel:
         found = [np.zeros(0)]
         for _, block in blocks(texts):
             runs, limits = byte_runs(block)
-            total = np.append(0.0, np.cumsum(self.weights[runs]))[limits]
-            found.append(np.diff(total) / np.diff(limits))
+            found.append(np.add.reduceat(self.weights[runs], limits[:-1]) / np.diff(limits))
         return 1 / (1 + np.exp(-np.clip(np.concatenate(found) + self.bias, -30, 30)))
 
 

@@ -62,3 +62,12 @@ def test_held_out_accuracy(spark, sf001, job, label, least):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = job(spark.read.parquet(f"{sf001}/documents.parquet"), labels).join(labels, "doc_id").where("held_out").collect()
     assert len(rows) > 50 and np.mean([r.predicted == r[label] for r in rows]) >= least
+
+
+def test_a_text_scores_the_same_wherever_it_stands():
+    rows = made_up_comments(60, 2)
+    model = fit_toxicity(*zip(*rows))
+    texts = [t for t, _ in rows] + ["", None, "idiots", "x" * 70_000]
+    alone = [model.scores([t])[0] for t in texts]
+    assert model.scores(texts).tolist() == alone
+    assert model.scores(texts[::-1]).tolist() == alone[::-1]

@@ -154,3 +154,9 @@ def test_token_histogram_answers_every_limit(spark, docs_of, ranks):
     counted = token_lengths.encoded_lengths(docs_of([(1, None), (2, "two words")]), ranks, byte_pairs.PATTERN)
     assert [r.n_tokens for r in counted.collect()] == [0, 2]
     assert token_lengths.length_histogram(counted.limit(0)).collect() == []
+
+
+def test_tokens_of_millions_of_spaces_are_counted(docs_of, ranks):
+    text = "a" + " " * 2_000_000 + "b" + "\n" * 150_000
+    counted = token_lengths.encoded_lengths(docs_of([(1, text), (2, "a  b")]), ranks, byte_pairs.PATTERN).collect()
+    assert [r.n_tokens for r in counted] == [len(byte_pairs.Vocabulary(ranks).encode(t)) for t in (text, "a  b")]
