@@ -153,7 +153,7 @@ def _named(names: Column, cells: Column, name: str) -> Column:
     return F.when(pos > 0, F.get(cells, (pos - 1).cast("int")))
 
 
-def _first_named(names: Column, cells: Column, aliases: list[str]) -> Column:
+def first_named(names: Column, cells: Column, aliases: list[str]) -> Column:
     """The cell under the first alias present in ``names``."""
     expr = None
     for alias in reversed(aliases):
@@ -188,7 +188,7 @@ def _summary(filing_pages: DataFrame, kind: str, columns, extra: list[str] | Non
     rows = report_table_rows(filing_pages, [kind]).where(F.col("row_idx") > 0)
     out = []
     for name, aliases, amount in columns:
-        value = _first_named(F.col("head"), F.col("cells"), aliases)
+        value = first_named(F.col("head"), F.col("cells"), aliases)
         out.append((to_amount(value) if amount else value).alias(name))
     return rows.select(*out[:2], "year", F.col("period").alias("season"), *out[2:],
                        *(extra or []))

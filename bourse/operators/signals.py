@@ -148,6 +148,33 @@ def screen_signals(bar_history: DataFrame) -> DataFrame:
                     "ma_short", "ma_long", "slope"))
 
 
+HORIZONS = (5, 20, 60)
+
+
+def screen_performance(bar_history: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """Whether the screen pays: returns after its entry signals against those of all bars.
+
+    An entry is a bar that passes while the bar before it did not.  A bar's
+    return over a horizon is its close that many bars later against its own; it
+    has none if there is no such bar or either close is 0.  One row per horizon
+    and year of the earlier bar in which any bar has a return.  The later
+    closes come from the screen's own windows, so the history is shuffled once.
+    Columns: horizon, year, entries, mean_return, win_rate, all_bars_return.
+    """
+    w = series_window()
+    entry = F.col("passes") & ~F.lag("passes").over(w)
+    state = screen_state(typed_bars(bar_history)).withColumn("_entry", F.coalesce(entry, F.lit(False)))
+    close = F.when(F.col("close") != 0, F.col("close").cast("double"))
+    later = [F.struct(F.lit(n).alias("horizon"), (F.col(f"_after{n}") / close - 1).alias("gain")) for n in horizons]
+    gains = (state.select("*", *[F.lead(close, n).over(w).alias(f"_after{n}") for n in horizons])
+             .select(F.year("date").alias("year"), "_entry", F.inline(F.array(*later)))
+             .where(F.col("gain").isNotNull()))
+    entered = F.when(F.col("_entry"), F.col("gain"))
+    return (gains.groupBy("horizon", "year")
+            .agg(F.count(entered).alias("entries"), F.avg(entered).alias("mean_return"),
+                 F.avg((entered > 0).cast("int")).alias("win_rate"), F.avg("gain").alias("all_bars_return")))
+
+
 def screen_pass_counts(bar_history: DataFrame) -> DataFrame:
     """Per date: symbols with a bar, and symbols with a passing bar.
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bourse.operators import bars as B
+from bourse.operators import dividends as D
 from bourse.operators import signals as S
 from bourse.sources.tables import read_table
 from bourse.sources.watch_lists import read_watch_lists as _read_watch_lists
@@ -67,6 +68,23 @@ def screen_signals(spark: SparkSession, folder: str) -> DataFrame:
     return S.screen_signals(read_table(spark, folder, "bar_history"))
 
 
+def screen_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns after the screen's entry signals against those of all bars, by year and horizon."""
+    return S.screen_performance(read_table(spark, folder, "bar_history"))
+
+
+def dividend_adjusted_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored history without the price drops of cash dividends."""
+    return D.dividend_adjusted_bars(read_table(spark, folder, "bar_history"),
+                                    D.cash_dividends(read_table(spark, folder, "filing_pages")))
+
+
+def dividend_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each cash dividend's price drop took to close."""
+    return D.dividend_recovery(read_table(spark, folder, "bar_history"),
+                               D.cash_dividends(read_table(spark, folder, "filing_pages")))
+
+
 def screen_pass_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per date, how many symbols trade and how many pass the screen."""
     return S.screen_pass_counts(read_table(spark, folder, "bar_history"))

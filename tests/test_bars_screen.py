@@ -18,7 +18,7 @@ from compare import assert_same_rows
 
 SQL_CHECKED = ["read_bars", "dedupe_stored_bars", "read_watch_lists", "watch_list_bars",
                "moving_averages", "candle_series", "screen_backfill", "screen_pass_counts",
-               "trend_screen", "screen_chart_series", "screen_signals"]
+               "trend_screen", "screen_chart_series", "screen_signals", "screen_performance"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
@@ -172,3 +172,20 @@ def test_screen_signals_mark_where_passing_starts(spark, sf001):
     assert {(r.symbol, r.bar_index) for r in signals.collect()} == want
     plan = P.screen_signals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_returns_after_entries_by_hand(spark):
+    # Passes at bar 66, its last but six; zero closes have no return.
+    closes = [100] * 66 + [163, 170, 0, 160, 150, 326, 0]
+    got = {r.horizon: r for r in S.screen_performance(_series(spark, closes), horizons=(1, 5, 6, 80)).collect()}
+    assert set(got) == {1, 5, 6}
+    assert (got[1].entries, got[1].mean_return, got[1].win_rate) == (1, pytest.approx(170 / 163 - 1), 1.0)
+    assert (got[5].entries, got[5].mean_return) == (1, pytest.approx(1.0))
+    assert (got[6].entries, got[6].mean_return, got[6].win_rate) == (0, None, None)
+    gains = [b / a - 1 for a, b in zip(closes, closes[5:]) if a and b]
+    assert got[5].all_bars_return == pytest.approx(sum(gains) / len(gains))
+
+
+def test_performance_shuffles_the_history_once(spark, sf001):
+    plan = P.screen_performance(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(symbol") == 1
