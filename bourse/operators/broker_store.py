@@ -22,8 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators.brokers import TRADE_COLUMNS, quarantined, report_verdicts, trades_to_store
-from bourse.sources.broker_reports import report_headers, report_trades
+from bourse.operators.brokers import TRADE_COLUMNS, loaded_trades, quarantined, report_verdicts
+from bourse.sources.broker_reports import parsed_trades, report_headers
 from bourse.sources.tables import stored_table
 
 BROKER_TRADES = "broker_trades"
@@ -55,13 +55,14 @@ def read_rejected_reports(spark: SparkSession, root: str) -> DataFrame:
 def write_trades(trades: DataFrame, root: str, load_id: str) -> None:
     """Append trades partitioned by trade date.
 
-    The trades come in runs of (trade_date, symbol), one run a task: few
-    files per date folder, a busy date split over several tasks, and every
-    report written whole by a single task.  Sorting by symbol within each
+    Each task writes a run of (trade_date, symbol): few files per date
+    folder, a busy date split over several tasks, and every report written
+    whole by a single task.  Sorting by symbol within each
     task keeps Parquet row-group statistics tight, so later reads that
     filter on symbols skip most row groups.
     """
     (trades.withColumn("load_id", F.lit(load_id))
+     .repartitionByRange("trade_date", "symbol")
      .sortWithinPartitions("trade_date", "symbol")
      .write.mode("append").partitionBy("trade_date").parquet(f"{root}/{BROKER_TRADES}"))
 
@@ -74,13 +75,14 @@ def run_broker_load(spark: SparkSession, broker_reports: DataFrame, root: str,
     stored = loaded.select("symbol", "trade_date")
     # Reports loaded before need no second verdict.
     broker_reports = broker_reports.join(loaded, "report_id", "left_anti")
-    verdicts = report_verdicts(report_headers(broker_reports), report_trades(broker_reports), stored).persist(
+    trades = parsed_trades(broker_reports)
+    verdicts = report_verdicts(report_headers(broker_reports), trades, stored).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         (quarantined(verdicts).join(read_rejected_reports(spark, root), ["report_id", "reason"], "left_anti")
          .select("report_id", "symbol", "trade_date", "reason").withColumn("load_id", F.lit(load_id))
          .write.mode("append").parquet(f"{root}/{REJECTED_REPORTS}"))
-        write_trades(trades_to_store(broker_reports, verdicts), root, load_id)
+        write_trades(loaded_trades(trades, verdicts), root, load_id)
         (verdicts.where(F.col("reason").isNull()).select("report_id", "symbol", "trade_date")
          .withColumn("load_id", F.lit(load_id))
          .write.mode("append").parquet(f"{root}/{LOADED_REPORTS}"))

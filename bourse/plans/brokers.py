@@ -6,9 +6,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bourse.operators import broker_positions as BP
 from bourse.operators import brokers as BR
 from bourse.operators.broker_store import run_broker_load
-from bourse.operators.quotes import normalize_quotes
+from bourse.operators.quotes import normalize_quotes, weekday_records
 from bourse.plans.bars import DEFAULT_LIST_ID
 from bourse.session import work_folder
 from bourse.sources import broker_reports as SRC
@@ -22,7 +23,7 @@ def _reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def loaded_trades_of(reports: DataFrame) -> DataFrame:
     """The trades a load of ``reports`` into an empty store keeps."""
-    trades = SRC.report_trades(reports)
+    trades = SRC.parsed_trades(reports)
     return BR.loaded_trades(trades, BR.report_verdicts(SRC.report_headers(reports), trades))
 
 
@@ -58,7 +59,7 @@ def load_watch_list_broker_trades(spark: SparkSession, folder: str,
 def quarantine_broker_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every report that a load would not load, with the reason."""
     reports = _reports(spark, folder)
-    return BR.quarantined(BR.report_verdicts(SRC.report_headers(reports), SRC.report_trades(reports)))
+    return BR.quarantined(BR.report_verdicts(SRC.report_headers(reports), SRC.parsed_trades(reports)))
 
 
 def broker_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +96,14 @@ def broker_quote_volume_check(spark: SparkSession, folder: str) -> DataFrame:
     """Broker-reported shares against the quoted volume per symbol and date."""
     quotes = normalize_quotes(read_table(spark, folder, "snapshot_files"))
     return BR.broker_quote_volume_check(loaded_trades_of(_reports(spark, folder)), quotes)
+
+
+def broker_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """What each broker's clients gained or lost in each symbol."""
+    closes = BP.last_closes(weekday_records(read_table(spark, folder, "snapshot_files")))
+    return BP.broker_gains(loaded_trades_of(_reports(spark, folder)), closes)
+
+
+def broker_buying_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days on which a broker kept buying a symbol."""
+    return BP.broker_buying_streaks(loaded_trades_of(_reports(spark, folder)))

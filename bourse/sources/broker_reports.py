@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bourse.functions.columns import BROKER_PRICE, strict_date, strip_ws
 from bourse.sources.documents import decode_payload
+from bourse.sources.tables import written_once
 
 HEADER_LINES = 3
 # Comma outside double quotes: an even number of quotes follows it.
@@ -96,6 +97,11 @@ def report_trades(broker_reports: DataFrame) -> DataFrame:
     return trades_of(lines_of(dated, REPORT_KEYS), REPORT_KEYS)
 
 
+def parsed_trades(broker_reports: DataFrame) -> DataFrame:
+    """The same, decoded and parsed once and kept for every step that reads them."""
+    return written_once(report_trades(broker_reports), "parsed-trades")
+
+
 def report_headers(broker_reports: DataFrame) -> DataFrame:
     """One narrow row per report: report_id, symbol, landed_at, trade_date."""
     return broker_reports.select("report_id", "symbol", "landed_at",

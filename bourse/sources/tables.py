@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from bourse.session import work_folder
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -28,3 +30,14 @@ def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to the shared work folder and read from there.
+
+    For results of costly steps that several later ones need: none repeats
+    the work, not even when executors are lost.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,8 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators.brokers import TRADE_COLUMNS, quarantined, report_verdicts, trades_to_store
-from bourse.sources.broker_reports import report_headers, report_trades
+from bourse.operators.brokers import TRADE_COLUMNS, loaded_trades, quarantined, report_verdicts
+from bourse.sources.broker_reports import parsed_trades, report_headers
 from bourse.streaming.common import (commit, is_committed, new_attempt, read_batches,
                                      run_file_stream, write_batch)
 
@@ -39,11 +39,12 @@ def load_report_batch(spark: SparkSession, reports: DataFrame, root: str, batch_
     attempt = new_attempt()
     stored = (read_batches(spark, root, "reports", LOADED_SCHEMA, exclude_batch=batch_id)
               .select("symbol", "trade_date"))
-    verdicts = report_verdicts(report_headers(reports), report_trades(reports), stored).persist(
+    trades = parsed_trades(reports)
+    verdicts = report_verdicts(report_headers(reports), trades, stored).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(quarantined(verdicts), root, "rejected", batch_id, attempt)
-        write_batch(trades_to_store(reports, verdicts).sortWithinPartitions("trade_date", "symbol"),
+        write_batch(loaded_trades(trades, verdicts).repartitionByRange("trade_date", "symbol").sortWithinPartitions("trade_date", "symbol"),
                     root, "trades", batch_id, attempt, partition_by=["trade_date"])
         write_batch(verdicts.where(F.col("reason").isNull()).select("report_id", "symbol", "trade_date"),
                     root, "reports", batch_id, attempt)

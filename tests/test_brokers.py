@@ -286,3 +286,90 @@ def test_report_date_forms(spark):
              '<span data-id="Label_Date">2024/04/01</span>': None, '<span id="Label_Dates">2024/04/01</span>': None, "<p>2024/04/01</p>": None}
     rows = spark.createDataFrame([(p,) for p in pages], "page string").select("page", report_date(F.col("page")).cast("string")).collect()
     assert {r[0]: r[1] for r in rows} == pages
+
+
+def test_gains_match_plain_sums(spark, folder, expected):
+    from bourse.operators.quotes import weekday_records
+    closes = {}
+    for r in sorted(weekday_records(spark.read.parquet(f"{folder}/snapshot_files.parquet")).collect(),
+                    key=lambda r: (r.trade_date, r.landed_at, r.file_id, r.pos)):
+        if not r.bad_fields and r.close > 0:
+            closes[r.symbol] = r.close
+    want = {}
+    for sym, _, broker, price, buy, sell, _ in expected[2]:
+        t = want.setdefault((sym, broker), [0, 0, decimal.Decimal(0), decimal.Decimal(0)])
+        t[0] += buy
+        t[1] += sell
+        t[2] += price * buy
+        t[3] += price * sell
+    got = {(r.symbol, r.broker): tuple(r)[2:] for r in P.broker_gains(spark, folder).collect()}
+    assert got == {(sym, broker): (b, s, bv, sv, closes.get(sym), None if sym not in closes else sv - bv + (b - s) * closes[sym])
+                   for (sym, broker), (b, s, bv, sv) in want.items()}
+
+
+def test_gains_of_balanced_trades_add_up_to_nothing(spark):
+    from bourse.operators.broker_positions import broker_gains
+    rows = [("A", "x", 10.25, 300, 0), ("A", "y", 10.25, 0, 300), ("A", "x", 12.5, 0, 100), ("A", "z", 12.5, 100, 0), ("B", "x", 1.0, 5, 5)]
+    trades = spark.createDataFrame(rows, "symbol string, broker string, price double, buy long, sell long").withColumn("price", F.col("price").cast("decimal(18,6)"))
+    closes = spark.createDataFrame([("A", 11.0)], "symbol string, last_close double").withColumn("last_close", F.col("last_close").cast("decimal(18,4)"))
+    got = {(r.symbol, r.broker): r.gain for r in broker_gains(trades, closes).collect()}
+    assert got == {("A", "x"): 375, ("A", "y"): -225, ("A", "z"): -150, ("B", "x"): None}
+
+
+def test_buying_streaks_match_a_plain_loop(spark, folder, expected):
+    net, days = defaultdict(lambda: [0, 0, decimal.Decimal(0)]), defaultdict(set)
+    for sym, day, broker, price, buy, sell, _ in expected[2]:
+        days[sym].add(day)
+        t = net[sym, broker, day]
+        t[0], t[1], t[2] = t[0] + buy, t[1] + sell, t[2] + price * buy
+    want = set()
+    for sym, broker in {k[:2] for k in net}:
+        order, run = sorted(days[sym]), []
+        for day in [*order, None]:
+            buy, sell, _ = net.get((sym, broker, day), (0, 0, 0))
+            if day is not None and buy > sell:
+                run.append(day)
+                continue
+            if len(run) >= 2:
+                parts = [net[sym, broker, d] for d in run]
+                bought = sum(p[0] for p in parts)
+                want.add((sym, broker, run[0], run[-1], len(run), bought - sum(p[1] for p in parts),
+                          round(float(sum(p[2] for p in parts)) / bought, 6), run[-1] == order[-1]))
+            run = []
+    got = {(*tuple(r)[:6], round(r.buy_price, 6), r.ongoing) for r in P.broker_buying_streaks(spark, folder).collect()}
+    assert got == want
+
+
+def test_watch_list_load_keeps_the_listed_symbols(spark, folder, expected):
+    from bourse.sources.watch_lists import list_symbols
+    listed = {r.symbol for r in list_symbols(spark.read.parquet(f"{folder}/watch_lists.parquet"), 1).collect()}
+    got = sorted((tuple(r) for r in P.load_watch_list_broker_trades(spark, folder).collect()), key=str)
+    assert got == sorted((t for t in expected[2] if t[0] in listed), key=str)
+
+
+def test_broker_totals_against_quoted_volume(spark, folder, expected):
+    from bourse.plans.quotes import normalize_quotes
+    sides, quoted = defaultdict(lambda: [0, 0]), defaultdict(int)
+    for sym, day, _, _, buy, sell, _ in expected[2]:
+        sides[sym, day][0] += buy
+        sides[sym, day][1] += sell
+    for r in normalize_quotes(spark, folder).collect():
+        quoted[r.symbol, r.trade_date] = max(quoted[r.symbol, r.trade_date], r.volume)
+    got = {(r.symbol, r.trade_date): tuple(r)[2:] for r in P.broker_quote_volume_check(spark, folder).collect()}
+    want = {}
+    for key in sides.keys() | quoted.keys():
+        buy, sell = sides.get(key, (None, None))
+        want[key] = (buy, sell, quoted.get(key), buy is not None and buy == sell == quoted.get(key))
+    assert got == want
+
+
+@pytest.mark.parametrize("job", [P.load_broker_trades, P.quarantine_broker_reports, P.broker_vwap, P.top_net_buyers, P.broker_gains, P.broker_buying_streaks],
+                         ids=lambda job: job.__name__)
+def test_payloads_are_decoded_once(spark, sf0001, monkeypatch, job):
+    """However often a job reads the trades, one step decodes the reports."""
+    from bourse.sources import broker_reports as SRC
+    decoded = []
+    whole = SRC.report_text
+    monkeypatch.setattr(SRC, "report_text", lambda reports: decoded.append(1) or whole(reports))
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert len(decoded) == 1 and plan.count("ArrowEvalPython") <= 1
