@@ -115,13 +115,15 @@ def reporting_months(year: Column | str, as_of: Column) -> Column:
             .when(y == F.year(as_of), current))
 
 
-def reporting_season(months: Column | str, year: Column | str, as_of: Column) -> Column:
-    """Season reported on: 4 for a past year, else floor(months / 4).
+def reporting_season(months: Column | str, year: Column | str, as_of: Column,
+                     months_per_season: int = 4) -> Column:
+    """Season reported on: 4 for a past year, else that of the reported months.
 
-    The division by four (not three) is the established rule of the
-    ratio report, kept so results agree with earlier reports.
+    The division by four is the established rule of the ratio report, kept so
+    results agree with earlier reports; it never gives season 3.  With
+    ``months_per_season=3`` it is the last calendar quarter that has ended.
     """
     m = col_or(months)
     y = col_or(year)
     return (F.when(y < F.year(as_of), F.lit(4))
-            .when(y == F.year(as_of), F.floor(m / 4).cast("int")))
+            .when(y == F.year(as_of), F.floor(m / months_per_season).cast("int")))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.functions.columns import AMOUNT, to_amount
+from bourse.functions.columns import AMOUNT, period_key, roc_year, to_amount
 from bourse.sources.html_tables import html_rows
 
 COMPANY_KINDS = ["BalanceSheet", "ProfitAndLose", "CashFlowStatement", "Dividend", "HoldingShare"]
@@ -324,3 +324,21 @@ def director_holding_changes(filing_pages: DataFrame) -> DataFrame:
         "symbol", "year", "month", "shares_held", "previous_held", change.alias("change"),
         F.when(F.col("previous_held") != 0, change.cast("double") / F.col("previous_held").cast("double")).alias("change_rate"),
         (change < 0).alias("reduced"))
+
+
+def missing_filings(filing_pages: DataFrame, companies: DataFrame) -> DataFrame:
+    """The statements that never landed, with the keys under which to request them.
+
+    What landed for one company is expected of all ``companies`` (symbol).  Any
+    page counts as landed, whatever it holds.  Requests name the ROC year and the
+    month as two digits (holdings) or the season.
+    """
+    filing = ["kind", "year", "period"]
+    landed = (filing_pages.where(F.col("kind").isin(COMPANY_KINDS) & F.col("symbol").isNotNull())
+              .select("symbol", *filing).distinct())
+    # One value: the kinds and periods filed so far, bounded by the calendar.
+    expected = landed.agg(F.collect_set(F.struct(*filing))).scalar()
+    due = companies.select("symbol").distinct().select("symbol", F.inline(expected))
+    key = F.when(F.col("kind") == "HoldingShare", period_key("period")).otherwise(F.col("period").cast("string"))
+    return due.join(landed, ["symbol", *filing], "left_anti").select(
+        "symbol", *filing, roc_year("year").cast("int").alias("roc_year"), key.alias("period_key"))

@@ -70,6 +70,27 @@ def company_ratios(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) ->
     return spark.read.parquet(path).select(*ratios.columns)
 
 
+def season_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven ratios per company and calendar quarter with filings."""
+    inputs = RA.season_ratio_inputs(_filings(spark, folder), read_table(spark, folder, "bar_history"))
+    return RA.company_ratios(inputs, ("symbol", "year", "season"))
+
+
+def industry_comparison(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Each company's ratios beside the median and order of its industry."""
+    return RA.industry_comparison(RA.company_ratios(ratio_inputs(spark, folder, as_of)), security_master(spark, folder))
+
+
+def ratio_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns after each quarter's filings, by ratio from the lowest to the highest values."""
+    return RA.ratio_performance(season_ratios(spark, folder), read_table(spark, folder, "bar_history"))
+
+
+def missing_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """The company statements that never landed, with the keys to request them."""
+    return FI.missing_filings(_filings(spark, folder), LI.common_shares(_listings(spark, folder)))
+
+
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Market-wide monthly revenue per company."""
     return FI.monthly_revenue(_filings(spark, folder))
