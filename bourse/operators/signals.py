@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.operators.bars import series_window, typed_bars, with_bar_index
+from bourse.operators.bars import SERIES_ORDER, series_window, typed_bars, with_bar_index
 from bourse.sources.watch_lists import list_symbols, restrict_to_symbols
 
 SHORT = 5
@@ -54,29 +54,43 @@ def moving_averages(bar_history: DataFrame, lengths: tuple[int, ...] = (SHORT, L
         *[trailing_mean("close", n, w).alias(f"ma{n}") for n in lengths])
 
 
-def screen_state(bars: DataFrame, short: int = SHORT, long: int = LONG) -> DataFrame:
+#: Bars of a symbol from which its next ones can be screened, with the sums kept beside them.
+KEPT_BARS = LONG + SHORT - 1
+_SUMS = ["_sum_s", "_sum_xs"]
+
+
+def screen_state(bars: DataFrame, short: int = SHORT, long: int = LONG, keep_sums: bool = False) -> DataFrame:
     """The screen evaluated at every bar, using only that bar and earlier.
 
     ``bars`` are typed bars (see ``typed_bars``).  Adds bar_index,
-    ma_short, ma_long, slope, dipped and passes.
+    ma_short, ma_long, slope, dipped and passes.  Bars that come with
+    ``earlier_*`` columns follow others that are gone (see ``continued_bars``).
+    With ``keep_sums`` the running sums of the slope stay too.
     """
     w = series_window()
     recent = w.rowsBetween(1 - short, 0)
     window_long = w.rowsBetween(1 - long, 0)
     history = w.rowsBetween(Window.unboundedPreceding, 0)
+    follows = "earlier_bars" in bars.columns
+    earlier = {c: F.col(f"earlier_{c}") if follows else F.lit(0) for c in ("bars", "sum_s", "sum_xs")}
 
     units = (F.col("close") * UNITS).cast("bigint")
     staged = (with_bar_index(bars.where(F.col("close").isNotNull()))
+              .withColumn("bar_index", (F.col("bar_index") + earlier["bars"]).cast("int"))
               .withColumn("_u", units)
               .withColumn("_s", F.when(F.count("_u").over(recent) == short, F.sum("_u").over(recent)))
               .withColumn("_l", F.when(F.count("_u").over(window_long) == long,
                                        F.sum("_u").over(window_long))))
     # x is the position of a defined ma_short value among all defined ones.
     x = (F.col("bar_index") - (short - 1)).cast(EXACT)
+
+    def running(value, before):
+        return (F.coalesce(F.sum(value.cast(EXACT)).over(history), F.lit(0)) + before).cast(EXACT)
+
     staged = (staged
-              .withColumn("_m", F.count("_s").over(history))
-              .withColumn("_sum_s", F.sum(F.col("_s").cast(EXACT)).over(history))
-              .withColumn("_sum_xs", F.sum(x * F.col("_s").cast(EXACT)).over(history))
+              .withColumn("_m", F.count("_s").over(history) + earlier["bars"])
+              .withColumn("_sum_s", running(F.col("_s"), earlier["sum_s"]))
+              .withColumn("_sum_xs", running(x * F.col("_s").cast(EXACT), earlier["sum_xs"]))
               .withColumn("_min_s", F.min("_s").over(recent)))
 
     m = F.col("_m")
@@ -92,7 +106,47 @@ def screen_state(bars: DataFrame, short: int = SHORT, long: int = LONG) -> DataF
             .withColumn("slope", slope)
             .withColumn("dipped", dipped)
             .withColumn("passes", F.coalesce(above & rises & dipped, F.lit(False)))
-            .drop("_u", "_s", "_l", "_m", "_sum_s", "_sum_xs", "_min_s"))
+            .drop("_u", "_s", "_l", "_m", "_min_s", *([] if keep_sums else _SUMS)))
+
+
+TAIL_COLUMNS = ["symbol", *SERIES_ORDER, "bar_index", "sum_s", "sum_xs"]
+
+
+def last_bars(state: DataFrame) -> DataFrame:
+    """Each symbol's last bars with the slope's sums up to each: all that
+    screening its next bars takes.  ``state`` must have kept its sums."""
+    beyond = F.lead(F.lit(1), KEPT_BARS).over(series_window())
+    return (state.withColumn("_beyond", beyond).where(F.col("_beyond").isNull())
+            .select("symbol", *SERIES_ORDER, "bar_index", F.col("_sum_s").alias("sum_s"), F.col("_sum_xs").alias("sum_xs")))
+
+
+def _settled(tails: DataFrame) -> DataFrame:
+    """Per symbol the bar up to which sums stand, whatever follows: the last
+    one whose short average reaches back to a bar that is gone."""
+    first = F.min("bar_index")
+    settled = (tails.groupBy("symbol").agg(first.alias("earlier_bars")).where("earlier_bars > 0")
+               .join(tails, "symbol").where(F.col("bar_index") == F.col("earlier_bars") + SHORT - 2))
+    return settled.select("symbol", "earlier_bars", F.col("sum_s").alias("earlier_sum_s"), F.col("sum_xs").alias("earlier_sum_xs"),
+                          F.struct(*SERIES_ORDER[:-1]).alias("settled"))
+
+
+def late_symbols(tails: DataFrame, added: DataFrame) -> DataFrame:
+    """Symbols whose added bars cannot be screened from their last bars: one
+    belongs before them, or there are none."""
+    order = F.struct(*SERIES_ORDER[:-1])
+    first = added.groupBy("symbol").agg(F.min(order).alias("first"))
+    known = tails.select("symbol").distinct().withColumn("known", F.lit(True))
+    return (first.join(known, "symbol", "left").join(_settled(tails), "symbol", "left")
+            .where(F.col("known").isNull() | (F.col("first") < F.col("settled"))).select("symbol"))
+
+
+def continued_bars(tails: DataFrame, added: DataFrame) -> DataFrame:
+    """The last bars of the symbols that gained some, with the added ones,
+    ready for ``screen_state``."""
+    bars = tails.join(added.select("symbol").distinct(), "symbol", "left_semi").select("symbol", *SERIES_ORDER)
+    none = {c: 0 for c in ("earlier_bars", "earlier_sum_s", "earlier_sum_xs")}
+    return (bars.unionByName(added.select("symbol", *SERIES_ORDER))
+            .join(_settled(tails).drop("settled"), "symbol", "left").fillna(none))
 
 
 def latest_screen(state: DataFrame) -> DataFrame:
