@@ -8,7 +8,7 @@ code, an ideographic space (U+3000) and the name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.columns import strict_date
@@ -59,6 +59,15 @@ def write_symbol_list(symbols: DataFrame, path: str, mode: str = "errorifexists"
      .csv(path))
 
 
+def read_symbol_list(spark: SparkSession, path: str) -> DataFrame:
+    """The symbols of a list that ``write_symbol_list`` wrote: market, symbol, name."""
+    back = (spark.read.schema("symbol string, name string, market string")
+            .option("lineSep", "\r\n").option("quote", '"').option("escape", '"')
+            .option("ignoreTrailingWhiteSpace", "false").option("ignoreLeadingWhiteSpace", "false")
+            .csv(path))
+    return back.select("market", "symbol", F.coalesce("name", F.lit("")).alias("name"))
+
+
 def _split_code(cell: F.Column) -> tuple[F.Column, F.Column]:
     pos = F.instr(cell, IDEOGRAPHIC_SPACE)
     symbol = F.when(pos > 0, F.substring_index(cell, IDEOGRAPHIC_SPACE, 1)).otherwise(cell)

@@ -149,17 +149,19 @@ def continued_bars(tails: DataFrame, added: DataFrame) -> DataFrame:
             .join(_settled(tails).drop("settled"), "symbol", "left").fillna(none))
 
 
-def latest_screen(state: DataFrame) -> DataFrame:
-    """The screen at each symbol's last bar, one row per symbol.
+def latest_screen(state: DataFrame, with_close: bool = False) -> DataFrame:
+    """The screen at each symbol's last bar, one row per symbol; its close too
+    ``with_close``, as last_close.
 
     The state is already partitioned by symbol from its windows, so this
     aggregate adds no shuffle.
     """
-    last = F.max_by(F.struct("date", "ma_short", "ma_long", "slope", "dipped", "passes"),
+    last = F.max_by(F.struct("date", "close", "ma_short", "ma_long", "slope", "dipped", "passes"),
                     F.col("bar_index"))
     return (state.groupBy("symbol")
             .agg(last.alias("_t"), (F.max("bar_index") + 1).cast("int").alias("n_bars"))
             .select("symbol", F.col("_t.date").alias("last_date"), "n_bars",
+                    *([F.col("_t.close").alias("last_close")] if with_close else []),
                     F.col("_t.ma_short").alias("ma_short"), F.col("_t.ma_long").alias("ma_long"),
                     F.col("_t.slope").alias("slope"), F.col("_t.dipped").alias("dipped"),
                     F.col("_t.passes").alias("passes")))

@@ -7,7 +7,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bourse.operators import filings as FI
 from bourse.operators import listings as LI
@@ -126,11 +125,7 @@ def build_symbol_list(spark: SparkSession, folder: str) -> DataFrame:
     symbols = LI.common_shares(_listings(spark, folder))
     path = work_folder(spark, "symbol-list")
     LI.write_symbol_list(symbols, path)
-    back = (spark.read.schema("symbol string, name string, market string")
-            .option("lineSep", "\r\n").option("quote", '"').option("escape", '"')
-            .option("ignoreTrailingWhiteSpace", "false").option("ignoreLeadingWhiteSpace", "false")
-            .csv(path))
-    return back.select("market", "symbol", F.coalesce("name", F.lit("")).alias("name"))
+    return LI.read_symbol_list(spark, path)
 
 
 def security_master(spark: SparkSession, folder: str) -> DataFrame:
