@@ -75,52 +75,48 @@ def read_snapshots(snapshot_files: DataFrame) -> DataFrame:
         *[rec[f].alias(SNAKE[f]) for f in QUOTE_FIELDS])
 
 
-def good_responses(snapshot_responses: DataFrame) -> DataFrame:
-    """Successful responses with a valid publication date and an array body."""
-    dated = snapshot_responses.select(
-        "response_id", "requested_at",
-        http_date(F.col("last_modified")).alias("trade_date"),
-        json_elements(F.col("body")).alias("elements"),
-        F.col("status"))
-    return dated.where((F.col("status") == 200) & F.col("trade_date").isNotNull()
-                       & F.col("elements").isNotNull()).drop("status")
-
-
-def response_records(responses: DataFrame) -> DataFrame:
-    """One row per object element of each good response."""
-    records = good_responses(responses).select(
-        "trade_date", "response_id", F.posexplode("elements").alias("pos", "element"))
+def response_files(snapshot_responses: DataFrame) -> DataFrame:
+    """Successful responses with a valid publication date and an array body,
+    as dated quote files in the columns of snapshot_files.
+
+    Bodies stay as they came, so every job over quote files takes them.
+    """
+    dated = snapshot_responses.withColumn("_date", http_date(F.col("last_modified")))
+    good = dated.where((F.col("status") == 200) & F.col("_date").isNotNull() & json_elements(F.col("body")).isNotNull())
+    return good.select(
+        F.col("response_id").alias("file_id"), F.concat(F.lit("trading_"), F.col("_date").cast("string")).alias("file_name"),
+        F.col("requested_at").cast("timestamp").alias("landed_at"), F.col("body").alias("content"))
+
+
+def file_records(files: DataFrame) -> DataFrame:
+    """One row per record of dated quote files; elements that are no objects are left out."""
+    records = snapshot_file_dates(files).select("trade_date", "file_id", F.posexplode("elements").alias("pos", "element"))
     rec = record_fields(F.col("element"))
     return (records.where(is_json_object(F.col("element")))
-            .select("trade_date", "response_id", F.col("pos").cast("int").alias("pos"),
+            .select("trade_date", F.col("file_id").alias("response_id"), F.col("pos").cast("int").alias("pos"),
                     *[rec[f].alias(SNAKE[f]) for f in QUOTE_FIELDS if f != "Name"]))
 
 
-LANDED_SCHEMA = ("response_id bigint, pos int, Code string, OpeningPrice string, "
-                 "HighestPrice string, LowestPrice string, ClosingPrice string, "
-                 "TradeVolume string, trade_date date")
+QUOTE_FILES = "file_id bigint, file_name string, landed_at timestamp, content string"
+#: JSON options under which quote files read back as they were written.
+QUOTE_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
-def write_landed_records(records: DataFrame, path: str, mode: str = "append") -> None:
-    """Write response records as JSON under ``trade_date=YYYY-MM-DD`` folders.
+def by_trade_date(files: DataFrame) -> DataFrame:
+    """Quote files with the date of their name, by which landed ones are partitioned."""
+    return files.withColumn("trade_date", iso_date_from_name("file_name", "trading_"))
 
-    Field names are those of the quote files, so the landed folders read
-    back as quote records (see ``read_landed_snapshots``).
-    """
-    out = records.select(
-        "response_id", "pos",
-        *[F.col(SNAKE[f]).alias(f) for f in QUOTE_FIELDS if f != "Name"], "trade_date")
-    (out.repartitionByRange("trade_date", "response_id").write.mode(mode).partitionBy("trade_date")
-     .option("ignoreNullFields", "false").json(path))
 
+def write_quote_files(files: DataFrame, path: str, mode: str = "append") -> None:
+    """Write dated quote files as JSON under ``trade_date=YYYY-MM-DD`` folders."""
+    (by_trade_date(files).repartitionByRange("trade_date", "file_id").write.mode(mode)
+     .partitionBy("trade_date").options(**QUOTE_JSON).json(path))
 
-def read_landed_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed response records in the columns of ``read_snapshots``."""
-    landed = spark.read.schema(LANDED_SCHEMA).json(path)
-    return landed.select(
-        F.col("response_id").alias("file_id"), "pos", "trade_date",
-        *[(F.col(f) if f != "Name" else F.lit(None).cast("string")).alias(SNAKE[f])
-          for f in QUOTE_FIELDS])
+
+def read_quote_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed quote files in the columns of snapshot_files, for ``read_snapshots``
+    and every other job over quote files."""
+    return spark.read.schema(QUOTE_FILES).options(**QUOTE_JSON).json(path).drop("trade_date")
 
 
 def read_snapshot_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -137,14 +133,3 @@ def read_snapshot_folder(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("content"))
-
-
-def response_files(snapshot_responses: DataFrame) -> DataFrame:
-    """Good responses as dated quote files, in the columns of snapshot_files.
-
-    Bodies stay as they came, so every job over quote files takes them.
-    """
-    good = good_responses(snapshot_responses).select("response_id", "trade_date")
-    return good.join(snapshot_responses.select("response_id", "requested_at", "body"), "response_id").select(
-        F.col("response_id").alias("file_id"), F.concat(F.lit("trading_"), F.col("trade_date").cast("string")).alias("file_name"),
-        F.col("requested_at").alias("landed_at"), F.col("body").alias("content"))

@@ -11,7 +11,7 @@ from bourse.operators import quotes as Q
 from bourse.operators.bar_store import read_loaded_bars, read_rejected_quotes, run_bar_load
 from bourse.plans import quotes as P
 from bourse.session import work_folder
-from bourse.sources.snapshots import read_landed_snapshots, response_records, write_landed_records
+from bourse.sources.snapshots import read_quote_files, read_snapshots, response_files, write_quote_files
 
 from compare import assert_same_rows
 
@@ -87,13 +87,13 @@ def test_rerun_adds_nothing(spark, sf0001):
 
 def test_landed_responses_read_back_as_quote_records(spark, sf0001):
     responses = spark.read.parquet(f"{sf0001}/snapshot_responses.parquet")
-    records = response_records(responses)
+    files = response_files(responses)
     path = work_folder(spark, "test-landed")
-    write_landed_records(records, path)
-    back = read_landed_snapshots(spark, path).select(
-        "trade_date", F.col("file_id").alias("response_id"), "pos", "code", "opening_price",
-        "highest_price", "lowest_price", "closing_price", "trade_volume")
-    assert back.exceptAll(records).count() == 0 and records.exceptAll(back).count() == 0
+    write_quote_files(files, path)
+    back = read_quote_files(spark, path)
+    assert back.exceptAll(files).count() == 0 and files.exceptAll(back).count() == 0
+    assert sorted(map(str, read_snapshots(back).collect())) == sorted(map(str, read_snapshots(files).collect()))
+    assert read_snapshots(back).where("name is not null and trade_date is not null").count() > 0
 
 
 def test_in_order_incremental_loads_equal_one_load(spark, sf0001):
