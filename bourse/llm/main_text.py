@@ -4,12 +4,15 @@ Every node of a page's tree gets a density: its characters per tag, lowered by
 the share of them that are links.  A node's density sum adds up its children's
 densities, so it is largest where many dense blocks meet: at the article.  From
 there the choice widens towards the body for as long as nodes are at least as
-dense as the body itself, the least dense place on the way.
+dense as the body itself, the least dense place on the way.  An article may lie
+in several places, so what stands beside the chosen part and is dense too, or is
+its title, belongs to it.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -19,12 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content is no text of the page.
-LEFT_OUT = frozenset("script style noscript template head button select textarea iframe svg canvas audio video object".split())
+LEFT_OUT = frozenset("script style noscript template head title button select textarea iframe svg canvas audio video object".split())
+#: Elements that leave a head open; any other one, or text, ends it.
+IN_HEAD = frozenset("title meta link script style base noscript template".split())
 #: Elements around an article.
-AROUND = frozenset("nav header footer aside menu dialog".split())
-_WORDS = (r"(?:ads?|adverts?|advertisements?|banners?|promos?|sponsor(?:ed|s)?|sidebars?|menus?|nav(?:bar|igation)?|breadcrumbs?|"
-          r"cookies?|consent|notices?|newsletter|popups?|modals?|comments?|replies|disqus|share|sharing|social|related|footer|header|masthead|login|subscribe)\d*")
-_PARTS = r"(?:site|list|box|bar|block|section|area|body|links?|buttons?|widget|form|posts|articles|\d+)"
+AROUND = frozenset("nav header footer aside menu dialog form".split())
+#: A style that hides an element.
+HIDDEN = regex.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)")
+_WORDS = (r"(?:ads?|adsbygoogle|adverts?|advertisements?|banners?|promos?|sponsor(?:ed|s)?|sidebars?|menus?|nav(?:bar|igation)?|breadcrumbs?|"
+          r"cookies?|consent|notices?|newsletter|popups?|modals?|comments?|replies|disqus|share|sharing|social|related|footer|header|masthead|login|signup|subscribe)\d*")
+_PARTS = r"(?:site|list|box|bar|block|section|area|body|links?|buttons?|widget|form|posts|articles|container|wrapper|inner|content|user|reader|top|bottom|left|right|\d+)"
 #: Classes, ids and roles of menus, notices, adverts and comments.  Names such as has-sidebar, which tell of a layout, are none.
 NOISE = regex.compile(rf"(?:{_PARTS}[-_]+)*{_WORDS}(?:[-_]+(?:{_WORDS}|{_PARTS}))*")
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -34,6 +41,10 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
         "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 
 
+#: How dense, against the body, a part must be to belong to an article that lies beside it.
+BESIDE = 0.5
+
+
 class _Page(HTMLParser):
     """The tree of a page, with marks on the parts that are no main text unless the article lies in them."""
 
@@ -42,10 +53,13 @@ class _Page(HTMLParser):
         self.parent, self.tags, self.chars, self.links, self.link_tags = [-1], [0], [0], [0], [0]
         self.names, self.marked = [""], [False]
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # name, node, left out
+        self.names_open: dict[str, int] = defaultdict(int)
         self.pieces: list[tuple[int, int, str]] = []  # node, block, text
         self.block, self.body = 0, 0
 
     def handle_starttag(self, name: str, attrs: list) -> None:
+        if self.names_open["head"] and name not in IN_HEAD:
+            self._end({"head"}, set())
         if name in BLOCKS:
             self.block += 1
             self._end({"p"}, {"article", "section", "div", "td", "li", "blockquote", "body", "main"})
@@ -57,6 +71,7 @@ class _Page(HTMLParser):
             return
         _, above, skipped = self.open[-1]
         skipped = skipped and name != "body" or name in LEFT_OUT or name == "label" and self._within("form")
+        skipped = skipped or name not in ("html", "body") and any(k == "hidden" or k == "style" and v and HIDDEN.search(v) for k, v in attrs)
         node = above
         if not skipped:
             node = len(self.parent)
@@ -69,9 +84,13 @@ class _Page(HTMLParser):
                 self.body = node
         if name not in EMPTY:
             self.open.append((name, node, skipped))
+            self.names_open[name] += 1
 
     def _within(self, *names: str) -> bool:
-        return any(name in names for name, _, _ in self.open)
+        for name in names:
+            if self.names_open[name]:
+                return True
+        return False
 
     def _is_around(self, name: str, attrs: list) -> bool:
         """Whether an element's name, class, id or role says that it is no part of an article."""
@@ -92,26 +111,33 @@ class _Page(HTMLParser):
             self._end({name}, set())
 
     def _end(self, names: set[str], within: set[str]) -> None:
+        if not self._within(*names):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in names:
+                for name, _, _ in self.open[i:]:
+                    self.names_open[name] -= 1
                 del self.open[i:]
                 return
             if self.open[i][0] in within:
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._end({"head"}, set())
         _, node, skipped = self.open[-1]
         if not skipped:
             self.pieces.append((node, self.block, data))
             size = len(data.strip())
             self.chars[node] += size
-            if any(name == "a" for name, _, _ in self.open):
+            if self.names_open["a"]:
                 self.links[node] += size
 
     def leave_out(self) -> list[bool]:
         """Which nodes are no main text: marked ones with all inside, but never what encloses the page's longest article.
 
-        An article's own marks only tell that it may be a comment, so that another one goes first.
+        An article's own marks only tell that it may be a comment, so that another one goes first,
+        and it needs most of the page's text.  A form that holds so much is one around the page.
         """
         size = list(self.chars)
         for i in range(len(size) - 1, 0, -1):
@@ -119,7 +145,10 @@ class _Page(HTMLParser):
         articles = [i for i, name in enumerate(self.names) if name in ("main", "article")]
         kept = {self.body}
         if articles:
-            kept.add(max(articles, key=lambda i: (not self.marked[i], size[i], -i)))
+            main = max(articles, key=lambda i: (not self.marked[i], size[i], -i))
+            if not self.marked[main] or 2 * size[main] > size[0]:
+                kept.add(main)
+        kept.update(i for i, name in enumerate(self.names) if name == "form" and 2 * size[i] > size[0])
         for node in list(kept):
             while node > 0:
                 kept.add(node)
@@ -127,7 +156,7 @@ class _Page(HTMLParser):
         out = [False] * len(size)
         for i in range(1, len(size)):
             above = self.parent[i]
-            out[i] = i not in kept and (out[above] or self.marked[i] and self.names[i] != "article")
+            out[i] = i not in kept and (out[above] or self.marked[i])
             if out[i]:
                 self.chars[i] = self.links[i] = 0
             else:
@@ -166,9 +195,20 @@ def main_text(html: str | None) -> str:
         if density[node] >= threshold:
             chosen = node
         node = page.parent[node]
+    # Where all of the body is chosen, its parts are still looked at one by one, and lists of links go.
+    whole = chosen <= page.body
+    around, node = set(), chosen if whole else page.parent[chosen]
+    while node >= 0:
+        around.add(node)
+        node = page.parent[node]
     inside = [False] * len(density)
     for i in range(len(density)):
-        inside[i] = not out[i] and (i == chosen or i > 0 and inside[page.parent[i]])
+        above = page.parent[i]
+        if i != chosen and above in around and i not in around:
+            dense = whole or density[i] >= threshold * BESIDE or page.names[i] == "h1"
+            inside[i] = not out[i] and dense and 3 * page.links[i] <= (2 if whole else 1) * page.chars[i]
+        else:
+            inside[i] = not out[i] and (i == chosen or i > 0 and inside[above])
     found: list[str] = []
     last = None
     for node, block, text in page.pieces:

@@ -82,6 +82,38 @@ def test_main_text_keeps_articles_in_marked_parts():
     assert main_text(f"<body><div class=sidebar><h1>Title</h1><article>{body}</article></div></body>") == f"Title {text}"
 
 
+def test_main_text_keeps_articles_in_several_places():
+    first, second = ("<p>" + " ".join(f"{w}{i} of some words." for i in range(9)) + "</p>" for w in ("one", "two"))
+    text = " ".join(x[3:-4] for x in (first, second))
+    for page in (f"<div>{first}</div><div>{second}</div>", f"<article>{first}</article><article>{second}</article>", f"<div>{first}{first}</div><section><div>{second}</div></section>"):
+        want = text if page.count(first) == 1 else f"{first[3:-4]} {text}"
+        assert main_text(f"<body><nav><a href=x>Home</a></nav>{page}<footer>f</footer></body>") == want
+    assert main_text(f"<body><h1>Title</h1><div>{first}{second}</div></body>") == f"Title {text}"
+    links = "<ul>" + "<li><a href=x>Another story of some words</a></li>" * 9 + "</ul>"
+    assert main_text(f"<body><div>{first}</div>{links}<div>{second}</div></body>") == text
+
+
+def test_main_text_leaves_out_forms_adverts_and_hidden_parts():
+    body = "".join(f"<p>Sentence {i} of an article about rivers, boats and bridges.</p>" for i in range(6))
+    text = " ".join(f"Sentence {i} of an article about rivers, boats and bridges." for i in range(6))
+    noise = "<p>Some words that are no part of it, though they are many and dense.</p>"
+    around = [f"<form>{noise}<input></form>", f"<div hidden>{noise}</div>", f"<div style='color:red; display: none'>{noise}</div>", f"<article class=comment>{noise}</article>", "<title>No text</title>"]
+    around += [f"<div class='{c}'>{noise}</div>" for c in ("ad-container", "adsbygoogle", "newsletter-signup", "user-comments", "cookie-banner-wrapper")]
+    for part in around:
+        for page in (f"<body>{part}<article>{body}</article></body>", f"<body><article>{body}{part}</article></body>", f"<body><div>{body}</div>{part}</body>"):
+            assert main_text(page) == text, page
+    assert main_text(f"<form id=all><div>{body}</div></form>") == text
+    assert main_text(f"<html><head><title>t</title><meta name=a><p>{text}") == text
+    assert main_text(f"<head><style>p</style>{text}") == text
+
+
+def test_main_text_of_many_unclosed_tags():
+    import time
+    start = time.perf_counter()
+    assert main_text("<div><b>" * 50_000 + "words</i>" * 1000) == "words" * 1000
+    assert time.perf_counter() - start < 20
+
+
 def test_url_rules(spark):
     cases = {
         "http://a.net/x": ("net/", "block"), "https://WWW.Example.net/en/1?q#f": ("example.net/en/", "allow"), "http://example.net/en": ("net/", "block"),
