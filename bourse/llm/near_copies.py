@@ -37,6 +37,8 @@ from bourse.llm.words import NOT_SPACE, blocks, hashed_words, mixed
 
 #: Elements a task gathers before it sends them on.
 GATHER = 2_000_000
+#: Characters of text for each hash range, so that what a range holds does not grow with the corpus.
+RANGE_CHARS = 16_000_000
 #: Orderings under which a pair must share front elements.
 ORDERINGS = 3
 #: Other hashes by which groups of near copies are tied to their smallest id.
@@ -170,7 +172,7 @@ def shingle_groups(docs: DataFrame, size: int = 5, percent: int = 75, ranges: in
     a doc_id are one document with several texts and get one component.  Rows
     without a doc_id are documents of their own; component_id is null if no
     document of the group has one.  Other columns are ignored.  `ranges` is the
-    number of hash ranges, by default the session's shuffle partitions.
+    number of hash ranges, by default one for every 16 million characters of text.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     named, others = docs.where("doc_id is not null"), unnamed(docs)
@@ -185,8 +187,7 @@ def shingle_groups(docs: DataFrame, size: int = 5, percent: int = 75, ranges: in
 
 def _groups(docs: DataFrame, size: int, percent: int, ranges: int | None) -> DataFrame:
     """The same for documents that all have a doc_id."""
-    spark = docs.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // RANGE_CHARS + 1
     asked = saved(docs.mapInPandas(_questions(size, percent, ranges), "part long, batch long, elements binary, sizes binary, marks binary, about binary"),
                   "shingles")
     answered = (asked.where("part is not null").select("part", "batch", "elements", "sizes", "marks").groupBy("part")
