@@ -279,3 +279,45 @@ def test_listing_jobs_match_a_regex_reading(spark, sf001, scale):
     got_master = {(r.market, r.section, r.symbol, r.name, r.isin)
                   for r in P.security_master(spark, folder).collect()}
     assert got_master == want_master
+
+
+def test_report_tables_by_width(spark):
+    # Made-up tables of several widths under each market-wide kind.
+    row = lambda n: [str(i) for i in range(n)]
+    page = _page(*(_table([row(n), row(n)]) for n in (5, 6, 10, 11, 12, 20, 21)))
+    at = dt.datetime(2024, 1, 1)
+    kinds = ["revenue_market", "balance_market", "income_market", "dividend_market", "BalanceSheet"]
+    pages = spark.createDataFrame([(i, k, None, 2023, 1, at, "utf-8", page) for i, k in enumerate(kinds)], PAGE_SCHEMA)
+    got = sorted(tuple(r) for r in FI.select_report_tables(pages).collect())
+    widths = {"revenue_market": [6, 10, 11], "balance_market": [11, 12, 20, 21], "income_market": [11, 12, 20, 21], "dividend_market": [6, 10, 11, 12, 20]}
+    order = (5, 6, 10, 11, 12, 20, 21)
+    assert got == sorted((kinds.index(k), k, 2023, 1, order.index(n), n, 2) for k, found in widths.items() for n in found)
+
+
+def test_income_summary_maps_alternative_headers(spark):
+    heads = [["公司代號", "公司名稱", *"abcd", "本期淨利（淨損）", "其他綜合損益（淨額）", "本期綜合損益總額", *"ef"],
+             ["公司名稱", "公司代號", *"abcd", "本期稅後淨利（淨損）", "本期其他綜合損益（稅後淨額）", "本期綜合損益總額（稅後）", *"ef"]]
+    page = _page(_table([["1101", "甲", *"1234", "1,000", "-20", "980", *"56"]], header=heads[0]),
+                 _table([["乙", "1102", *"1234", "5", "--", "", *"56"]], header=heads[1]))
+    pages = spark.createDataFrame([(9, "income_market", None, 2023, 2, dt.datetime(2024, 1, 1), "utf-8", page)], PAGE_SCHEMA)
+    number = lambda x: None if x is None else float(x)
+    got = sorted((r.symbol, r.name, r.year, r.season, number(r.net_income), number(r.other_comprehensive), number(r.total_comprehensive))
+                 for r in FI.income_summary(pages).collect())
+    assert got == [("1101", "甲", 2023, 2, 1000.0, -20.0, 980.0), ("1102", "乙", 2023, 2, 5.0, None, None)]
+
+
+def test_dividend_listing_stacks_raw_rows(spark):
+    first, second = [f"h{i}" for i in range(6)], [f"g{i}" for i in range(7)]
+    page = _page(NOTE, _table([["1 - a", *"12345"], ["1 - a", *"12345"]], header=first), _table([["2 - b", *"123456"]], header=second))
+    pages = spark.createDataFrame([(4, "dividend_market", None, 2022, 0, dt.datetime(2024, 1, 1), "utf-8", page)], PAGE_SCHEMA)
+    got = sorted((r.page_id, r.year, r.table_idx, r.row_idx, r.headers, r.cells) for r in FI.dividend_listing(pages).collect())
+    assert got == [(4, 2022, 1, 0, [first], ["1 - a", *"12345"]), (4, 2022, 1, 1, [first], ["1 - a", *"12345"]), (4, 2022, 2, 0, [second], ["2 - b", *"123456"])]
+
+
+def test_statement_lines_come_from_the_statement_table(spark):
+    got = {(r.kind, r.row_idx): (r.page_id, r.symbol, r.year, r.period, r.label, r.cells) for r in FI.statement_lines(_company_pages(spark)).collect()}
+    assert len(got) == 4 + 3 + 1 + 2
+    assert got["BalanceSheet", 1] == (1, "A", 2023, 4, "資產總額", ["資產總額", "1,000", "", "900", ""])
+    assert got["ProfitAndLose", 2][4:] == ("基本每股盈餘", ["基本每股盈餘", "5", "", "", ""])
+    assert got["HoldingShare", 1][:5] == (4, "A", 2023, 12, "全體董監持股合計")
+    assert got["Dividend", 0][4] == "113/06/15"
