@@ -1,5 +1,6 @@
 """Benchmark passages, encoding, main text, URL rules, pseudonyms and token counts."""
 
+import hashlib
 import random
 import re
 
@@ -192,3 +193,19 @@ def test_tokens_of_millions_of_spaces_are_counted(docs_of, ranks):
     text = "a" + " " * 2_000_000 + "b" + "\n" * 150_000
     counted = token_lengths.encoded_lengths(docs_of([(1, text), (2, "a  b")]), ranks, byte_pairs.PATTERN).collect()
     assert [r.n_tokens for r in counted] == [len(byte_pairs.Vocabulary(ranks).encode(t)) for t in (text, "a  b")]
+
+
+def test_digests_of_tokens_and_benchmark_items(spark, tmp_path, ranks):
+    """The job's digests follow from ids, bytes and item ids as plain Python joins them."""
+    from bourse.llm import queries
+    passage = "Alpha beta gamma delta epsilon zeta eta theta iota kappa"
+    rows = [(1, f"so {passage.lower()} and more"), (2, None), (3, "Größe, two words")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("b", passage), ("a2", f"{passage} lambda"), ("a", "two words"), ("c", None)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    sha = lambda data: hashlib.sha256(data if isinstance(data, bytes) else data.encode()).hexdigest()
+    own = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokens = {i: own.encode_ordinary(t or "") for i, t in rows}
+    got = {tuple(r) for r in queries.token_ids(spark, str(tmp_path)).collect()}
+    assert got == {(i, len(tokens[i]), sha(" ".join(map(str, tokens[i]))), sha((t or "").encode())) for i, t in rows}
+    leaks = {tuple(r) for r in queries.benchmark_leaks(spark, str(tmp_path)).collect()}
+    assert leaks == {(1, 13, 10, 2, sha("a2,b"), True), (2, 0, 0, 0, sha(""), False), (3, 3, 2, 1, sha("a"), True)}
