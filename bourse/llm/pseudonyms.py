@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 
 ROUNDS = 10
 _SETS = {c: s for s in (string.digits, string.ascii_lowercase, string.ascii_uppercase) for c in s}
+_HEX = {c: s for s in (string.digits, "abcdef", "ABCDEF") for c in s}
 _DAYS = date(1900, 1, 1), (date(2100, 1, 1) - date(1900, 1, 1)).days
 
 #: Characters of an account number, by country.
@@ -56,17 +57,17 @@ def permuted(value: int, size: int, key: bytes, kind: str, undo: bool = False) -
             return value
 
 
-def _permute_characters(text: str, key: bytes, kind: str, undo: bool) -> str:
+def _permute_characters(text: str, key: bytes, kind: str, undo: bool, sets: dict[str, str] = _SETS) -> str:
     """Digits become digits and letters letters of the same case; signs stay."""
     value, size = 0, 1
     for c in text:
-        if c in _SETS:
-            value, size = value * len(_SETS[c]) + _SETS[c].index(c), size * len(_SETS[c])
+        if c in sets:
+            value, size = value * len(sets[c]) + sets[c].index(c), size * len(sets[c])
     value, out = permuted(value, size, key, kind, undo), []
     for c in reversed(text):
-        if c in _SETS:
-            value, at = divmod(value, len(_SETS[c]))
-            c = _SETS[c][at]
+        if c in sets:
+            value, at = divmod(value, len(sets[c]))
+            c = sets[c][at]
         out.append(c)
     return "".join(reversed(out))
 
@@ -115,16 +116,28 @@ def _ip(text: str, key: bytes, undo: bool) -> str | None:
 
 
 def _date(order: str) -> Callable[[str, bytes, bool], str | None]:
+    """Changes dates whose parts stand in this order.
+
+    A part of one digit stays one, and a month before its day stays before a day
+    above 12, so the new date reads the same way.
+    """
+
     def change(text: str, key: bytes, undo: bool) -> str | None:
         parts = dict(zip(order, regex.findall(r"\d+", text)))
+        fits = lambda d: (d.month < 10 or len(parts["m"]) > 1) and (d.day < 10 or len(parts["d"]) > 1) and (order != "mdy" or d.day > 12)
         try:
-            days = (date(int(parts["y"]), int(parts["m"]), int(parts["d"])) - _DAYS[0]).days
+            old = date(int(parts["y"]), int(parts["m"]), int(parts["d"]))
         except ValueError:
             return None
-        if not 0 <= days < _DAYS[1]:
+        days = (old - _DAYS[0]).days
+        if not 0 <= days < _DAYS[1] or not fits(old):
             return None
-        new = _DAYS[0] + timedelta(permuted(days, _DAYS[1], key, "date", undo))
-        left = iter({"y": f"{new.year}", "m": f"{new.month:02d}", "d": f"{new.day:02d}"}[k] for k in order)
+        while True:
+            days = permuted(days, _DAYS[1], key, "date", undo)
+            new = _DAYS[0] + timedelta(days)
+            if fits(new):
+                break
+        left = iter({"y": f"{new.year}", "m": f"{new.month:0{len(parts['m'])}d}", "d": f"{new.day:0{len(parts['d'])}d}"}[k] for k in order)
         return regex.sub(r"\d+", lambda _: next(left), text)
 
     return change
@@ -134,15 +147,26 @@ def _characters(kind: str) -> Callable[[str, bytes, bool], str]:
     return lambda text, key, undo: _permute_characters(text, key, kind, undo)
 
 
+#: Country codes of phone numbers: of one digit, of two, else of three.
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+#: A day, a month and a year, the first two in either order.
+DAY = r"(?<![\d./])(?P<value>\d{1,2}(?P<sign>[./])\d{1,2}(?P=sign)(?:19|20)\d{2})(?![\d/])"
+
 #: Kinds of values, in the order they are tried where several start: how they look, and how they are checked and changed.
 KINDS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
     "email": (r"(?<=(?<![\w.+-])(?P<value>[A-Za-z0-9][A-Za-z0-9.+_-]*))@(?=[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", _characters("email")),
-    "secret": (r"(?i)\b(?:token|secret|password|api[_-]?key)\s*[=:]\s*[\"']?(?P<value>[A-Za-z0-9]{16,})", _characters("secret")),
+    "secret": (r"(?i)\b(?:token|secret|passw(?:or)?d|api[_-]?key)\s*[=:]\s*[\"']?"
+               r"(?P<value>[A-Za-z0-9]{16,}(?![\w@#$%^&*!+=-])|(?=[^\s\"']*[\d@#$%^&*!_+])[^\s\"'<>,;]{7,}[\w@#$%^&*!+=-])", _characters("secret")),
+    "key": (r"\b(?:gh[pousr]_|github_pat_|glpat-|sk-|xox[abprs]-|AKIA)(?P<value>[A-Za-z0-9_-]{16,})", _characters("secret")),
     "iban": (r"\b(?P<value>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _iban),
     "date": (r"(?<![\d.-])(?P<value>(?:19|20)\d{2}-\d{2}-\d{2})(?![\d-])", _date("ymd")),
-    "day": (r"(?<![\d./])(?P<value>\d{2}(?P<sign>[./])\d{2}(?P=sign)(?:19|20)\d{2})(?![\d/])", _date("dmy")),
+    "day": (DAY, _date("dmy")),
+    "month": (DAY, _date("mdy")),
     "ip": (r"(?<![\d.])(?P<value>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)", _ip),
-    "phone": (r"(?<![\w+])(?P<value>\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3})(?!\d)", _characters("phone")),
+    "ipv6": (r"(?<![\w:.])(?=[A-Fa-f:]*\d)(?P<value>(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
+             lambda text, key, undo: _permute_characters(text, key, "ipv6", undo, _HEX)),
+    "phone": (r"(?<![\w+])\+" + COUNTRY + r"[ -]?(?P<value>\(?\d{1,4}\)?(?:[ -]?\d{2,4}){2,3})(?!\d)", _characters("phone")),
+    "local phone": (r"(?<![\w(])(?P<value>\(\d{3}\) ?\d{3}-\d{4})(?!\d)", _characters("phone")),
 }
 _FORMS = [(kind, regex.compile(form)) for kind, (form, _) in KINDS.items()]
 #: Numbers in a row, and what is read as one card number of them however its digits are grouped.

@@ -171,6 +171,23 @@ def test_pseudonyms_of_numbers_beside_others():
         assert card not in new and pseudonyms.pseudonymise(new, key, undo=True) == (text, n)
 
 
+def test_pseudonyms_of_many_forms():
+    """Made-up values in the forms that documents write them in; all are replaced, and come back."""
+    key = b"k"
+    kept = {"(415) 555-0132": r"\(\d{3}\) \d{3}-\d{4}", "+1 415 555 0132": r"\+1 \d{3} \d{3} \d{4}", "+886 2 2345 6789": r"\+886 .*", "+4915123456789": r"\+49\d{11}",
+            "12/27/1984": r"(0\d|1[0-2])/(1[3-9]|[23]\d)/\d{4}", "1/2/1984": r"\d/\d/\d{4}", "3.11.1999": r"\d\.\d\d\.\d{4}",
+            "2001:db8:85a3:0:0:8a2e:370:7334": r"([0-9a-f]{1,4}:){7}[0-9a-f]{4}", "fe80::1ff:fe23:4567:890a": r"[a-f]{2}\d\d::.*",
+            "api_key=sk-proj-a1B2c3D4e5F6g7H8": r"api_key=[a-z]{2}-[a-z]{4}-\w{16}", "ghp_16C7e42F292c6912E7710c838347Ae178B4a": r"ghp_\w{36}",
+            'password: "hunter2!x@Y"': r'password: "[a-z]{6}\d!.@."'}
+    for value, form in kept.items():
+        text = f"see {value} here."
+        new, n = pseudonyms.pseudonymise(text, key)
+        assert n == 1 and new != text and re.fullmatch(f"see {form} here\\.", new), (text, new)
+        assert pseudonyms.pseudonymise(new, key, undo=True)[0] == text
+    for text in ("a password: something else.", "token = whatever", "the ratio 1:2 at 12:30:45", "31/31/1984 and 30/02/1984", "std::vector a::b"):
+        assert pseudonyms.pseudonymise(text, key) == (text, 0)
+
+
 def test_pseudonyms_of_odd_rows(docs_of):
     rows = pseudonyms.pseudonymised(docs_of([(1, None), (2, ""), (None, "97.51.17.173"), (3, "97.51.17.173")]), "k").collect()
     assert [r.n_replaced for r in rows] == [0, 0, 1, 1] and rows[0].text is None and rows[2].text == rows[3].text != "97.51.17.173"
