@@ -1,11 +1,12 @@
-"""Benchmark passages in training documents, found with a positional inverted index.
-
-The index is divided by document: each task indexes the words of the documents
-it reads, and every benchmark phrase is looked up there.  A phrase starts from
-the list of places of its rarest word.  That list, shifted to where the phrase
-would begin, is intersected with the lists of its other words, next rarest
-first, until it is empty or all words are confirmed.  Nothing is shuffled, and
-the phrases travel to the tasks in blocks of limited size.
+"""Benchmark passages in training documents, found with a distributed positional inverted index.
+
+Every word of the corpus has a place, one number for the whole corpus, and the
+index is a table of postings: a word, a segment of the corpus and the word's
+places there.  A passage starts from the places of its rarest word.  Those,
+shifted to where its next rarest word would stand, are looked up in that word's
+postings, and what is left in the postings of all its words.  Postings meet
+passages in Spark joins, so neither the corpus nor the benchmark has to fit one
+machine.  Words and passages are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -13,77 +14,101 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from bourse.llm.tables import saved
 from bourse.llm.words import ALPHANUMERIC, blocks, hashed_words
 
-#: Words of benchmark items that are sent to the tasks at a time.
-BLOCK_WORDS = 1_000_000
-
-
-class PositionalIndex:
-    """Where each word stands in a run of documents, as one sorted list of places per word."""
-
-    def __init__(self, words: np.ndarray, limits: np.ndarray):
-        self.places = np.argsort(words, kind="stable")
-        ordered = words[self.places]
-        self.starts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]) != 0)
-        self.words = ordered[self.starts]
-        self.sizes = np.diff(np.append(self.starts, len(words)))
-        self.stride = len(words) + 1
-        self.keys = np.repeat(np.arange(len(self.words)), self.sizes) * self.stride + self.places
-        self.document = np.repeat(np.arange(len(limits) - 1), np.diff(limits))
-
-    def find(self, phrases: np.ndarray, slop: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """(phrase number, first place) of each occurrence within one document.
-
-        With a `slop`, every word may stand up to so many places from where
-        the phrase would have it.
-        """
-        none = np.zeros(0, dtype=np.int64)
-        if not len(self.words) or not len(phrases):
-            return none, none
-        lists = np.minimum(np.searchsorted(self.words, phrases), len(self.words) - 1)
-        alive = np.flatnonzero((self.words[lists] == phrases).all(axis=1))
-        lists = lists[alive]
-        order = np.argsort(self.sizes[lists], axis=1, kind="stable")
-        rarest = np.take_along_axis(lists, order[:, :1], axis=1)[:, 0]
-        size = self.sizes[rarest]
-        phrase = np.repeat(np.arange(len(alive)), size)
-        nth = np.arange(len(phrase)) - np.repeat(np.cumsum(size) - size, size)
-        anchor = self.places[self.starts[rarest][phrase] + nth]
-        start = anchor - order[phrase, 0]
-        for k in range(1, phrases.shape[1]):
-            at = order[phrase, k]
-            base = lists[phrase, at] * self.stride
-            target = np.maximum(start + at - slop, 0)
-            found = self.keys[np.minimum(np.searchsorted(self.keys, base + target), len(self.keys) - 1)] - base
-            near = (found >= target) & (found <= np.minimum(start + at + slop, self.stride - 2))
-            near[near] = self.document[found[near]] == self.document[anchor[near]]
-            phrase, start, anchor = phrase[near], start[near], anchor[near]
-        return alive[phrase], start
-
-
-def _phrases(items: DataFrame, window: int, block_words: int) -> Iterator[tuple[list, dict]]:
-    """Blocks of item ids and, by length, their windows of words with the items' numbers."""
-    ids, found, held = [], {}, 0
-    for row in items.select("item_id", "text").where("item_id is not null and text is not null").toLocalIterator():
-        for _, block in blocks([row["text"]]):
-            words, _ = hashed_words(block, ALPHANUMERIC)
-            if len(words):
-                windows = np.lib.stride_tricks.sliding_window_view(words, min(window, len(words)))
-                found.setdefault(windows.shape[1], []).append((windows, np.full(len(windows), len(ids))))
-                ids.append(str(row["item_id"]))
-                held += windows.size
-        if held >= block_words * window:
-            yield ids, found
-            ids, found, held = [], {}, 0
-    if ids:
-        yield ids, found
-
-
-def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
+#: Places of a segment, as a power of two: no list of places is longer.
+SEGMENT_BITS = 17
+#: Parts in which the postings of one word meet the passages that start from it.
+PARTS = 16
+
+
+def positional_index(docs: DataFrame, gap: int, segment_bits: int = SEGMENT_BITS) -> DataFrame:
+    """The postings of docs (doc_id, text), and where each document stands.
+
+    Postings have word, segment, places (counted from the segment's first) and
+    n, their number.  Rows of documents have doc_id, first (the place of the
+    first word, different for each row) and n_words; those columns are null in
+    postings.  Between two documents lie at least `gap` empty places.
+    """
+    doc_id = docs.schema["doc_id"].dataType
+    schema = f"word long, segment long, n int, places array<int>, doc_id {doc_id.simpleString()}, first long, n_words long"
+
+    def rows(like: pa.DataType, size: int, **columns: pa.Array) -> pa.RecordBatch:
+        types = {"word": pa.int64(), "segment": pa.int64(), "n": pa.int32(), "places": pa.list_(pa.int32()), "doc_id": like, "first": pa.int64(), "n_words": pa.int64()}
+        return pa.RecordBatch.from_arrays([columns[c] if c in columns else pa.nulls(size, t) for c, t in types.items()], names=list(types))
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            ids = batch.column("doc_id")
+            for at, texts in blocks(batch.column("text").to_pylist()):
+                words, limits = hashed_words(texts, ALPHANUMERIC)
+                sizes = np.diff(limits)
+                first = free + limits[:-1] + gap * np.arange(len(texts))
+                free = int(first[-1] + sizes[-1]) + gap
+                yield rows(ids.type, len(texts), doc_id=ids.slice(at, len(texts)), first=pa.array(first), n_words=pa.array(sizes))
+                if not len(words):
+                    continue
+                order = np.argsort(words, kind="stable")
+                words, places = words[order].view(np.int64), (np.repeat(first - limits[:-1], sizes) + np.arange(len(words)))[order]
+                segments = places >> segment_bits
+                starts = np.flatnonzero((np.diff(words, prepend=~words[:1]) != 0) | (np.diff(segments, prepend=-1) != 0))
+                ends = np.append(starts, len(words)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array((places & ((1 << segment_bits) - 1)).astype(np.int32)))
+                yield rows(ids.type, len(starts), word=pa.array(words[starts]), segment=pa.array(segments[starts]), n=pa.array(np.diff(ends)), places=lists)
+
+    return docs.select("doc_id", "text").mapInArrow(index, schema)
+
+
+def passages(items: DataFrame, window: int) -> DataFrame:
+    """(item_id, passage, words) for every run of `window` words of the items, or a shorter item whole."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item_id, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist()):
+                words, _ = hashed_words([text.encode("utf-8", "surrogatepass")], ALPHANUMERIC)
+                if len(words):
+                    runs = np.lib.stride_tricks.sliding_window_view(words.view(np.int64), min(window, len(words)))
+                    for k in range(0, len(runs), 10_000):
+                        part = runs[k:k + 10_000]
+                        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * part.shape[1]), pa.array(part.ravel()))
+                        yield pa.RecordBatch.from_arrays([pa.array([item_id] * len(part), pa.string()), lists], names=["item_id", "words"])
+
+    found = items.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null")
+    return found.mapInArrow(cut, "item_id string, words array<long>").select("item_id", F.xxhash64("words").alias("passage"), "words")
+
+
+def _by_rarity(runs: DataFrame, postings: DataFrame) -> DataFrame:
+    """The words of each passage (passage, length, word, at), the rarest with nth 1; none of passages with a word that the corpus lacks."""
+    words = runs.dropDuplicates(["passage"]).select("passage", F.size("words").alias("length"), F.posexplode("words").alias("at", "word"))
+    known = postings.join(words.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.sum("n").alias("frequency"))
+    of_passage = Window.partitionBy("passage")
+    return (words.join(known, "word")
+            .withColumn("nth", F.row_number().over(of_passage.orderBy("frequency", "at")))
+            .withColumn("known", F.count("*").over(of_passage)).where("known = length").drop("known", "frequency"))
+
+
+def _confirmed(found: DataFrame, words: DataFrame, postings: DataFrame, slop: int, segment_bits: int) -> DataFrame:
+    """The found (passage, start, anchor) of which every given word stands in its place, or at most `slop` off."""
+    target = F.col("start") + F.col("at")
+    segments = F.sequence(F.shiftright(target - slop, segment_bits), F.shiftright(target + slop, segment_bits))
+    # Written, so that Spark knows its size and sends it to the postings where it is small.
+    wanted = saved(found.join(words, "passage").select("passage", "start", "anchor", "nth", "word", F.explode(segments).alias("segment"),
+                                                       target.alias("target")), "wanted-places")
+    place = F.col("target") - F.shiftleft("segment", segment_bits)
+    there = F.array_contains("places", place.cast("int")) if slop == 0 else F.exists("places", lambda x: F.abs(x - place) <= slop)
+    standing = (postings.join(wanted.select("word").distinct(), "word", "left_semi").join(wanted, ["word", "segment"]).where(there)
+                .groupBy("passage", "start", "anchor").agg(F.size(F.collect_set("nth")).alias("standing")))
+    return standing.join(words.groupBy("passage").agg(F.count("*").alias("standing")), ["passage", "standing"]).drop("standing")
+
+
+def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, segment_bits: int = SEGMENT_BITS) -> DataFrame:
     """For every row of docs (doc_id, text): its words, how many of them a benchmark passage covers, and the items.
 
     A word is a run of ASCII letters and digits and of any other characters
@@ -96,28 +121,30 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, slop: in
 
     Returns doc_id, n_words, n_hit and item_ids (array of text).
     """
-    context = docs.sparkSession.sparkContext
-    sent = []
-    for ids, found in _phrases(items, window, block_words):
-        sent.append(context.broadcast((np.array(ids), [(np.concatenate([w for w, _ in x]), np.concatenate([i for _, i in x])) for x in found.values()])))
-
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for first, texts in blocks(frame["text"]):
-                words, limits = hashed_words(texts, ALPHANUMERIC)
-                index, covered = PositionalIndex(words, limits), np.zeros(len(words) + 1, dtype=np.int64)
-                item_ids = [set() for _ in texts]
-                for block in sent:
-                    ids, phrases = block.value
-                    for windows, item in phrases:
-                        phrase, start = index.find(windows, slop)
-                        begin = np.maximum(start, 0)
-                        np.add.at(covered, begin, 1)
-                        np.add.at(covered, np.minimum(start + windows.shape[1], len(words)), -1)
-                        for d, i in set(zip(index.document[begin].tolist(), item[phrase].tolist())):
-                            item_ids[d].add(ids[i])
-                hit = np.append(0, np.cumsum(np.cumsum(covered[:-1]) > 0))
-                yield pd.DataFrame({"doc_id": frame["doc_id"].iloc[first:first + len(texts)].to_numpy(), "n_words": np.diff(limits),
-                                    "n_hit": hit[limits[1:]] - hit[limits[:-1]], "item_ids": [sorted(x) for x in item_ids]})
-
-    return docs.select("doc_id", "text").mapInPandas(search, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_hit long, item_ids array<string>")
+    index = saved(positional_index(docs, window + 2 * slop + 1, segment_bits), "postings")
+    postings = index.where("n is not null").select("word", "segment", "n", "places")
+    rows = index.where("n_words is not null").select("doc_id", "first", "n_words")
+    runs = saved(passages(items, window), "passages")
+    words = saved(_by_rarity(runs, postings), "passage-words")
+
+    # A frequent word's postings meet its passages in several parts.
+    rarest = words.where("nth = 1").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    anchors = (postings.withColumn("part", (F.col("segment") % PARTS).cast("int")).join(rarest, ["word", "part"])
+               .select("passage", "at", F.shiftleft("segment", segment_bits).alias("base"), F.explode("places").alias("place"))
+               .select("passage", (F.col("base") + F.col("place") - F.col("at")).alias("start"), (F.col("base") + F.col("place")).alias("anchor")))
+    likely = _confirmed(anchors, words.where("nth = least(2, length)"), postings, slop, segment_bits)
+    found = _confirmed(likely, words, postings, slop, segment_bits)
+
+    spans = rows.where("n_words > 0").select("first", (F.col("first") + F.col("n_words")).alias("last"))
+    spans = spans.withColumn("segment", F.explode(F.sequence(F.shiftright("first", segment_bits), F.shiftright(F.col("last") - 1, segment_bits))))
+    hits = saved(found.join(words.where("nth = 1").select("passage", "length"), "passage").withColumn("segment", F.shiftright("anchor", segment_bits))
+                 .join(spans, "segment").where("anchor >= first and anchor < last")
+                 .select("first", "passage", F.greatest("start", "first").alias("start"), F.least(F.col("start") + F.col("length"), "last").alias("end")), "passage-hits")
+    before = F.max("end").over(Window.partitionBy("first").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    covered = (hits.groupBy("first", "start").agg(F.max("end").alias("end"))
+               .select("first", F.greatest(F.col("end") - F.greatest("start", F.coalesce(before, "start")), F.lit(0)).alias("new"))
+               .groupBy("first").agg(F.sum("new").alias("n_hit")))
+    named = (hits.select("first", "passage").distinct().join(runs.select("passage", "item_id").distinct(), "passage")
+             .groupBy("first").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
+    return (rows.join(covered.join(named, "first"), "first", "left")
+            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))

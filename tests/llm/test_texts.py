@@ -36,8 +36,8 @@ def test_benchmark_hits_match_scanning_every_place(spark, docs_of):
                     found.add(i)
         want.add((doc_id, len(own), len(hit), tuple(sorted(found))))
     table = spark.createDataFrame(items, "item_id string, text string")
-    for block_words in (1, 10**6):
-        got = benchmark_hits(docs_of(docs), table, block_words=block_words).collect()
+    for segment_bits in (3, 17):
+        got = benchmark_hits(docs_of(docs), table, segment_bits=segment_bits).collect()
         assert {(r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids)) for r in got} == want
 
 
