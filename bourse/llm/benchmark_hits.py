@@ -2,7 +2,7 @@
 
 Every word of the corpus has a place, one number for the whole corpus, and the
 index is a table of postings: a word, a segment of the corpus and the word's
-places there.  A passage starts from the places of its rarest word.  Those,
+places there.  Words that no benchmark item holds are left out of it.  A passage starts from the places of its rarest word.  Those,
 shifted to where its next rarest word would stand, are looked up in that word's
 postings, and what is left in the postings of all its words.  Postings meet
 passages in Spark joins, so neither the corpus nor the benchmark has to fit one
@@ -23,20 +23,38 @@ from bourse.llm.tables import saved
 from bourse.llm.words import ALPHANUMERIC, blocks, hashed_words
 
 #: Places of a segment, as a power of two: no list of places is longer.
-SEGMENT_BITS = 17
+SEGMENT_BITS = 18
+#: Bytes of text indexed together: the more, the fewer postings.
+INDEXED_BYTES = 1 << 21
+#: Bits, as a power of two, of the table that tells the words of the benchmark.
+WORD_BITS = 24
 #: Parts in which the postings of one word meet the passages that start from it.
 PARTS = 16
 
 
-def positional_index(docs: DataFrame, gap: int, segment_bits: int = SEGMENT_BITS) -> DataFrame:
+def word_table(words: DataFrame) -> np.ndarray:
+    """Which values the last bits of words (word) take, as packed bits: 2 MB, however many words there are."""
+    value = F.col("word").bitwiseAND((1 << WORD_BITS) - 1) + 1
+    parts = words.groupBy(F.bitmap_bucket_number(value).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits"))
+    table = np.zeros((1 << WORD_BITS) // 8, dtype=np.uint8)
+    for part, bits in parts.collect():
+        table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+    return table
+
+
+def positional_index(docs: DataFrame, gap: int, segment_bits: int = SEGMENT_BITS, asked: np.ndarray | None = None) -> DataFrame:
     """The postings of docs (doc_id, text), and where each document stands.
 
+    With `asked`, a table made by `word_table`, nearly all words beyond those
+    of the table have no postings.
+
     Postings have word, segment, places (counted from the segment's first) and
     n, their number.  Rows of documents have doc_id, first (the place of the
     first word, different for each row) and n_words; those columns are null in
     postings.  Between two documents lie at least `gap` empty places.
     """
     doc_id = docs.schema["doc_id"].dataType
+    sent = docs.sparkSession.sparkContext.broadcast(asked)
     schema = f"word long, segment long, n int, places array<int>, doc_id {doc_id.simpleString()}, first long, n_words long"
 
     def rows(like: pa.DataType, size: int, **columns: pa.Array) -> pa.RecordBatch:
@@ -45,18 +63,23 @@ def positional_index(docs: DataFrame, gap: int, segment_bits: int = SEGMENT_BITS
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free = TaskContext.get().partitionId() << 40
+        member = None if sent.value is None else np.unpackbits(sent.value, bitorder="little").view(bool)
         for batch in batches:
             ids = batch.column("doc_id")
-            for at, texts in blocks(batch.column("text").to_pylist()):
+            for at, texts in blocks(batch.column("text").to_pylist(), INDEXED_BYTES):
                 words, limits = hashed_words(texts, ALPHANUMERIC)
                 sizes = np.diff(limits)
                 first = free + limits[:-1] + gap * np.arange(len(texts))
                 free = int(first[-1] + sizes[-1]) + gap
                 yield rows(ids.type, len(texts), doc_id=ids.slice(at, len(texts)), first=pa.array(first), n_words=pa.array(sizes))
+                places = np.repeat(first - limits[:-1], sizes) + np.arange(len(words))
+                if member is not None:
+                    kept = member[words & np.uint64(len(member) - 1)]
+                    words, places = words[kept], places[kept]
                 if not len(words):
                     continue
                 order = np.argsort(words, kind="stable")
-                words, places = words[order].view(np.int64), (np.repeat(first - limits[:-1], sizes) + np.arange(len(words)))[order]
+                words, places = words[order].view(np.int64), places[order]
                 segments = places >> segment_bits
                 starts = np.flatnonzero((np.diff(words, prepend=~words[:1]) != 0) | (np.diff(segments, prepend=-1) != 0))
                 ends = np.append(starts, len(words)).astype(np.int32)
@@ -87,7 +110,7 @@ def passages(items: DataFrame, window: int) -> DataFrame:
 def _by_rarity(runs: DataFrame, postings: DataFrame) -> DataFrame:
     """The words of each passage (passage, length, word, at), the rarest with nth 1; none of passages with a word that the corpus lacks."""
     words = runs.dropDuplicates(["passage"]).select("passage", F.size("words").alias("length"), F.posexplode("words").alias("at", "word"))
-    known = postings.join(words.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.sum("n").alias("frequency"))
+    known = postings.groupBy("word").agg(F.sum("n").alias("frequency"))
     of_passage = Window.partitionBy("passage")
     return (words.join(known, "word")
             .withColumn("nth", F.row_number().over(of_passage.orderBy("frequency", "at")))
@@ -103,7 +126,7 @@ def _confirmed(found: DataFrame, words: DataFrame, postings: DataFrame, slop: in
                                                        target.alias("target")), "wanted-places")
     place = F.col("target") - F.shiftleft("segment", segment_bits)
     there = F.array_contains("places", place.cast("int")) if slop == 0 else F.exists("places", lambda x: F.abs(x - place) <= slop)
-    standing = (postings.join(wanted.select("word").distinct(), "word", "left_semi").join(wanted, ["word", "segment"]).where(there)
+    standing = (postings.join(wanted, ["word", "segment"]).where(there)
                 .groupBy("passage", "start", "anchor").agg(F.size(F.collect_set("nth")).alias("standing")))
     return standing.join(words.groupBy("passage").agg(F.count("*").alias("standing")), ["passage", "standing"]).drop("standing")
 
@@ -121,10 +144,11 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, slop: in
 
     Returns doc_id, n_words, n_hit and item_ids (array of text).
     """
-    index = saved(positional_index(docs, window + 2 * slop + 1, segment_bits), "postings")
+    runs = saved(passages(items, window), "passages")
+    asked = word_table(runs.select(F.explode("words").alias("word")))
+    index = saved(positional_index(docs, window + 2 * slop + 1, segment_bits, asked), "postings")
     postings = index.where("n is not null").select("word", "segment", "n", "places")
     rows = index.where("n_words is not null").select("doc_id", "first", "n_words")
-    runs = saved(passages(items, window), "passages")
     words = saved(_by_rarity(runs, postings), "passage-words")
 
     # A frequent word's postings meet its passages in several parts.
