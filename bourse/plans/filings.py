@@ -8,6 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bourse.operators import correlations as CO
 from bourse.operators import filings as FI
 from bourse.operators import listings as LI
 from bourse.operators import ratios as RA
@@ -144,6 +145,11 @@ def quote_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return LI.quote_gaps(_listings(spark, folder), read_table(spark, folder, "market_sessions"), arrived[0].union(arrived[1]))
 
 
+def related_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """For each common share, the ten others whose prices move most like its own."""
+    return CO.related_shares(read_table(spark, folder, "bar_history"), LI.common_shares(_listings(spark, folder)))
+
+
 def director_holding_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Month-over-month change in directors' total holdings per company."""
     return FI.director_holding_changes(_filings(spark, folder))
