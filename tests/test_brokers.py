@@ -372,4 +372,14 @@ def test_payloads_are_decoded_once(spark, sf0001, monkeypatch, job):
     whole = SRC.report_text
     monkeypatch.setattr(SRC, "report_text", lambda reports: decoded.append(1) or whole(reports))
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert len(decoded) == 1 and plan.count("ArrowEvalPython") <= 1
+    assert len(decoded) == 1 and plan.count("EvalPython") <= 1
+
+
+@pytest.mark.parametrize("job", [P.broker_buying_streaks], ids=lambda job: job.__name__)
+def test_reports_are_decoded_a_few_at_a_time(spark, sf0001, monkeypatch, job):
+    """Payloads are large: a Python worker never gets an Arrow batch of thousands of them."""
+    from bourse.sources import broker_reports as SRC
+    plans, write = [], SRC.written_once
+    monkeypatch.setattr(SRC, "written_once", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, name))
+    job(spark, sf0001)
+    assert len(plans) == 1 and "BatchEvalPython" in plans[0] and "ArrowEvalPython" not in plans[0]
