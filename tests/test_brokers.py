@@ -383,3 +383,9 @@ def test_reports_are_decoded_a_few_at_a_time(spark, sf0001, monkeypatch, job):
     monkeypatch.setattr(SRC, "written_once", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, name))
     job(spark, sf0001)
     assert len(plans) == 1 and "BatchEvalPython" in plans[0] and "ArrowEvalPython" not in plans[0]
+
+
+def test_documents_are_decoded_a_few_at_a_time(spark, sf0001):
+    from bourse.plans.documents import decode_documents
+    plan = decode_documents(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BatchEvalPython") >= 3 and "ArrowEvalPython" not in plan
