@@ -375,7 +375,7 @@ def test_payloads_are_decoded_once(spark, sf0001, monkeypatch, job):
     assert len(decoded) == 1 and plan.count("EvalPython") <= 1
 
 
-@pytest.mark.parametrize("job", [P.broker_buying_streaks, P.top_net_buyers], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [P.broker_buying_streaks, P.top_net_buyers, P.approx_active_brokers], ids=lambda job: job.__name__)
 def test_reports_are_decoded_a_few_at_a_time(spark, sf0001, monkeypatch, job):
     """Payloads are large: a Python worker never gets an Arrow batch of thousands of them."""
     from bourse.sources import broker_reports as SRC
