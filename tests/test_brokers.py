@@ -375,7 +375,14 @@ def test_payloads_are_decoded_once(spark, sf0001, monkeypatch, job):
     assert len(decoded) == 1 and plan.count("EvalPython") <= 1
 
 
-@pytest.mark.parametrize("job", [P.broker_buying_streaks, P.top_net_buyers, P.approx_active_brokers], ids=lambda job: job.__name__)
+def _load_as_batch(spark, sf0001):
+    """The reports of a folder as one batch of the stream."""
+    from bourse.session import work_folder
+    from bourse.streaming.brokers import load_report_batch
+    load_report_batch(spark, spark.read.parquet(f"{sf0001}/broker_reports.parquet"), work_folder(spark, "stream"), 0)
+
+
+@pytest.mark.parametrize("job", [P.broker_buying_streaks, P.top_net_buyers, P.approx_active_brokers, _load_as_batch], ids=lambda job: job.__name__)
 def test_reports_are_decoded_a_few_at_a_time(spark, sf0001, monkeypatch, job):
     """Payloads are large: a Python worker never gets an Arrow batch of thousands of them."""
     from bourse.sources import broker_reports as SRC
