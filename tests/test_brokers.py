@@ -382,7 +382,7 @@ def _load_as_batch(spark, sf0001):
     load_report_batch(spark, spark.read.parquet(f"{sf0001}/broker_reports.parquet"), work_folder(spark, "stream"), 0)
 
 
-@pytest.mark.parametrize("job", [P.broker_buying_streaks, P.top_net_buyers, P.approx_active_brokers, _load_as_batch, P.broker_concentration], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [P.broker_buying_streaks, P.top_net_buyers, P.approx_active_brokers, _load_as_batch, P.broker_concentration, P.broker_gains], ids=lambda job: job.__name__)
 def test_reports_are_decoded_a_few_at_a_time(spark, sf0001, monkeypatch, job):
     """Payloads are large: a Python worker never gets an Arrow batch of thousands of them."""
     from bourse.sources import broker_reports as SRC
