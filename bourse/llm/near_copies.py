@@ -15,7 +15,8 @@ if it does so under several different orderings:
    first compared with the smallest id of the same least hash, then with single
    members of the largest group around, which joins large groups of near copies
    along a few links.  All pairs still apart that share front elements are then
-   compared exactly.
+   compared exactly: one by one where few documents share an element, and as
+   blocks of documents where very many do, without a row for each pair.
 
 Only groups matter for deduplication, so pairs inside a group that is already
 joined are not listed; no link between groups is lost.
@@ -43,6 +44,10 @@ RANGE_CHARS = 16_000_000
 ORDERINGS = 3
 #: Other hashes by which groups of near copies are tied to their smallest id.
 TIES = 6
+#: Documents that share an element before they are compared as blocks.
+CROWD = 200
+#: Documents of a block.
+BLOCK = 2000
 
 
 def shingle_sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
@@ -241,7 +246,8 @@ def _near_links(docs: DataFrame, near: DataFrame, size: int, percent: int) -> Da
     open_ = _open_lists(lists, roots)
     links = saved(links.union(_similar(open_.where("root <> main.root").select(F.col("main.one").alias("a"), F.col("doc_id").alias("b")).distinct(), whole, percent)), "links")
     open_ = saved(_open_lists(lists, connected(links)), "lists")
-    a, b = open_.where("root <> main.root").alias("a"), open_.alias("b")
+    few = open_.where(F.col("times") <= CROWD)
+    a, b = few.where("root <> main.root").alias("a"), few.alias("b")
     total = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent) - 1e-6)
     pairs = (a.join(b, (F.col("a.list") == F.col("b.list")) & (F.col("a.times") == F.col("b.times")) & (F.col("a.root") != F.col("b.root"))
                     & (F.col("a.rest") >= total) & (F.col("b.rest") >= total))
@@ -249,7 +255,7 @@ def _near_links(docs: DataFrame, near: DataFrame, size: int, percent: int) -> Da
     others = [fronts.select(F.col("doc_id").alias(side), *(F.col(f"front{k}").alias(f"{side}{k}") for k in range(1, ORDERINGS))) for side in "ab"]
     pairs = (pairs.join(others[0], "a").join(others[1], "b")
              .where(reduce(Column.__and__, (F.arrays_overlap(f"a{k}", f"b{k}") for k in range(1, ORDERINGS)))).select("a", "b"))
-    return links.union(_similar(pairs, whole, percent))
+    return links.union(_similar(pairs, whole, percent)).union(_similar_in_crowds(open_.where(F.col("times") > CROWD), whole, percent))
 
 
 def _open_lists(lists: DataFrame, roots: DataFrame) -> DataFrame:
@@ -266,3 +272,46 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(both * 100 >= (F.size("a_set") + F.size("b_set") - both) * percent).select("a", "b"))
+
+
+def _similar_in_crowds(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) from the documents outside a list's largest group to every other group of the list.
+
+    Each task compares two blocks of a list, so its memory is bounded however long the list is.
+    """
+    blocks_ = F.ceil(F.col("times") / BLOCK).cast("int")
+    dealt = (crowds.select("list", "times", "doc_id", "root", (F.col("root") != F.col("main.root")).alias("outside"),
+                           F.pmod(F.xxhash64("doc_id"), blocks_).cast("int").alias("block"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_ - 1)))
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, roots, block = (rows[name].to_numpy() for name in ("doc_id", "root", "block"))
+        n = rows["elements"].map(len).to_numpy()
+        left = np.flatnonzero(rows["outside"])
+        both = _common(np.concatenate(rows["elements"].to_list()), np.repeat(np.arange(len(rows)), n), left, len(rows))
+        linked = both * 100 >= (n[left, None] + n - both) * percent
+        linked &= roots[left, None] != roots
+        if rows["low"].iloc[0] != rows["high"].iloc[0]:
+            linked &= block[left, None] != block
+        a, b = np.nonzero(linked)
+        # One link to a group is enough.
+        return pd.DataFrame({"a": ids[left[a]], "b": ids[b], "root": roots[b]}).drop_duplicates(["a", "root"])[["a", "b"]]
+
+    return (dealt.join(sets.select("doc_id", "elements"), "doc_id").groupBy("list", "times", "low", "high")
+            .applyInPandas(compare, "a long, b long").distinct())
+
+
+def _common(elements: np.ndarray, owner: np.ndarray, left: np.ndarray, size: int, width: int = 1024) -> np.ndarray:
+    """How many elements each set of `left` has in common with each of the `size` sets."""
+    _, column, times = np.unique(elements, return_inverse=True, return_counts=True)
+    order = np.argsort(column, kind="stable")
+    order = order[times[column[order]] > 1]
+    owner, column = owner[order], (np.cumsum(times > 1) - 1)[column[order]]
+    both = np.zeros((len(left), size), dtype=np.int64)
+    for start in range(0, column[-1] + 1 if len(column) else 0, width):
+        a, z = np.searchsorted(column, [start, start + width])
+        has = np.zeros((size, width), dtype=np.float32)
+        has[owner[a:z], column[a:z] - start] = 1
+        both += (has[left] @ has.T).astype(np.int64)
+    return both

@@ -57,6 +57,19 @@ def test_near_copies_match_all_pairs(docs_of):
     assert got == brute_groups(rows)
 
 
+def test_near_copies_compare_a_crowd_without_a_row_for_each_pair(docs_of, monkeypatch):
+    """Shortened copies of one text, made up for the test: eight groups that share most of it, yet too little to be linked."""
+    from bourse.llm import near_copies
+    words = [f"w{i}" for i in range(264)]
+    rows = [(i, " ".join(words[:i % 8 * 30] + words[i % 8 * 30 + 48:] + [f"end{i}"])) for i in range(320)]
+    compared, similar = [], near_copies._similar
+    monkeypatch.setattr(near_copies, "_similar", lambda pairs, *rest: compared.append(pairs) or similar(pairs, *rest))
+    monkeypatch.setattr(near_copies, "BLOCK", 100)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_groups(docs_of(rows)).collect()}
+    assert got == brute_groups(rows) and len({group for _, group in got.values()}) == 8
+    assert max(pairs.count() for pairs in compared) < 10 * len(rows)
+
+
 def test_near_copies_of_no_repeated_and_unnamed_documents(docs_of):
     assert shingle_groups(docs_of([])).collect() == []
     got = shingle_groups(docs_of([(3, "a b c d e f"), (3, "a b c d e f"), (9, "a b c d e f"), (None, "a b c d e f"), (None, "g h"), (None, None)])).collect()
