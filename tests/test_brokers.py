@@ -384,15 +384,17 @@ def _load_as_batch(spark, sf0001):
 
 @pytest.mark.parametrize("job", [P.broker_buying_streaks, P.top_net_buyers, P.approx_active_brokers, _load_as_batch, P.broker_concentration, P.broker_gains], ids=lambda job: job.__name__)
 def test_reports_are_decoded_a_few_at_a_time(spark, sf0001, monkeypatch, job):
-    """Payloads are large: a Python worker never gets an Arrow batch of thousands of them."""
+    """Payloads are large: a Python worker decodes and returns a batch in parts."""
+    from pyspark.util import PythonEvalType
     from bourse.sources import broker_reports as SRC
     plans, write = [], SRC.written_once
     monkeypatch.setattr(SRC, "written_once", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, name))
     job(spark, sf0001)
-    assert len(plans) == 1 and "BatchEvalPython" in plans[0] and "ArrowEvalPython" not in plans[0]
+    assert len(plans) == 1 and re.search(rf"ArrowEvalPython .*, {PythonEvalType.SQL_SCALAR_ARROW_ITER_UDF}\b", plans[0])
 
 
-def test_documents_are_decoded_a_few_at_a_time(spark, sf0001):
-    from bourse.plans.documents import decode_documents
-    plan = decode_documents(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("BatchEvalPython") >= 3 and "ArrowEvalPython" not in plan
+def test_documents_are_decoded_a_few_at_a_time():
+    import pyarrow as pa
+    from bourse.sources.documents import _decode
+    parts = list(_decode.func(iter([(pa.array([b"ok"] * 250), pa.array(["big5"] * 250))])))
+    assert [len(part) for part in parts] == [100, 100, 50]
